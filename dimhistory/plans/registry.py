@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dimhistory.plans import activity_queries as act
 from dimhistory.plans import history_queries as hq
+from dimhistory.plans import job_queries as jq
 
 QUERIES = {
     "scd2_initial_load": hq.scd2_initial_load,
@@ -46,4 +47,13 @@ QUERIES = {
     "approx_reviewers_per_business": act.approx_reviewers_per_business,
     "approx_members_per_snapshot": act.approx_members_per_snapshot,
     "approx_version_length_quantiles": act.approx_version_length_quantiles,
+    "first_run_parquet_history": jq.first_run_parquet_history,
+    "first_run_catalog_table": jq.first_run_catalog_table,
+    "monthly_run_parquet": jq.monthly_run_parquet,
+    "history_partitioned_write": jq.history_partitioned_write,
+    "replay_all_snapshots": jq.replay_all_snapshots,
+    "merge_run_counts": jq.merge_run_counts,
+    "history_file_layout": jq.history_file_layout,
+    "restart_pending_runs": jq.restart_pending_runs,
+    "snapshot_preparation": jq.snapshot_preparation,
 }
