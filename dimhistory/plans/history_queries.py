@@ -409,3 +409,16 @@ def attribute_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dimhistory.functions.casts import cast_columns
     base = read_table(spark, tables_dir, "member_base").select("user_id", "yelping_since", "average_stars")
     return cast_columns(base, {"average_stars": "float"}, day_first=("yelping_since",))
+
+
+def scd2_merge_sql(spark: SparkSession, tables_dir: str, first=FIRST_RUN, run_date=SECOND_RUN) -> DataFrame:
+    """:func:`scd2_merge` stated as SQL over two temporary views."""
+    import uuid
+
+    from dimhistory.operators.merge_sql import merge_tables
+    snaps = _snapshots(spark, tables_dir)
+    tag = uuid.uuid4().hex[:8]
+    history_view, snapshot_view = f"history_{tag}", f"snapshot_{tag}"
+    scd2_initial_load(spark, tables_dir, first).createOrReplaceTempView(history_view)
+    members.clean_member_snapshot(snaps, run_date).createOrReplaceTempView(snapshot_view)
+    return merge_tables(spark, history_view, snapshot_view, MEMBER_SPEC, as_date(run_date))

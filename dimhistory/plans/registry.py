@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 from dimhistory.plans import activity_queries as act
+from dimhistory.plans import event_queries as ev
 from dimhistory.plans import history_queries as hq
 from dimhistory.plans import job_queries as jq
 
@@ -56,4 +57,7 @@ QUERIES = {
     "history_file_layout": jq.history_file_layout,
     "restart_pending_runs": jq.restart_pending_runs,
     "snapshot_preparation": jq.snapshot_preparation,
+    "scd2_merge_sql": hq.scd2_merge_sql,
+    "event_count_history": ev.event_count_history,
+    "event_count_run_counts": ev.event_count_run_counts,
 }
