@@ -33,3 +33,44 @@ def base_passing_rows(base: DataFrame, key: str = "user_id", date_col: str = "ye
         & (F.col(date_col).isNull() | day_first_date(F.col(date_col)).isNotNull())
     )
     return base.join(counts, key, "inner").filter(ok).drop("_rows")
+
+
+def repair_history(history: DataFrame, spec) -> DataFrame:
+    """Repair a stored history so every key has consecutive, non-overlapping versions.
+
+    Per key, identical rows count once and versions are taken in start order:
+
+    * a version that runs into the next one (an overlap, or a second active version)
+      ends the day before the next one starts;
+    * an unknown end becomes the day before the next version starts, or the open end
+      for the last version;
+    * versions that then touch and agree on every tracked column merge into one.
+
+    ``repair`` lists what was changed on a row (NULL when nothing was). Reversed
+    intervals are left as they are, because their true dates cannot be known.
+    """
+    from pyspark.sql import Window
+
+    from dimhistory.operators.versions import compact_versions
+
+    keys, eff, exp = list(spec.keys), spec.eff_col, spec.exp_col
+    rows = history.distinct()
+    w = Window.partitionBy(*keys).orderBy(eff, F.col(exp).asc_nulls_last())
+    nxt = F.lead(eff, 1).over(w)
+    rows = rows.withColumn("_next", nxt)
+    open_end = F.lit(spec.open_end)
+    settled = F.coalesce(F.col(exp), F.when(F.col("_next").isNotNull(), F.date_sub("_next", 1)).otherwise(open_end))
+    capped = F.when(
+        F.col("_next").isNotNull() & (settled >= F.col("_next")) & (F.col("_next") > F.col(eff)),
+        F.date_sub("_next", 1),
+    ).otherwise(settled)
+    reasons = F.array_compact(F.array(
+        F.when(F.col(exp).isNull(), F.lit("unknown_end")),
+        F.when(F.col(exp).isNotNull() & (capped != F.col(exp)),
+               F.when(F.col(exp) == open_end, F.lit("extra_active")).otherwise(F.lit("overlap"))),
+    ))
+    fixed = rows.withColumn("repair", F.when(F.size(reasons) > 0, F.concat_ws(",", reasons))).withColumn(
+        exp, capped).drop("_next")
+    merged = compact_versions(fixed.drop("repair"), spec)
+    notes = fixed.select(*keys, eff, "repair").filter(F.col("repair").isNotNull())
+    return merged.join(notes, [*keys, eff], "left")

@@ -62,3 +62,27 @@ def key_history(history: DataFrame, keys_df: DataFrame, spec: DimensionSpec, col
     if columns is not None:
         out = out.select(*columns, "version_no")
     return out
+
+
+def compact_versions(history: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Merge consecutive versions of a key that touch and agree on every tracked column.
+
+    A version joins the previous one when it starts the day after the previous one
+    ends and its tracked values equal the previous version's; the merged version keeps
+    the first version's columns and the last one's end. Windows run per key, and a key
+    has one row per version, so a window group is bounded by the key's versions.
+    """
+    keys, eff, exp = list(spec.keys), spec.eff_col, spec.exp_col
+    w = Window.partitionBy(*keys).orderBy(eff, exp)
+    prev = F.lag(F.struct(*[F.col(c) for c in (*spec.tracked, exp)]), 1).over(w)
+    rows = history.withColumn("_prev", prev)
+    joins = F.col("_prev").isNotNull() & (F.col(eff) == F.date_add(f"_prev.{exp}", 1))
+    for c in spec.tracked:
+        joins = joins & F.col(f"_prev.{c}").eqNullSafe(F.col(c))
+    rows = rows.withColumn("_starts", ~joins)
+    rows = rows.withColumn("_is_last", F.coalesce(F.lead("_starts", 1).over(w), F.lit(True)))
+    bounds = rows.filter(F.col("_starts") | F.col("_is_last"))
+    end = F.when(F.col("_is_last"), F.col(exp)).otherwise(F.lead(exp, 1).over(w))
+    return bounds.withColumn("_end", end).filter("_starts").select(
+        *[F.col(c) for c in history.columns if c != exp], F.col("_end").alias(exp)
+    ).select(*history.columns)

@@ -270,20 +270,15 @@ def member_latest_profile(spark: SparkSession, tables_dir: str, last_date=dt.dat
 def history_compaction(spark: SparkSession, tables_dir: str, tracked=MEMBER_TRACKED[:6]) -> DataFrame:
     """Rewrite history for a shorter tracked list: consecutive versions of a member that
     touch (next start = previous end + 1) and agree on the new list become one version."""
+    from dimhistory.operators.versions import compact_versions
     rows = _known_end(_history(spark, tables_dir)).distinct()
-    w = Window.partitionBy("user_id").orderBy("eff_dt", "exp_dt")
-    prev = F.lag(F.struct(*[F.col(c) for c in (*tracked, "exp_dt")]), 1).over(w)
-    rows = rows.withColumn("_prev", prev)
-    joins = F.col("_prev").isNotNull() & (F.col("eff_dt") == F.date_add("_prev.exp_dt", 1))
-    for c in tracked:
-        joins = joins & F.col(f"_prev.{c}").eqNullSafe(F.col(c))
-    rows = rows.withColumn("_starts", ~joins)
-    rows = rows.withColumn("_is_last", F.coalesce(F.lead("_starts", 1).over(w), F.lit(True)))
-    bounds = rows.filter(F.col("_starts") | F.col("_is_last"))
-    end = F.when(F.col("_is_last"), F.col("exp_dt")).otherwise(F.lead("exp_dt", 1).over(w))
-    return bounds.withColumn("_end", end).filter("_starts").select(
-        *[F.col(c) for c in MEMBER_HISTORY_COLUMNS if c != "exp_dt"], F.col("_end").alias("exp_dt")
-    )
+    return compact_versions(rows, MEMBER_SPEC.with_tracked(tracked)).select(*MEMBER_HISTORY_COLUMNS)
+
+
+def legacy_history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history repaired: one active version per member, no overlaps, no unknown ends."""
+    from dimhistory.operators.quality import repair_history
+    return repair_history(_history(spark, tables_dir), MEMBER_SPEC)
 
 
 def tracked_column_changes(spark: SparkSession, tables_dir: str,

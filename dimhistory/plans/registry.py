@@ -7,6 +7,7 @@ from dimhistory.plans import activity_queries as act
 from dimhistory.plans import event_queries as ev
 from dimhistory.plans import history_queries as hq
 from dimhistory.plans import job_queries as jq
+from dimhistory.plans import model_queries as mq
 
 QUERIES = {
     "scd2_initial_load": hq.scd2_initial_load,
@@ -60,4 +61,6 @@ QUERIES = {
     "scd2_merge_sql": hq.scd2_merge_sql,
     "event_count_history": ev.event_count_history,
     "event_count_run_counts": ev.event_count_run_counts,
+    "legacy_history_repair": hq.legacy_history_repair,
+    "member_departure_model": mq.member_departure_model,
 }
