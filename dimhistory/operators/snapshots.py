@@ -47,7 +47,13 @@ def clean_snapshot(snapshot: DataFrame, keys, ignore=()) -> DataFrame:
     """Snapshot rows whose key is not NULL and has one distinct row, columns in ``ignore`` dropped."""
     columns = [c for c in snapshot.columns if c not in ignore]
     summary = key_summary(snapshot.select(*columns), keys, columns)
-    return summary.filter(keys_not_null(keys) & single_row()).select("lo.*")
+    return summary.filter(keys_not_null(keys) & single_row()).select(*unpack_row(columns, keys))
+
+
+def unpack_row(columns, group_cols, struct: str = "lo"):
+    """Columns of a summary row, taking grouping columns from the grouping itself so
+    the result keeps the aggregate's partitioning by those columns."""
+    return [F.col(c) if c in group_cols else F.col(f"{struct}.{c}").alias(c) for c in columns]
 
 
 def snapshot_quarantine(snapshot: DataFrame, keys, group_cols=(), ignore=()) -> DataFrame:

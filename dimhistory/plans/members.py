@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.dates import as_date
-from dimhistory.operators.snapshots import clean_snapshot, key_summary, keys_not_null, single_row
+from dimhistory.operators.snapshots import clean_snapshot, key_summary, keys_not_null, single_row, unpack_row
 from dimhistory.operators.versions import open_versions
 from dimhistory.spec import (
     LOADED_AT, MEMBER_COLUMNS, MEMBER_HISTORY_COLUMNS, MEMBER_SPEC, SNAPSHOT_DATE, DimensionSpec,
@@ -52,7 +52,8 @@ def clean_snapshots_all_dates(snapshots: DataFrame, spec: DimensionSpec = MEMBER
     """Clean snapshots of every date at once, in history layout, from one aggregation."""
     columns = [c for c in snapshots.columns if c != LOADED_AT]
     summary = key_summary(snapshots.select(*columns), [SNAPSHOT_DATE, *spec.keys], columns)
-    clean = summary.filter(keys_not_null(spec.keys) & single_row()).select("lo.*")
+    clean = summary.filter(keys_not_null(spec.keys) & single_row()).select(
+        *unpack_row(columns, [SNAPSHOT_DATE, *spec.keys]))
     return as_history_attributes(clean)
 
 
