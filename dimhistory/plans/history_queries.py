@@ -21,7 +21,6 @@ from dimhistory.functions.compare import same_values
 from dimhistory.functions.dates import as_date, month_ends
 from dimhistory.operators import changes
 from dimhistory.operators.replay import replay
-from dimhistory.operators.snapshots import snapshot_quarantine as quarantine_report
 from dimhistory.operators.versions import (
     active, assemble, close_versions, expired, is_active, key_history, open_versions,
 )
@@ -316,11 +315,13 @@ def tracked_column_changes(spark: SparkSession, tables_dir: str,
 # -- validation ---------------------------------------------------------------------------
 
 def snapshot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per snapshot date, keys without a value, keys with conflicting rows and repeated rows."""
-    snaps = _snapshots(spark, tables_dir)
-    return quarantine_report(snaps, ["user_id"], group_cols=[SNAPSHOT_DATE], ignore=(LOADED_AT,)).select(
-        SNAPSHOT_DATE, "user_id", "reason", "row_count", "distinct_rows"
-    )
+    """Per snapshot date, keys without a value, keys with conflicting rows and repeated rows;
+    the quarantined rows are written beside the report."""
+    from dimhistory.plans.jobs import quarantine_snapshots
+    from dimhistory.sources import workspace
+    folder = workspace.new_dir(spark, "snapshot-quarantine")
+    report = quarantine_snapshots(_snapshots(spark, tables_dir), f"{folder}/report", f"{folder}/rows")
+    return report.select(SNAPSHOT_DATE, "user_id", "reason", "row_count", "distinct_rows")
 
 
 def history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,8 +369,10 @@ def history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def base_extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base rows that cannot be used: no key, a repeated key or an unparseable join date."""
-    from dimhistory.operators.quality import base_quarantine
-    return base_quarantine(read_table(spark, tables_dir, "member_base"))
+    from dimhistory.plans.jobs import quarantine_base
+    from dimhistory.sources import workspace
+    folder = workspace.new_dir(spark, "base-quarantine")
+    return quarantine_base(read_table(spark, tables_dir, "member_base"), f"{folder}/clean", f"{folder}/report")
 
 
 # -- layout conversions --------------------------------------------------------------------

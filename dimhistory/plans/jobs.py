@@ -83,7 +83,10 @@ def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_
         snapshot_quarantine_rows(rows, spec).write.mode("overwrite").parquet(quarantine_path)
     clean = members.clean_member_snapshot(snapshots, run_date, spec)
     history = members.initial_load(clean, spec, run_date)
-    record = history_store.publish(history, history_path, run_date=run_date, num_files=num_files)
+    record = history_store.stage(history, history_path, run_date=run_date, num_files=num_files)
+    if run_log:
+        run_log.log(log_arg, "first_run", "staged")
+    history_store.commit(spark, history_path, record)
     if run_log:
         run_log.log(log_arg, "first_run", "committed")
     return RunResult(run_date, True, record)
@@ -146,10 +149,11 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
     if partition_active:
         merged = history_store.with_active_flag(merged, spec.exp_col, spec.open_end)
         partition_by = ["is_active"]
+    record = history_store.stage(merged, history_path, run_date=run_date, num_files=num_files,
+                                 partition_by=partition_by, info={"counts": counts} if counts else None)
     if run_log:
         run_log.log(log_arg, "monthly_run", "staged")
-    record = history_store.publish(merged, history_path, run_date=run_date, num_files=num_files,
-                                   partition_by=partition_by, info={"counts": counts} if counts else None)
+    history_store.commit(spark, history_path, record)
     if run_log:
         run_log.log(log_arg, "monthly_run", "committed")
     return RunResult(run_date, True, record, counts)
@@ -188,3 +192,25 @@ def pending_dates(run_log: DataFrame, snapshots: DataFrame) -> DataFrame:
     return pending.select(
         "run_date", F.row_number().over(Window.orderBy("run_date")).cast("int").alias("run_order")
     )
+
+
+def quarantine_base(base: DataFrame, clean_path: str, report_path: str) -> DataFrame:
+    """Validate a base extract: write the rows that pass to ``clean_path`` and the report
+    (one row per problem row and reason) to ``report_path``; return the report read back."""
+    from dimhistory.operators.quality import base_passing_rows, base_quarantine
+    base_passing_rows(base).write.mode("overwrite").parquet(clean_path)
+    base_quarantine(base).write.mode("overwrite").parquet(report_path)
+    return base.sparkSession.read.parquet(report_path)
+
+
+def quarantine_snapshots(snapshots: DataFrame, report_path: str, rows_path: str,
+                         spec: DimensionSpec = MEMBER_SPEC) -> DataFrame:
+    """Report keys that cannot be versioned per snapshot date, and write their rows beside
+    the report with the reason; return the report read back."""
+    from dimhistory.operators.snapshots import quarantined_rows, snapshot_quarantine
+    report = snapshot_quarantine(snapshots, spec.keys, group_cols=[SNAPSHOT_DATE], ignore=(LOADED_AT,))
+    report.write.mode("overwrite").parquet(report_path)
+    saved = snapshots.sparkSession.read.parquet(report_path)
+    quarantined_rows(snapshots, saved, spec.keys, group_cols=[SNAPSHOT_DATE]).write.mode(
+        "overwrite").parquet(rows_path)
+    return saved

@@ -114,12 +114,11 @@ def write_history(df: DataFrame, path: str, num_files: int | None = None, partit
     writer.parquet(path)
 
 
-def publish(df: DataFrame, path: str, run_date=None, num_files: int | None = None, partition_by=None,
-            info: dict | None = None) -> dict:
-    """Publish ``df`` as the new history at ``path`` and return its commit record.
+def stage(df: DataFrame, path: str, run_date=None, num_files: int | None = None, partition_by=None,
+          info: dict | None = None) -> dict:
+    """Write ``df`` to a fresh generation folder under ``path`` and return its record.
 
-    The rows are written to a fresh generation folder first; the commit marker is
-    created last. ``df`` may read the current history at the same path.
+    Nothing changes for readers until :func:`commit` is called with the record.
     """
     spark = df.sparkSession
     commits = _commits(spark, path)
@@ -133,10 +132,26 @@ def publish(df: DataFrame, path: str, run_date=None, num_files: int | None = Non
         "partition_by": list(partition_by or []),
     }
     record.update(info or {})
-    _create_text(spark, f"{path.rstrip('/')}/{GENERATIONS}/_commit-{seq:06d}", json.dumps(record))
     return record
 
 
+def commit(spark: SparkSession, path: str, record: dict) -> dict:
+    """Make a staged generation current by creating its commit marker (never overwritten)."""
+    _create_text(spark, f"{path.rstrip('/')}/{GENERATIONS}/_commit-{record['sequence']:06d}", json.dumps(record))
+    return record
+
+
+def publish(df: DataFrame, path: str, run_date=None, num_files: int | None = None, partition_by=None,
+            info: dict | None = None) -> dict:
+    """Publish ``df`` as the new history at ``path`` and return its commit record.
+
+    The rows are written to a fresh generation folder first; the commit marker is
+    created last. ``df`` may read the current history at the same path.
+    """
+    record = stage(df, path, run_date=run_date, num_files=num_files, partition_by=partition_by, info=info)
+    return commit(df.sparkSession, path, record)
+
+
 def read_partitioned_history(spark: SparkSession, path: str, schema: T.StructType,
                              active_only: bool = False) -> DataFrame:
     """History written with an ``is_active`` partition, read with a declared boolean type.

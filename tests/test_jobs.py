@@ -180,3 +180,15 @@ def test_pending_dates_from_the_run_log(spark, data_dir):
     got = [tuple(r) for r in job_queries.restart_pending_runs(spark, data_dir("sf0.01")).collect()]
     assert got == [(dt.date(2018, m, d), i + 1) for i, (m, d) in
                    enumerate([(5, 31), (6, 30), (7, 31), (8, 31), (9, 30), (10, 31)])]
+
+
+def test_staged_generation_is_invisible_until_committed(spark, data_dir, scratch_dir):
+    history = read_table(spark, data_dir("sf0.001"), "member_history")
+    path = f"{scratch_dir}/history"
+    history_store.publish(history, path, run_date="2018-04-30")
+    record = history_store.stage(history.limit(4), path, run_date="2018-05-31")
+    assert history_store.read_history(spark, path).count() == history.count()
+    history_store.commit(spark, path, record)
+    assert history_store.read_history(spark, path).count() == 4
+    with pytest.raises(Exception):
+        history_store.commit(spark, path, record)
