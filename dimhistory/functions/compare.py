@@ -7,16 +7,14 @@ an ``=`` test returned NULL.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def same_values(left: str, right: str, columns) -> Column:
     """True when every column of struct ``left`` equals the one of struct ``right``, NULL-safely."""
-    terms = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
-    return reduce(lambda a, b: a & b, terms, F.lit(True))
+    from dimhistory.functions.sqltext import same_text
+    return F.expr(same_text(left, right, list(columns)))
 
 
 def differs(left: str, right: str, columns) -> Column:

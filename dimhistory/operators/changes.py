@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhistory.functions.compare import same_values
+from dimhistory.functions.sqltext import q, same_text, struct_text
 from dimhistory.operators.snapshots import keys_not_null, key_summary, single_row
 from dimhistory.operators.versions import is_active, is_closed
 from dimhistory.spec import DimensionSpec
@@ -64,30 +65,26 @@ def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe
     keys = list(spec.keys)
     attrs = _check_layout(history, snapshot, spec)
     hist = history.distinct() if dedupe else history
-    w = Window.partitionBy(*keys)
-    current = hist.filter(F.col(spec.exp_col).isNull() | is_active(spec)).select(
-        *keys,
-        F.struct(*[F.col(c) for c in history.columns]).alias("h"),
-        F.count(F.when(is_active(spec), 1)).over(w).alias("n_active"),
-        F.max(F.col(spec.exp_col).isNull()).over(w).alias("null_end"),
+    exp, open_end = q(spec.exp_col), f"DATE'{spec.open_end.isoformat()}'"
+    by_key = ", ".join(q(k) for k in keys)
+    current = hist.filter(F.col(spec.exp_col).isNull() | is_active(spec)).selectExpr(
+        *[q(k) for k in keys],
+        "struct(" + ", ".join(q(c) for c in history.columns) + ") AS h",
+        f"count(CASE WHEN {exp} = {open_end} THEN 1 END) OVER (PARTITION BY {by_key}) AS n_active",
+        f"max({exp} IS NULL) OVER (PARTITION BY {by_key}) AS null_end",
     )
-    summary = key_summary(snapshot.select(*attrs), keys, attrs).select(
-        *keys, F.col("lo").alias("s"), F.col("hi").alias("s_hi")
+    summary = key_summary(snapshot.select(*attrs), keys, attrs).selectExpr(
+        *[q(k) for k in keys], "lo AS s", "hi AS s_hi"
     )
     pairs = current.join(summary, keys, "full_outer")
-    held = (
-        ~keys_not_null(keys)
-        | (F.col("s").isNotNull() & ~single_row("s", "s_hi"))
-        | (F.coalesce(F.col("n_active"), F.lit(0)) >= 2)
-        | F.coalesce(F.col("null_end"), F.lit(False))
-    )
-    label = (
-        F.when(held, F.lit("held"))
-        .when(F.col("h").isNull(), F.lit("new"))
-        .when(F.col("s").isNull(), F.lit("deleted"))
-        .when(same_values("h", "s", spec.tracked), F.lit("unchanged"))
-        .otherwise(F.lit("changed"))
-    )
+    any_null_key = " OR ".join(f"{q(k)} IS NULL" for k in keys)
+    label = F.expr(f"""CASE
+        WHEN {any_null_key} OR (s IS NOT NULL AND NOT (s <=> s_hi))
+             OR coalesce(n_active, 0) >= 2 OR coalesce(null_end, false) THEN 'held'
+        WHEN h IS NULL THEN 'new'
+        WHEN s IS NULL THEN 'deleted'
+        WHEN {same_text('h', 's', spec.tracked)} THEN 'unchanged'
+        ELSE 'changed' END""")
     return pairs.withColumn("label", label), hist
 
 
@@ -146,24 +143,15 @@ def merge(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date
     """
     pairs, hist = _paired(history, snapshot, spec, dedupe)
     out_cols = history.columns
-    closed_h = F.struct(*[
-        (F.date_sub(F.lit(run_date), 1) if c == spec.exp_col else F.col(f"h.{c}")).alias(c)
-        for c in out_cols
-    ])
-    opened_s = F.struct(*[
-        (F.lit(run_date) if c == spec.eff_col
-         else F.lit(spec.open_end) if c == spec.exp_col
-         else F.col(f"s.{c}")).alias(c)
-        for c in out_cols
-    ])
-    label = F.col("label")
-    history_side = (
-        F.when(label.isin("held", "unchanged") & F.col("h").isNotNull(), F.col("h"))
-        .when(label.isin("changed", "deleted"), closed_h)
-    )
-    snapshot_side = F.when(label.isin("new", "changed"), opened_s)
-    current = pairs.select(F.inline(F.array_compact(F.array(history_side, snapshot_side))))
-    return hist.filter(is_closed(spec)).unionByName(current)
+    day = f"DATE'{run_date.isoformat()}'"
+    closed_h = struct_text(out_cols, "h", {spec.exp_col: f"date_sub({day}, 1)"})
+    opened_s = struct_text(out_cols, "s", {spec.eff_col: day, spec.exp_col: f"DATE'{spec.open_end.isoformat()}'"})
+    kept_h = struct_text(out_cols, "h")
+    rows = F.expr(f"""inline(filter(array(
+        CASE WHEN label IN ('held', 'unchanged') AND h IS NOT NULL THEN {kept_h}
+             WHEN label IN ('changed', 'deleted') THEN {closed_h} END,
+        CASE WHEN label IN ('new', 'changed') THEN {opened_s} END), x -> x IS NOT NULL))""")
+    return hist.filter(is_closed(spec)).unionByName(pairs.select(rows))
 
 
 def merge_counts(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> DataFrame:

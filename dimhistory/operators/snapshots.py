@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.casts import cast_columns
+from dimhistory.functions.sqltext import q, select_text
 
 
 def keys_not_null(keys) -> Column:
@@ -32,9 +33,9 @@ def key_summary(df: DataFrame, keys, columns=None) -> DataFrame:
     ``lo`` equals ``hi`` exactly when all rows of the key are identical.
     """
     columns = list(columns or df.columns)
-    row = F.struct(*[F.col(c) for c in columns])
+    row = "struct(" + ", ".join(q(c) for c in columns) + ")"
     return df.groupBy(*keys).agg(
-        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("n")
+        F.expr(f"min({row})").alias("lo"), F.expr(f"max({row})").alias("hi"), F.expr("count(1)").alias("n")
     )
 
 
@@ -47,13 +48,13 @@ def clean_snapshot(snapshot: DataFrame, keys, ignore=()) -> DataFrame:
     """Snapshot rows whose key is not NULL and has one distinct row, columns in ``ignore`` dropped."""
     columns = [c for c in snapshot.columns if c not in ignore]
     summary = key_summary(snapshot.select(*columns), keys, columns)
-    return summary.filter(keys_not_null(keys) & single_row()).select(*unpack_row(columns, keys))
+    return summary.filter(keys_not_null(keys) & single_row()).selectExpr(*unpack_row(columns, keys))
 
 
 def unpack_row(columns, group_cols, struct: str = "lo"):
-    """Columns of a summary row, taking grouping columns from the grouping itself so
-    the result keeps the aggregate's partitioning by those columns."""
-    return [F.col(c) if c in group_cols else F.col(f"{struct}.{c}").alias(c) for c in columns]
+    """``selectExpr`` items of a summary row, taking grouping columns from the grouping
+    itself so the result keeps the aggregate's partitioning by those columns."""
+    return select_text(columns, struct, keep=group_cols)
 
 
 def snapshot_quarantine(snapshot: DataFrame, keys, group_cols=(), ignore=()) -> DataFrame:

@@ -83,7 +83,8 @@ def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_
         snapshot_quarantine_rows(rows, spec).write.mode("overwrite").parquet(quarantine_path)
     clean = members.clean_member_snapshot(snapshots, run_date, spec)
     history = members.initial_load(clean, spec, run_date)
-    record = history_store.stage(history, history_path, run_date=run_date, num_files=num_files)
+    record = history_store.stage(history, history_path, run_date=run_date, num_files=num_files,
+                                 info={"max_eff": str(run_date)})
     if run_log:
         run_log.log(log_arg, "first_run", "staged")
     history_store.commit(spark, history_path, record)
@@ -109,12 +110,15 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
                 spec: DimensionSpec = MEMBER_SPEC, initial_history: DataFrame | None = None,
                 num_files: int | None = None, partition_active: bool = False,
                 quarantine_path: str | None = None, allow_empty: bool = False,
-                run_log: RunLog | None = None, with_counts: bool = False) -> RunResult:
+                run_log: RunLog | None = None, with_counts: bool = False,
+                check_empty: bool = True) -> RunResult:
     """Apply the snapshot of the run date to the history at ``history_path`` and publish it.
 
     ``initial_history`` is the history to start from when nothing is published at the
     path yet. A run date must be later than every version start; running the last
-    committed date again with the same data changes nothing and commits nothing.
+    committed date again with the same data changes nothing and commits nothing. The
+    latest version start is kept in each commit record, so only the first run over a
+    history scans for it.
     """
     run_date = _run_date(run_arg)
     log_arg = run_date.strftime("%Y%m%d")
@@ -128,10 +132,13 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
     else:
         history = history_store.read_history(spark, history_path)
     snapshot = members.member_snapshot_for_merge(snapshots, run_date)
-    if not allow_empty:
+    if check_empty and not allow_empty:
         _require_rows(snapshot, f"snapshot of {run_date}")
 
-    latest_start = history.agg(F.max(spec.eff_col)).first()[0]
+    if last is not None and last.get("max_eff"):
+        latest_start = dt.date.fromisoformat(last["max_eff"])
+    else:
+        latest_start = history.agg(F.max(spec.eff_col)).first()[0]
     counts = None
     if latest_start is not None and latest_start >= run_date:
         if last is not None and last.get("run_date") == str(run_date):
@@ -149,8 +156,11 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
     if partition_active:
         merged = history_store.with_active_flag(merged, spec.exp_col, spec.open_end)
         partition_by = ["is_active"]
+    info = {"max_eff": str(max(run_date, latest_start) if latest_start else run_date)}
+    if counts:
+        info["counts"] = counts
     record = history_store.stage(merged, history_path, run_date=run_date, num_files=num_files,
-                                 partition_by=partition_by, info={"counts": counts} if counts else None)
+                                 partition_by=partition_by, info=info)
     if run_log:
         run_log.log(log_arg, "monthly_run", "staged")
     history_store.commit(spark, history_path, record)
@@ -175,7 +185,7 @@ def replay_pending(spark: SparkSession, snapshots: DataFrame, history_path: str,
             continue
         results.append(monthly_run(spark, snapshots, history_path, day, spec=spec,
                                    initial_history=initial_history, run_log=run_log,
-                                   with_counts=with_counts))
+                                   with_counts=with_counts, check_empty=dates is not None))
     return results
 
 

@@ -27,7 +27,7 @@ def snapshot_rows(snapshots: DataFrame, run_date) -> DataFrame:
 
 def as_history_attributes(df: DataFrame) -> DataFrame:
     """Member columns plus ``snapshot_date`` as a date, in history order; ``loaded_at`` dropped."""
-    return df.select(*MEMBER_COLUMNS, F.col(SNAPSHOT_DATE).cast("date").alias(SNAPSHOT_DATE))
+    return df.selectExpr(*MEMBER_COLUMNS, f"CAST({SNAPSHOT_DATE} AS DATE) AS {SNAPSHOT_DATE}")
 
 
 def clean_member_snapshot(snapshots: DataFrame, run_date, spec: DimensionSpec = MEMBER_SPEC) -> DataFrame:
@@ -52,7 +52,7 @@ def clean_snapshots_all_dates(snapshots: DataFrame, spec: DimensionSpec = MEMBER
     """Clean snapshots of every date at once, in history layout, from one aggregation."""
     columns = [c for c in snapshots.columns if c != LOADED_AT]
     summary = key_summary(snapshots.select(*columns), [SNAPSHOT_DATE, *spec.keys], columns)
-    clean = summary.filter(keys_not_null(spec.keys) & single_row()).select(
+    clean = summary.filter(keys_not_null(spec.keys) & single_row()).selectExpr(
         *unpack_row(columns, [SNAPSHOT_DATE, *spec.keys]))
     return as_history_attributes(clean)
 
