@@ -134,12 +134,14 @@ def differs_columns(spec: DimensionSpec, left: str = "h", right: str = "s") -> C
 
 
 def merge(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date: dt.date,
-          dedupe: bool = True) -> DataFrame:
+          dedupe: bool = True, include_closed: bool = True) -> DataFrame:
     """Apply one full snapshot, valid from ``run_date``, to a history.
 
     ``snapshot`` must carry the history's attribute columns (extra columns are
     ignored; missing ones raise). Identical history rows are written once when
-    ``dedupe`` is set. The result is lazy; nothing runs until it is written.
+    ``dedupe`` is set. Without ``include_closed`` only the rows derived from current
+    versions are returned (kept, closed by this run, opened), for layouts that keep
+    closed versions elsewhere. The result is lazy; nothing runs until it is written.
     """
     pairs, hist = _paired(history, snapshot, spec, dedupe)
     out_cols = history.columns
@@ -151,7 +153,8 @@ def merge(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date
         CASE WHEN label IN ('held', 'unchanged') AND h IS NOT NULL THEN {kept_h}
              WHEN label IN ('changed', 'deleted') THEN {closed_h} END,
         CASE WHEN label IN ('new', 'changed') THEN {opened_s} END), x -> x IS NOT NULL))""")
-    return hist.filter(is_closed(spec)).unionByName(pairs.select(rows))
+    current = pairs.select(rows)
+    return hist.filter(is_closed(spec)).unionByName(current) if include_closed else current
 
 
 def merge_counts(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> DataFrame:

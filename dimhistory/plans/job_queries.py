@@ -78,7 +78,7 @@ def merge_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   with_counts=True)
     rows = []
     for res in results:
-        size = spark.read.parquet(res.record["location"]).count()
+        size = history_store.read_record(spark, res.record).count()
         c = res.counts
         rows.append((res.run_date, c["new_keys"], c["changed_keys"], c["unchanged_keys"], c["deleted_keys"],
                      c["held_keys"], size))

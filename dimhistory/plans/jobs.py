@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dimhistory.functions.dates import as_date, parse_run_arg
 from dimhistory.operators import changes
 from dimhistory.operators.snapshots import key_summary, keys_not_null, single_row
+from dimhistory.operators.versions import is_closed
 from dimhistory.plans import members
 from dimhistory.plans.run_log import RunLog
 from dimhistory.sources import history_store
@@ -84,7 +85,7 @@ def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_
     clean = members.clean_member_snapshot(snapshots, run_date, spec)
     history = members.initial_load(clean, spec, run_date)
     record = history_store.stage(history, history_path, run_date=run_date, num_files=num_files,
-                                 info={"max_eff": str(run_date)})
+                                 info={"max_eff": str(run_date), "distinct": True})
     if run_log:
         run_log.log(log_arg, "first_run", "staged")
     history_store.commit(spark, history_path, record)
@@ -125,12 +126,16 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
     if run_log:
         run_log.log(log_arg, "monthly_run", "started")
     last = history_store.latest_commit(spark, history_path)
+    segmented_base = last is not None and "current" in last and not partition_active
     if last is None and initial_history is not None:
         history = initial_history
     elif partition_active and last is not None:
         history = history_store.read_history(spark, history_path).drop("is_active")
+    elif segmented_base:
+        history = history_store.read_record(spark, last, current_only=True)
     else:
         history = history_store.read_history(spark, history_path)
+    dedupe = not (last is not None and last.get("distinct"))
     snapshot = members.member_snapshot_for_merge(snapshots, run_date)
     if check_empty and not allow_empty:
         _require_rows(snapshot, f"snapshot of {run_date}")
@@ -151,16 +156,23 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
         counts = changes.merge_counts(history, snapshot, spec).first().asDict()
     if quarantine_path:
         held_key_rows(history, snapshot, spec).write.mode("overwrite").parquet(quarantine_path)
-    merged = changes.merge(history, snapshot, spec, run_date, dedupe=True)
-    partition_by = None
-    if partition_active:
-        merged = history_store.with_active_flag(merged, spec.exp_col, spec.open_end)
-        partition_by = ["is_active"]
-    info = {"max_eff": str(max(run_date, latest_start) if latest_start else run_date)}
+    info = {"max_eff": str(max(run_date, latest_start) if latest_start else run_date), "distinct": True}
     if counts:
         info["counts"] = counts
-    record = history_store.stage(merged, history_path, run_date=run_date, num_files=num_files,
-                                 partition_by=partition_by, info=info)
+    if partition_active:
+        merged = changes.merge(history, snapshot, spec, run_date, dedupe=dedupe)
+        merged = history_store.with_active_flag(merged, spec.exp_col, spec.open_end)
+        record = history_store.stage(merged, history_path, run_date=run_date, num_files=num_files,
+                                     partition_by=["is_active"], info=info)
+    else:
+        current = changes.merge(history, snapshot, spec, run_date, dedupe=dedupe, include_closed=False)
+        base_closed = None
+        if not segmented_base:
+            base_closed = (history.distinct() if dedupe else history).filter(is_closed(spec))
+        still_current = F.col(spec.exp_col).isNull() | (F.col(spec.exp_col) == F.lit(spec.open_end))
+        record = history_store.stage_segmented(current, history_path, still_current,
+                                               last if segmented_base else None, run_date=run_date,
+                                               info=info, base_closed=base_closed)
     if run_log:
         run_log.log(log_arg, "monthly_run", "staged")
     history_store.commit(spark, history_path, record)

@@ -15,6 +15,12 @@ Old generations are kept; they are plain folders an operator can expire.
 
 Folders starting with ``_`` are hidden from Spark's file listing, so the plain files
 of a legacy folder and the generations can live under the same path.
+
+A generation is either one folder (``location``) or, in the *segmented* layout, a
+folder of current rows (active versions and versions with an unknown end) plus the
+list of append-only closed segments. A segmented run rewrites only the current rows
+and appends one segment with the rows it closed; closed history is never read or
+rewritten again, so a run costs in proportion to the dimension, not to its history.
 """
 
 from __future__ import annotations
@@ -92,12 +98,30 @@ def committed_runs(spark: SparkSession, path: str) -> list[dict]:
     return [rec for _, rec in _commits(spark, path)]
 
 
+def record_paths(rec: dict) -> list[str]:
+    """The folders that together hold the history of one commit record."""
+    if "current" in rec:
+        return [p for p in [rec["current"], *rec.get("closed_segments", [])] if p]
+    return [rec["location"]]
+
+
+def read_record(spark: SparkSession, rec: dict, schema=None, current_only: bool = False) -> DataFrame:
+    """The history of one commit record; ``current_only`` reads just the current rows of a
+    segmented generation."""
+    paths = [rec["current"]] if current_only and "current" in rec else record_paths(rec)
+    if schema is None and "schema" in rec:
+        schema = T.StructType.fromJson(json.loads(rec["schema"]))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
+
+
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The current history at ``path``: the newest committed generation, else the plain folder."""
     rec = latest_commit(spark, path)
-    target = rec["location"] if rec else path
+    if rec:
+        return read_record(spark, rec, schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(target)
+    return reader.parquet(path)
 
 
 def write_history(df: DataFrame, path: str, num_files: int | None = None, partition_by=None) -> None:
@@ -135,6 +159,38 @@ def stage(df: DataFrame, path: str, run_date=None, num_files: int | None = None,
     return record
 
 
+def stage_segmented(df: DataFrame, path: str, is_current, base: dict | None, run_date=None,
+                    info: dict | None = None, base_closed: DataFrame | None = None) -> dict:
+    """Stage a segmented generation: rows where ``is_current`` holds become the new current
+    folder, the others a new closed segment appended to ``base``'s segments.
+
+    Both are written by one job, partitioned by part. ``base_closed`` (the closed rows of a
+    history that had no segments yet) is written once as the first segment.
+    """
+    spark = df.sparkSession
+    commits = _commits(spark, path)
+    seq = commits[-1][0] + 1 if commits else 1
+    root = f"{path.rstrip('/')}/{GENERATIONS}/g{seq:06d}-{uuid.uuid4().hex[:12]}"
+    segments = list(base.get("closed_segments", [])) if base else []
+    if base_closed is not None:
+        first = f"{root}-base"
+        base_closed.write.mode("errorifexists").parquet(first)
+        segments.append(first)
+    parts = df.withColumn("_part", F.when(is_current, F.lit("current")).otherwise(F.lit("closed")))
+    parts.write.mode("errorifexists").partitionBy("_part").parquet(root)
+    current, closed = f"{root}/_part=current", f"{root}/_part=closed"
+    if _exists(spark, closed):
+        segments.append(closed)
+    if not _exists(spark, current):
+        df.limit(0).write.mode("errorifexists").parquet(current)
+    record = {
+        "sequence": seq, "current": current, "closed_segments": segments,
+        "run_date": None if run_date is None else str(run_date), "schema": df.schema.json(),
+    }
+    record.update(info or {})
+    return record
+
+
 def commit(spark: SparkSession, path: str, record: dict) -> dict:
     """Make a staged generation current by creating its commit marker (never overwritten)."""
     _create_text(spark, f"{path.rstrip('/')}/{GENERATIONS}/_commit-{record['sequence']:06d}", json.dumps(record))

@@ -67,7 +67,7 @@ class SnapshotStreamApplier:
     def _base_history(self, before: str, applied: dict[str, dict]) -> DataFrame:
         earlier = [d for d in applied if d < before]
         if earlier:
-            return self.spark.read.parquet(applied[max(earlier)]["location"])
+            return history_store.read_record(self.spark, applied[max(earlier)])
         if self.initial_history is None:
             raise ValueError("no history to start from")
         return self.initial_history
@@ -98,7 +98,7 @@ class SnapshotStreamApplier:
         history = self._base_history(redo_from, applied)
         for day in [d for d in sealed if d >= redo_from]:
             rec = self._apply(landed, day, history, counts[day])
-            history = self.spark.read.parquet(rec["location"])
+            history = history_store.read_record(self.spark, rec)
             done.append(day)
         return done
 

@@ -192,3 +192,27 @@ def test_staged_generation_is_invisible_until_committed(spark, data_dir, scratch
     assert history_store.read_history(spark, path).count() == 4
     with pytest.raises(Exception):
         history_store.commit(spark, path, record)
+
+
+def test_monthly_runs_append_closed_segments_without_rewriting_them(spark, data_dir, scratch_dir):
+    import os
+
+    folder = data_dir("sf0.01")
+    snaps = read_table(spark, folder, "member_snapshot")
+    path = f"{scratch_dir}/history"
+    jobs.replay_pending(spark, snaps, path, initial_history=read_table(spark, folder, "member_history"),
+                        dates=["2018-05-31", "2018-06-30"])
+    first = history_store.latest_commit(spark, path)
+
+    def files(segment):
+        local = segment.replace("file:", "")
+        return sorted((f, os.path.getmtime(os.path.join(local, f))) for f in os.listdir(local))
+
+    before = {seg: files(seg) for seg in first["closed_segments"]}
+    jobs.replay_pending(spark, snaps, path, initial_history=None)
+    last = history_store.latest_commit(spark, path)
+    assert last["closed_segments"][:len(first["closed_segments"])] == first["closed_segments"]
+    assert len(last["closed_segments"]) > len(first["closed_segments"])
+    assert {seg: files(seg) for seg in first["closed_segments"]} == before
+    expected, _ = brute_replay(folder)
+    assert Counter(map(tuple, history_store.read_history(spark, path).collect())) == Counter(expected)
