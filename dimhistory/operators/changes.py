@@ -133,6 +133,28 @@ def differs_columns(spec: DimensionSpec, left: str = "h", right: str = "s") -> C
     return ~same_values(left, right, spec.tracked)
 
 
+def pair(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> DataFrame:
+    """The labelled pairs of current history rows and snapshot summaries that a merge expands.
+
+    Exposed so a job can compute them once and derive the merge, its counts and its
+    quarantine from the same rows.
+    """
+    return _paired(history, snapshot, spec, dedupe)[0]
+
+
+def expand(pairs: DataFrame, columns, spec: DimensionSpec, run_date: dt.date) -> DataFrame:
+    """The history rows of labelled pairs: kept, closed the day before ``run_date``, or opened."""
+    day = f"DATE'{run_date.isoformat()}'"
+    closed_h = struct_text(columns, "h", {spec.exp_col: f"date_sub({day}, 1)"})
+    opened_s = struct_text(columns, "s", {spec.eff_col: day, spec.exp_col: f"DATE'{spec.open_end.isoformat()}'"})
+    kept_h = struct_text(columns, "h")
+    rows = F.expr(f"""inline(filter(array(
+        CASE WHEN label IN ('held', 'unchanged') AND h IS NOT NULL THEN {kept_h}
+             WHEN label IN ('changed', 'deleted') THEN {closed_h} END,
+        CASE WHEN label IN ('new', 'changed') THEN {opened_s} END), x -> x IS NOT NULL))""")
+    return pairs.select(rows)
+
+
 def merge(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date: dt.date,
           dedupe: bool = True, include_closed: bool = True) -> DataFrame:
     """Apply one full snapshot, valid from ``run_date``, to a history.
@@ -144,19 +166,17 @@ def merge(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date
     closed versions elsewhere. The result is lazy; nothing runs until it is written.
     """
     pairs, hist = _paired(history, snapshot, spec, dedupe)
-    out_cols = history.columns
-    day = f"DATE'{run_date.isoformat()}'"
-    closed_h = struct_text(out_cols, "h", {spec.exp_col: f"date_sub({day}, 1)"})
-    opened_s = struct_text(out_cols, "s", {spec.eff_col: day, spec.exp_col: f"DATE'{spec.open_end.isoformat()}'"})
-    kept_h = struct_text(out_cols, "h")
-    rows = F.expr(f"""inline(filter(array(
-        CASE WHEN label IN ('held', 'unchanged') AND h IS NOT NULL THEN {kept_h}
-             WHEN label IN ('changed', 'deleted') THEN {closed_h} END,
-        CASE WHEN label IN ('new', 'changed') THEN {opened_s} END), x -> x IS NOT NULL))""")
-    current = pairs.select(rows)
+    current = expand(pairs, history.columns, spec, run_date)
     return hist.filter(is_closed(spec)).unionByName(current) if include_closed else current
 
 
+def label_counts(pairs: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Keys per label of labelled pairs, as one row with a column per label."""
+    in_scope = F.col("s").isNotNull() | (F.coalesce(F.col("n_active"), F.lit(0)) > 0)
+    keys = pairs.filter(in_scope).select(*spec.keys, "label").distinct()
+    return keys.agg(*[F.count(F.when(F.col("label") == lab, 1)).alias(f"{lab}_keys") for lab in LABELS])
+
+
 def merge_counts(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> DataFrame:
     """Number of keys per label for one merge, as one row with a column per label."""
     labelled = diff(history, snapshot, spec, dedupe)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,9 +95,8 @@ def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_
     return RunResult(run_date, True, record)
 
 
-def held_key_rows(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Snapshot rows and current history rows of held keys, with the reason they are held."""
-    pairs, _ = changes._paired(history, snapshot, spec, dedupe=True)
+def held_keys(pairs: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Keys of labelled pairs that are held, with the reason they are held."""
     held = pairs.filter(F.col("label") == "held")
     reason = (
         F.when(~keys_not_null(spec.keys), "null_key")
@@ -152,20 +152,25 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
                 return RunResult(run_date, False, last, counts)
         raise RunRejected(f"run date {run_date} is not later than the latest version start {latest_start}")
 
+    pairs = changes.pair(history, snapshot, spec, dedupe=dedupe)
+    shared = (with_counts and counts is None) or quarantine_path is not None
+    if shared:
+        # The side outputs and the merge read the same pairs; keep them on disk once.
+        pairs = pairs.persist(StorageLevel.DISK_ONLY)
     if with_counts and counts is None:
-        counts = changes.merge_counts(history, snapshot, spec).first().asDict()
+        counts = changes.label_counts(pairs, spec).first().asDict()
     if quarantine_path:
-        held_key_rows(history, snapshot, spec).write.mode("overwrite").parquet(quarantine_path)
+        held_keys(pairs, spec).write.mode("overwrite").parquet(quarantine_path)
     info = {"max_eff": str(max(run_date, latest_start) if latest_start else run_date), "distinct": True}
     if counts:
         info["counts"] = counts
+    current = changes.expand(pairs, history.columns, spec, run_date)
     if partition_active:
-        merged = changes.merge(history, snapshot, spec, run_date, dedupe=dedupe)
-        merged = history_store.with_active_flag(merged, spec.exp_col, spec.open_end)
+        closed = (history.distinct() if dedupe else history).filter(is_closed(spec))
+        merged = history_store.with_active_flag(closed.unionByName(current), spec.exp_col, spec.open_end)
         record = history_store.stage(merged, history_path, run_date=run_date, num_files=num_files,
                                      partition_by=["is_active"], info=info)
     else:
-        current = changes.merge(history, snapshot, spec, run_date, dedupe=dedupe, include_closed=False)
         base_closed = None
         if not segmented_base:
             base_closed = (history.distinct() if dedupe else history).filter(is_closed(spec))
@@ -173,6 +178,8 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
         record = history_store.stage_segmented(current, history_path, still_current,
                                                last if segmented_base else None, run_date=run_date,
                                                info=info, base_closed=base_closed)
+    if shared:
+        pairs.unpersist()
     if run_log:
         run_log.log(log_arg, "monthly_run", "staged")
     history_store.commit(spark, history_path, record)
