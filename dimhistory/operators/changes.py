@@ -28,12 +28,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.compare import same_values
 from dimhistory.functions.sqltext import q, same_text, struct_text
-from dimhistory.operators.snapshots import keys_not_null, key_summary, single_row
+from dimhistory.operators.snapshots import key_summary
 from dimhistory.operators.versions import is_active, is_closed
 from dimhistory.spec import DimensionSpec
 

@@ -4,7 +4,6 @@ catalog-table layout (no ``friends``, rating as float, snapshot date last as ``p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimhistory.operators.snapshots import conform
 from dimhistory.spec import MEMBER_COLUMNS, MEMBER_TABLE_COLUMNS, MEMBER_TABLE_TYPES, SNAPSHOT_DATE
