@@ -177,7 +177,7 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
         still_current = F.col(spec.exp_col).isNull() | (F.col(spec.exp_col) == F.lit(spec.open_end))
         record = history_store.stage_segmented(current, history_path, still_current,
                                                last if segmented_base else None, run_date=run_date,
-                                               info=info, base_closed=base_closed)
+                                               info=info, base_closed=base_closed, num_files=num_files)
     if shared:
         pairs.unpersist()
     if run_log:

@@ -160,7 +160,8 @@ def stage(df: DataFrame, path: str, run_date=None, num_files: int | None = None,
 
 
 def stage_segmented(df: DataFrame, path: str, is_current, base: dict | None, run_date=None,
-                    info: dict | None = None, base_closed: DataFrame | None = None) -> dict:
+                    info: dict | None = None, base_closed: DataFrame | None = None,
+                    num_files: int | None = None) -> dict:
     """Stage a segmented generation: rows where ``is_current`` holds become the new current
     folder, the others a new closed segment appended to ``base``'s segments.
 
@@ -177,6 +178,8 @@ def stage_segmented(df: DataFrame, path: str, is_current, base: dict | None, run
         base_closed.write.mode("errorifexists").parquet(first)
         segments.append(first)
     parts = df.withColumn("_part", F.when(is_current, F.lit("current")).otherwise(F.lit("closed")))
+    if num_files:
+        parts = parts.repartition(num_files)
     parts.write.mode("errorifexists").partitionBy("_part").parquet(root)
     current, closed = f"{root}/_part=current", f"{root}/_part=closed"
     if _exists(spark, closed):
