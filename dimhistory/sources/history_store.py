@@ -102,6 +102,8 @@ def record_paths(rec: dict) -> list[str]:
     """The folders that together hold the history of one commit record."""
     if "current" in rec:
         return [p for p in [rec["current"], *rec.get("closed_segments", [])] if p]
+    if "parts" in rec:
+        return [rec["parts"][k] for k in sorted(rec["parts"])]
     return [rec["location"]]
 
 
@@ -194,6 +196,29 @@ def stage_segmented(df: DataFrame, path: str, is_current, base: dict | None, run
     return record
 
 
+def stage_parts(df: DataFrame, path: str, part_col: str, base: dict | None, info: dict | None = None) -> dict:
+    """Stage a generation that replaces only some parts of a table partitioned by ``part_col``.
+
+    ``df`` holds the complete new rows of every part it touches; parts it does not touch
+    keep the folders named by ``base``. The record maps each part value to its folder.
+    """
+    spark = df.sparkSession
+    commits = _commits(spark, path)
+    seq = commits[-1][0] + 1 if commits else 1
+    root = f"{path.rstrip('/')}/{GENERATIONS}/g{seq:06d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(part_col).parquet(root)
+    parts = dict(base.get("parts", {})) if base else {}
+    fs, p = _fs(spark, root)
+    prefix = f"{part_col}="
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            parts[name[len(prefix):]] = status.getPath().toString()
+    record = {"sequence": seq, "parts": parts, "schema": df.drop(part_col).schema.json()}
+    record.update(info or {})
+    return record
+
+
 def commit(spark: SparkSession, path: str, record: dict) -> dict:
     """Make a staged generation current by creating its commit marker (never overwritten)."""
     _create_text(spark, f"{path.rstrip('/')}/{GENERATIONS}/_commit-{record['sequence']:06d}", json.dumps(record))

@@ -56,23 +56,34 @@ def batch_daily_counts(batch: DataFrame) -> DataFrame:
     )
 
 
-def _additive_sink(path: str, keys, value: str):
+def _additive_sink(path: str, keys, value: str, day_col: str = "day"):
     """Add each batch's values into the stored totals per key; idempotent per batch id.
 
-    The totals are published as generations (see :mod:`dimhistory.sources.history_store`)
-    with the batch id in the commit record, so a batch replayed after a restart is
-    skipped instead of counted twice.
+    Totals are kept per month of ``day_col``, one folder per month, published as
+    generations (see :mod:`dimhistory.sources.history_store`). A batch rewrites only the
+    months it touches, and the batch id in the commit record makes a batch replayed
+    after a restart a no-op instead of a second count.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         last = history_store.latest_commit(spark, path)
         if last is not None and last.get("batch_id", -1) >= batch_id:
             return
-        delta = batch
-        if last is not None:
-            delta = history_store.read_history(spark, path).unionByName(batch)
-        totals = delta.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
-        history_store.publish(totals, path, info={"batch_id": batch_id})
+        delta = batch.withColumn("_month", F.date_format(day_col, "yyyy-MM"))
+        # One value per month of occurrence in the batch.
+        touched = sorted(r[0] for r in delta.select("_month").distinct().collect())
+        if not touched:
+            return
+        parts = (last or {}).get("parts", {})
+        stored = [parts[m] for m in touched if m in parts]
+        combined = delta
+        if stored:
+            old = history_store.read_record(spark, {"parts": {m: parts[m] for m in touched if m in parts},
+                                                   "schema": last["schema"]})
+            combined = old.withColumn("_month", F.date_format(day_col, "yyyy-MM")).unionByName(delta)
+        totals = combined.groupBy(*keys, "_month").agg(F.sum(value).cast("bigint").alias(value))
+        record = history_store.stage_parts(totals, path, "_month", last, info={"batch_id": batch_id})
+        history_store.commit(spark, path, record)
     return write
 
 
