@@ -420,3 +420,19 @@ def scd2_merge_sql(spark: SparkSession, tables_dir: str, first=FIRST_RUN, run_da
     scd2_initial_load(spark, tables_dir, first).createOrReplaceTempView(history_view)
     members.clean_member_snapshot(snaps, run_date).createOrReplaceTempView(snapshot_view)
     return merge_tables(spark, history_view, snapshot_view, MEMBER_SPEC, as_date(run_date))
+
+
+def version_change_columns(spark: SparkSession, tables_dir: str, tracked=MEMBER_TRACKED) -> DataFrame:
+    """For every member version after the first, the tracked columns whose value differs
+    from the member's previous version (in start order), sorted by name.
+
+    An audit of why each version opened: an empty list means the version did not open
+    on a tracked change (a return after a gap, or a repeated version in a dirty history).
+    """
+    rows = _known_end(_history(spark, tables_dir)).select("user_id", "eff_dt", *tracked).distinct()
+    w = Window.partitionBy("user_id").orderBy("eff_dt")
+    prev = rows.withColumn("_prev", F.lag(F.struct(*[F.col(c) for c in tracked]), 1).over(w))
+    names = F.array_compact(F.array(*[
+        F.when(~F.col(f"_prev.{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in sorted(tracked)
+    ]))
+    return prev.filter(F.col("_prev").isNotNull()).select("user_id", "eff_dt", names.alias("changed_columns"))

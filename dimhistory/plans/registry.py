@@ -63,4 +63,5 @@ QUERIES = {
     "event_count_run_counts": ev.event_count_run_counts,
     "legacy_history_repair": hq.legacy_history_repair,
     "member_departure_model": mq.member_departure_model,
+    "version_change_columns": hq.version_change_columns,
 }

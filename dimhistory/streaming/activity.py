@@ -119,12 +119,18 @@ def start_enrichment(stream: DataFrame, history_path: str, sink_path: str, check
     """Enrich each micro-batch with the history committed at ``history_path`` at that moment.
 
     The history is re-read per batch, so a monthly run that commits meanwhile is
-    picked up by the next batch without restarting the stream.
+    picked up by the next batch without restarting the stream. Of a segmented history
+    only the current rows are read.
     """
     sink = _batch_sink(sink_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        history = history_store.read_history(batch.sparkSession, history_path)
+        spark = batch.sparkSession
+        record = history_store.latest_commit(spark, history_path)
+        if record is not None:
+            history = history_store.read_record(spark, record, current_only=True)
+        else:
+            history = history_store.read_history(spark, history_path)
         sink(enrich_with_current_version(batch, history, columns), batch_id)
 
     writer = dedupe_activity(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
