@@ -73,7 +73,11 @@ def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe
         f"count(CASE WHEN {exp} = {open_end} THEN 1 END) OVER (PARTITION BY {by_key}) AS n_active",
         f"max({exp} IS NULL) OVER (PARTITION BY {by_key}) AS null_end",
     )
-    summary = key_summary(snapshot.select(*attrs), keys, attrs).selectExpr(
+    stored, given = dict(history.dtypes), dict(snapshot.dtypes)
+    typed = snapshot.selectExpr(*[
+        q(c) if given[c] == stored[c] else f"CAST({q(c)} AS {stored[c]}) AS {q(c)}" for c in attrs
+    ])
+    summary = key_summary(typed, keys, attrs).selectExpr(
         *[q(k) for k in keys], "lo AS s", "hi AS s_hi"
     )
     pairs = current.join(summary, keys, "full_outer")

@@ -162,3 +162,11 @@ def test_replay_equals_load_then_merges(spark):
         [(day, *r) for day, rows in snaps for r in rows], "day date, k int, v int, note string")
     one_pass = replay(stacked, SPEC, "day", [d for d, _ in snaps], columns=["k", "v", "note"])
     assert Bag(map(tuple, one_pass.collect())) == Bag(map(tuple, history.collect()))
+
+
+def test_snapshot_is_cast_to_the_stored_types(spark):
+    # The stored rating is a float; the snapshot carries the same rating as a double.
+    hist = open_versions(spark.createDataFrame([(1, 3.67)], "k int, v float"), SPEC.with_tracked(["v"]), D0)
+    snap = spark.createDataFrame([(1, 3.67)], "k int, v double")
+    rows = merge(hist, snap, SPEC.with_tracked(["v"]), D1).collect()
+    assert len(rows) == 1 and rows[0].exp_dt == OPEN_END
