@@ -75,7 +75,8 @@ def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe
     )
     stored, given = dict(history.dtypes), dict(snapshot.dtypes)
     typed = snapshot.selectExpr(*[
-        q(c) if given[c] == stored[c] else f"CAST({q(c)} AS {stored[c]}) AS {q(c)}" for c in attrs
+        q(c) if given[c] == stored[c] or c not in spec.tracked else f"CAST({q(c)} AS {stored[c]}) AS {q(c)}"
+        for c in attrs
     ])
     summary = key_summary(typed, keys, attrs).selectExpr(
         *[q(k) for k in keys], "lo AS s", "hi AS s_hi"
@@ -146,11 +147,19 @@ def pair(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe: b
     return _paired(history, snapshot, spec, dedupe)[0]
 
 
-def expand(pairs: DataFrame, columns, spec: DimensionSpec, run_date: dt.date) -> DataFrame:
-    """The history rows of labelled pairs: kept, closed the day before ``run_date``, or opened."""
+def expand(pairs: DataFrame, columns, spec: DimensionSpec, run_date: dt.date, types: dict | None = None) -> DataFrame:
+    """The history rows of labelled pairs: kept, closed the day before ``run_date``, or opened.
+
+    ``types`` (column -> stored type) casts opened snapshot values to the history's types.
+    """
     day = f"DATE'{run_date.isoformat()}'"
     closed_h = struct_text(columns, "h", {spec.exp_col: f"date_sub({day}, 1)"})
-    opened_s = struct_text(columns, "s", {spec.eff_col: day, spec.exp_col: f"DATE'{spec.open_end.isoformat()}'"})
+    given = {f.name: f.dataType.simpleString() for f in pairs.schema["s"].dataType.fields}
+    opened = {spec.eff_col: day, spec.exp_col: f"DATE'{spec.open_end.isoformat()}'"}
+    for c, t in (types or {}).items():
+        if c in given and given[c] != t:
+            opened[c] = f"CAST(`s`.{q(c)} AS {t})"
+    opened_s = struct_text(columns, "s", opened)
     kept_h = struct_text(columns, "h")
     rows = F.expr(f"""inline(filter(array(
         CASE WHEN label IN ('held', 'unchanged') AND h IS NOT NULL THEN {kept_h}
@@ -170,7 +179,7 @@ def merge(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date
     closed versions elsewhere. The result is lazy; nothing runs until it is written.
     """
     pairs, hist = _paired(history, snapshot, spec, dedupe)
-    current = expand(pairs, history.columns, spec, run_date)
+    current = expand(pairs, history.columns, spec, run_date, types=dict(history.dtypes))
     return hist.filter(is_closed(spec)).unionByName(current) if include_closed else current
 
 

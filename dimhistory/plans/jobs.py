@@ -164,7 +164,7 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
     info = {"max_eff": str(max(run_date, latest_start) if latest_start else run_date), "distinct": True}
     if counts:
         info["counts"] = counts
-    current = changes.expand(pairs, history.columns, spec, run_date)
+    current = changes.expand(pairs, history.columns, spec, run_date, types=dict(history.dtypes))
     if partition_active:
         closed = (history.distinct() if dedupe else history).filter(is_closed(spec))
         merged = history_store.with_active_flag(closed.unionByName(current), spec.exp_col, spec.open_end)

@@ -170,3 +170,13 @@ def test_snapshot_is_cast_to_the_stored_types(spark):
     snap = spark.createDataFrame([(1, 3.67)], "k int, v double")
     rows = merge(hist, snap, SPEC.with_tracked(["v"]), D1).collect()
     assert len(rows) == 1 and rows[0].exp_dt == OPEN_END
+
+
+def test_opened_rows_take_the_stored_types(spark):
+    spec = SPEC.with_tracked(["v"])
+    hist = open_versions(spark.createDataFrame([(1, 3.5)], "k int, v float"), spec, D0)
+    snap = spark.createDataFrame([(1, 4.25), (2, 1.0)], "k int, v double")
+    out = merge(hist, snap, spec, D1)
+    assert dict(out.dtypes)["v"] == "float"
+    assert Bag(tuple(r) for r in out.collect()) == [(1, 3.5, D0, CLOSED), (1, 4.25, D1, OPEN_END),
+                                                   (2, 1.0, D1, OPEN_END)]
