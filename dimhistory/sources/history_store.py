@@ -87,6 +87,24 @@ def _create_text(spark, path: str, text: str) -> None:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one with the same name."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_texts(spark: SparkSession, folder: str) -> list[str]:
+    """The contents of every file directly in ``folder`` (none when it does not exist)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [_read_text(spark, st.getPath().toString()) for st in fs.listStatus(p) if st.isFile()]
+
+
 def latest_commit(spark: SparkSession, path: str) -> dict | None:
     """The commit record of the newest published generation, or None."""
     commits = _commits(spark, path)

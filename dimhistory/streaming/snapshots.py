@@ -15,11 +15,13 @@ landed rows it saw.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimhistory.functions.dates import as_date
 from dimhistory.operators.changes import merge
-from dimhistory.plans import members
 from dimhistory.sources import history_store
 from dimhistory.spec import MEMBER_SPEC, SNAPSHOT_DATE, DimensionSpec
 
@@ -38,7 +40,15 @@ class SnapshotStreamApplier:
     # -- landing ---------------------------------------------------------------------
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch under its id, with its row count per snapshot date beside it.
+
+        Both are rewritten identically when a batch is replayed after a restart.
+        """
         batch.write.mode("overwrite").parquet(f"{self.landing_path}/batch={batch_id:09d}")
+        # One value per snapshot date in the batch.
+        counts = {r[0]: r[1] for r in batch.groupBy(SNAPSHOT_DATE).count().collect()}
+        history_store.write_text(self.spark, f"{self.landing_path}/_counts/batch-{batch_id:09d}.json",
+                                 json.dumps(counts))
 
     def landed(self) -> DataFrame | None:
         try:
@@ -46,9 +56,13 @@ class SnapshotStreamApplier:
         except Exception:
             return None
 
-    def _landed_counts(self, landed: DataFrame) -> dict[str, int]:
-        rows = landed.groupBy(SNAPSHOT_DATE).count().collect()
-        return {r[0]: r[1] for r in rows}
+    def _landed_counts(self) -> dict[str, int]:
+        """Rows landed per snapshot date, summed from the per-batch counts (no scan of the rows)."""
+        totals: dict[str, int] = {}
+        for text in history_store.read_texts(self.spark, f"{self.landing_path}/_counts"):
+            for day, n in json.loads(text).items():
+                totals[day] = totals.get(day, 0) + n
+        return totals
 
     # -- applying ----------------------------------------------------------------------
 
@@ -73,16 +87,17 @@ class SnapshotStreamApplier:
         return self.initial_history
 
     def _apply(self, landed: DataFrame, day: str, history: DataFrame, seen: int) -> dict:
-        snapshot = members.member_snapshot_for_merge(landed, as_date(day))
+        # Every landed row of the date; the merge picks the history's columns by name.
+        snapshot = landed.filter(F.col(SNAPSHOT_DATE) == F.lit(day))
         merged = merge(history, snapshot, self.spec, as_date(day), dedupe=True)
         return history_store.publish(merged, self.history_path, run_date=day, info={"landed_rows": seen})
 
     def apply_sealed(self, drained: bool = False) -> list[str]:
         """Apply every sealed date not yet applied (or with late rows), in date order."""
-        landed = self.landed()
-        if landed is None:
+        counts = self._landed_counts()
+        if not counts:
             return []
-        counts = self._landed_counts(landed)
+        landed = self.landed()
         dates = sorted(counts)
         sealed = dates if drained else dates[:-1]
         applied = self._applied()
