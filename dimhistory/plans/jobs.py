@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.dates import as_date, parse_run_arg
 from dimhistory.operators import changes
-from dimhistory.operators.snapshots import key_summary, keys_not_null, single_row
-from dimhistory.operators.versions import is_closed
-from dimhistory.plans import members
+from dimhistory.operators.snapshots import clean_snapshot, key_summary, keys_not_null, single_row
+from dimhistory.operators.versions import is_closed, open_versions
 from dimhistory.plans.run_log import RunLog
 from dimhistory.sources import history_store
 from dimhistory.spec import LOADED_AT, MEMBER_SPEC, SNAPSHOT_DATE, DimensionSpec
@@ -67,24 +66,32 @@ def _require_rows(df: DataFrame, what: str) -> None:
         raise RunRejected(f"{what} is empty")
 
 
+def dated_rows(snapshots: DataFrame, run_date: dt.date, date_col: str = SNAPSHOT_DATE) -> DataFrame:
+    """Every stored row of one snapshot date, whatever its load time."""
+    return snapshots.filter(F.col(date_col) == F.lit(run_date.isoformat()))
+
+
 def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_arg, *,
               spec: DimensionSpec = MEMBER_SPEC, num_files: int | None = None,
-              quarantine_path: str | None = None, run_log: RunLog | None = None) -> RunResult:
+              quarantine_path: str | None = None, run_log: RunLog | None = None,
+              date_col: str = SNAPSHOT_DATE, ignore=(LOADED_AT,)) -> RunResult:
     """Load the snapshot of the run date as the first history at ``history_path``.
 
-    ``snapshots`` holds member snapshot rows (any dates); rows of the run date are used,
-    whatever their load time. NULL and repeated keys go to ``quarantine_path``.
+    ``snapshots`` holds stacked snapshot rows with a ``date_col`` text date; rows of the
+    run date are used whatever the columns in ``ignore`` (load times) say. NULL and
+    repeated keys go to ``quarantine_path``; every other key becomes an active version.
     """
     run_date = _run_date(run_arg)
     log_arg = run_date.strftime("%Y%m%d")
     if run_log:
         run_log.log(log_arg, "first_run", "started")
-    rows = members.snapshot_rows(snapshots, run_date)
+    rows = dated_rows(snapshots, run_date, date_col)
     _require_rows(rows, f"snapshot of {run_date}")
     if quarantine_path:
         snapshot_quarantine_rows(rows, spec).write.mode("overwrite").parquet(quarantine_path)
-    clean = members.clean_member_snapshot(snapshots, run_date, spec)
-    history = members.initial_load(clean, spec, run_date)
+    clean = clean_snapshot(rows, spec.keys, ignore=tuple(c for c in ignore if c in rows.columns))
+    clean = clean.withColumn(date_col, F.col(date_col).cast("date"))
+    history = open_versions(clean, spec, run_date)
     record = history_store.stage(history, history_path, run_date=run_date, num_files=num_files,
                                  info={"max_eff": str(run_date), "distinct": True})
     if run_log:
@@ -112,7 +119,7 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
                 num_files: int | None = None, partition_active: bool = False,
                 quarantine_path: str | None = None, allow_empty: bool = False,
                 run_log: RunLog | None = None, with_counts: bool = False,
-                check_empty: bool = True) -> RunResult:
+                check_empty: bool = True, date_col: str = SNAPSHOT_DATE) -> RunResult:
     """Apply the snapshot of the run date to the history at ``history_path`` and publish it.
 
     ``initial_history`` is the history to start from when nothing is published at the
@@ -136,7 +143,7 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
     else:
         history = history_store.read_history(spark, history_path)
     dedupe = not (last is not None and last.get("distinct"))
-    snapshot = members.member_snapshot_for_merge(snapshots, run_date)
+    snapshot = dated_rows(snapshots, run_date, date_col)
     if check_empty and not allow_empty:
         _require_rows(snapshot, f"snapshot of {run_date}")
 
@@ -190,13 +197,16 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
 
 def replay_pending(spark: SparkSession, snapshots: DataFrame, history_path: str, *,
                    spec: DimensionSpec = MEMBER_SPEC, initial_history: DataFrame | None = None,
-                   dates=None, run_log: RunLog | None = None, with_counts: bool = False) -> list[RunResult]:
+                   dates=None, run_log: RunLog | None = None, with_counts: bool = False,
+                   date_col: str = SNAPSHOT_DATE) -> list[RunResult]:
     """Apply every snapshot date not yet committed at ``history_path``, in ascending order.
 
     Each date is published before the next starts, so a stop between dates resumes at
     the first date that was not committed.
     """
-    all_dates = sorted(as_date(d) for d in (dates or members.snapshot_dates(snapshots)))
+    # One value per snapshot date, collected to order the runs.
+    found = dates or [r[0] for r in snapshots.select(date_col).distinct().collect()]
+    all_dates = sorted(as_date(d) for d in found)
     done = {rec.get("run_date") for rec in history_store.committed_runs(spark, history_path)}
     results = []
     for day in all_dates:
@@ -204,7 +214,8 @@ def replay_pending(spark: SparkSession, snapshots: DataFrame, history_path: str,
             continue
         results.append(monthly_run(spark, snapshots, history_path, day, spec=spec,
                                    initial_history=initial_history, run_log=run_log,
-                                   with_counts=with_counts, check_empty=dates is not None))
+                                   with_counts=with_counts, check_empty=dates is not None,
+                                   date_col=date_col))
     return results
 
 
