@@ -216,3 +216,25 @@ def test_monthly_runs_append_closed_segments_without_rewriting_them(spark, data_
     assert {seg: files(seg) for seg in first["closed_segments"]} == before
     expected, _ = brute_replay(folder)
     assert Counter(map(tuple, history_store.read_history(spark, path).collect())) == Counter(expected)
+
+
+def test_jobs_work_on_any_schema(spark, scratch_dir):
+    from dimhistory.spec import DimensionSpec
+    spec = DimensionSpec(keys=("sku", "store"), tracked=("price",))
+    schema = "sku string, store int, price double, label string, snapshot_date string, loaded_at timestamp_ntz"
+    t = dt.datetime(2024, 2, 1, 3, 0)
+    snaps = spark.createDataFrame([
+        ("a", 1, 1.5, "x", "2024-01-31", t), ("a", 1, 1.5, "x", "2024-01-31", t), ("b", 1, 2.0, "y", "2024-01-31", t),
+        (None, 1, 9.0, "z", "2024-01-31", t),
+        ("a", 1, 1.75, "x", "2024-02-29", t), ("b", 1, 2.0, "w", "2024-02-29", t), ("c", 2, 3.0, "v", "2024-02-29", t),
+    ], schema)
+    path = f"{scratch_dir}/prices"
+    jobs.first_run(spark, snaps, path, "20240131", spec=spec, quarantine_path=f"{scratch_dir}/q")
+    jobs.monthly_run(spark, snaps, path, "20240229", spec=spec)
+    got = Counter(tuple(r) for r in history_store.read_history(spark, path).collect())
+    jan, feb, end = dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 2, 28)
+    assert got == Counter([
+        ("a", 1, 1.5, "x", jan, jan, end), ("a", 1, 1.75, "x", feb, feb, OPEN_END),
+        ("b", 1, 2.0, "y", jan, jan, OPEN_END), ("c", 2, 3.0, "v", feb, feb, OPEN_END),
+    ])
+    assert [r.reason for r in spark.read.parquet(f"{scratch_dir}/q").collect()] == ["null_key"]
