@@ -95,8 +95,23 @@ def history_file_layout(spark: SparkSession, tables_dir: str, num_files: int = 8
 
 
 def restart_pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot dates still to apply after the last committed run of the run log."""
-    return jobs.pending_dates(read_table(spark, tables_dir, "merge_runs"), _snapshots(spark, tables_dir))
+    """Snapshot dates still to apply after the last committed run of the run log.
+
+    The pending dates are saved first; then they are applied in order to the stored
+    history with the monthly run, logging each attempt in a copy of the run log. The
+    saved list is returned, since the log no longer shows them as pending afterwards.
+    """
+    from dimhistory.plans.run_log import RunLog
+    folder = workspace.new_dir(spark, "restart")
+    log = RunLog(spark, f"{folder}/run_log")
+    read_table(spark, tables_dir, "merge_runs").write.parquet(log.path)
+    snaps = _snapshots(spark, tables_dir)
+    jobs.pending_dates(log.read(), snaps).write.parquet(f"{folder}/pending")
+    pending = spark.read.parquet(f"{folder}/pending")
+    dates = [r.run_date for r in pending.orderBy("run_order").collect()]
+    jobs.replay_pending(spark, snaps, f"{folder}/history", initial_history=read_table(spark, tables_dir, "member_history"),
+                        dates=dates, run_log=log)
+    return pending
 
 
 SNAPSHOT_CSV_SCHEMA = T.StructType(

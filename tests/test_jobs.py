@@ -238,3 +238,10 @@ def test_jobs_work_on_any_schema(spark, scratch_dir):
         ("b", 1, 2.0, "y", jan, jan, OPEN_END), ("c", 2, 3.0, "v", feb, feb, OPEN_END),
     ])
     assert [r.reason for r in spark.read.parquet(f"{scratch_dir}/q").collect()] == ["null_key"]
+
+
+def test_restart_applies_pending_dates_and_logs_them(spark, data_dir):
+    folder = data_dir("sf0.001")
+    pending = job_queries.restart_pending_runs(spark, folder).orderBy("run_order").collect()
+    assert [r.run_order for r in pending] == list(range(1, len(pending) + 1))
+    assert pending[0].run_date == dt.date(2018, 5, 31)
