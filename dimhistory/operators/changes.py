@@ -56,32 +56,41 @@ def _check_layout(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec)
 
 
 def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe: bool):
-    """Current history rows full-outer-joined with the per-key snapshot summary.
+    """Current history rows paired with the per-key snapshot summary, labelled.
 
-    Returns ``(pairs, history)``: ``pairs`` has the keys, struct ``h`` (a current
-    history row or NULL), ``n_active``, ``null_end``, structs ``s`` and ``s_hi`` (the
-    snapshot summary or NULL) and ``label``.
+    Returns ``(pairs, history)``. ``pairs`` has one row per current history row (active
+    or with an unknown end) and one row per snapshot key without any: the keys, ``h``
+    (the current row or NULL), ``n_active``, ``null_end``, structs ``s`` and ``s_hi``
+    (the snapshot summary or NULL) and ``label``.
+
+    Key facts (active rows, unknown ends) come from a hash aggregation and the snapshot
+    from a per-key summary, both partially aggregated before their shuffle, so the full
+    outer join pairs one row with one row per key. Current rows then meet their key's
+    facts in an inner join, which adaptive execution can split when one key is hot.
     """
     keys = list(spec.keys)
     attrs = _check_layout(history, snapshot, spec)
     hist = history.distinct() if dedupe else history
     exp, open_end = q(spec.exp_col), f"DATE'{spec.open_end.isoformat()}'"
-    by_key = ", ".join(q(k) for k in keys)
-    current = hist.filter(F.col(spec.exp_col).isNull() | is_active(spec)).selectExpr(
-        *[q(k) for k in keys],
-        "struct(" + ", ".join(q(c) for c in history.columns) + ") AS h",
-        f"count(CASE WHEN {exp} = {open_end} THEN 1 END) OVER (PARTITION BY {by_key}) AS n_active",
-        f"max({exp} IS NULL) OVER (PARTITION BY {by_key}) AS null_end",
+    live = hist.filter(F.col(spec.exp_col).isNull() | is_active(spec))
+    current = live.selectExpr(
+        *[q(k) for k in keys], "struct(" + ", ".join(q(c) for c in history.columns) + ") AS h",
+    )
+    facts = live.groupBy(*keys).agg(
+        F.expr(f"count(CASE WHEN {exp} = {open_end} THEN 1 END)").alias("n_active"),
+        F.expr(f"max({exp} IS NULL)").alias("null_end"),
     )
     stored, given = dict(history.dtypes), dict(snapshot.dtypes)
     typed = snapshot.selectExpr(*[
         q(c) if given[c] == stored[c] or c not in spec.tracked else f"CAST({q(c)} AS {stored[c]}) AS {q(c)}"
         for c in attrs
     ])
-    summary = key_summary(typed, keys, attrs).selectExpr(
-        *[q(k) for k in keys], "lo AS s", "hi AS s_hi"
-    )
-    pairs = current.join(summary, keys, "full_outer")
+    summary = key_summary(typed, keys, attrs).selectExpr(*[q(k) for k in keys], "lo AS s", "hi AS s_hi")
+    by_key = facts.join(summary, keys, "full_outer")
+    with_rows = current.join(by_key.filter(F.col("n_active").isNotNull()), keys, "inner")
+    without_rows = by_key.filter(F.col("n_active").isNull()).withColumn(
+        "h", F.lit(None).cast(current.schema["h"].dataType))
+    pairs = with_rows.unionByName(without_rows)
     any_null_key = " OR ".join(f"{q(k)} IS NULL" for k in keys)
     label = F.expr(f"""CASE
         WHEN {any_null_key} OR (s IS NOT NULL AND NOT (s <=> s_hi))
@@ -148,7 +157,8 @@ def pair(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe: b
 
 
 def expand(pairs: DataFrame, columns, spec: DimensionSpec, run_date: dt.date, types: dict | None = None) -> DataFrame:
-    """The history rows of labelled pairs: kept, closed the day before ``run_date``, or opened.
+    """The history rows of labelled pairs: kept (unchanged or held), closed the day
+    before ``run_date``, or opened.
 
     ``types`` (column -> stored type) casts opened snapshot values to the history's types.
     """

@@ -180,3 +180,15 @@ def test_opened_rows_take_the_stored_types(spark):
     assert dict(out.dtypes)["v"] == "float"
     assert Bag(tuple(r) for r in out.collect()) == [(1, 3.5, D0, CLOSED), (1, 4.25, D1, OPEN_END),
                                                    (2, 1.0, D1, OPEN_END)]
+
+
+def test_hot_held_key_keeps_all_its_rows(spark):
+    # Key 0 holds a third of all active rows (a dirty history); every one must come back.
+    hot = [(0, i, f"n{i}") for i in range(60)]
+    rest = [(k, k, "r") for k in range(1, 121)]
+    hist = _history(spark, hot + rest)
+    snap = [(0, 1, "x")] + [(k, k + (k % 2), "r") for k in range(1, 121)]
+    rows = _run(spark, snap, history=hist)
+    assert Counter(r[0] for r in rows if r[0] == 0)[0] == 60
+    assert all(r[4] == OPEN_END for r in rows if r[0] == 0)
+    assert len(rows) == 60 + 120 + 60

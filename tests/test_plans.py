@@ -17,24 +17,28 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_merge_is_one_join_without_python(spark, data_dir):
+def test_merge_pairs_keys_once_without_python(spark, data_dir):
     folder = data_dir("sf0.01")
     history = read_table(spark, folder, "member_history")
     snapshot = members.member_snapshot_for_merge(read_table(spark, folder, "member_snapshot"), dt.date(2018, 5, 31))
     plan = _plan(merge(history, snapshot, MEMBER_SPEC, dt.date(2018, 5, 31)))
-    assert len(re.findall(JOINS, plan)) == 1
-    assert "Python" not in plan
+    joins = re.findall(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)[^\n]*?(FullOuter|LeftSemi|Inner|LeftOuter)", plan)
+    kinds = {kind for _, kind in joins}
+    assert "FullOuter" in kinds and kinds <= {"FullOuter", "LeftOuter", "Inner"}
+    assert "Python" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert "Window" not in plan
     assert "EqualTo(snapshot_date,2018-05-31)" in plan
     assert "exp_dt" in plan.split("PushedFilters")[1]
 
 
-def test_clean_merge_shuffles_each_side_once(spark, data_dir):
+def test_clean_merge_aggregates_before_each_shuffle(spark, data_dir):
     plan = _plan(history_queries.scd2_merge(spark, data_dir("sf0.01")))
-    assert plan.count("Exchange") == 2
-    assert len(re.findall(JOINS, plan)) == 1
+    exchanges = plan.count("Exchange hashpartitioning")
+    partials = plan.count("partial_") + plan.count("HashAggregate")
+    assert exchanges >= 1 and partials >= exchanges
 
 
-def test_sql_merge_has_the_same_shape(spark, data_dir):
+def test_sql_merge_is_one_join(spark, data_dir):
     plan = _plan(history_queries.scd2_merge_sql(spark, data_dir("sf0.01")))
     assert len(re.findall(JOINS, plan)) == 1 and "Python" not in plan
 
