@@ -1,6 +1,6 @@
 """Compare the active history with a snapshot, and merge the snapshot into the history.
 
-One full outer join on the business key labels every key:
+A full outer join of per-key summaries on the business key labels every key:
 
 ========== ============================ =============================================
 label      condition                    rows the merge writes
@@ -18,10 +18,12 @@ held       NULL key, two distinct       every history row of the key unchanged;
 Closed versions pass through without joining anything. Tracked values compare
 NULL-safely, so a value that turns NULL opens a version instead of dropping a row.
 
-The snapshot side is summarised per key first (``min``/``max`` of the whole row,
-partially aggregated before the shuffle), so it has at most one row per key and the
-join can never pair many rows with many. The history side keeps every current row
-(active or with an unknown end), so a held key gets all its rows back unchanged.
+Both sides are summarised per key first: the snapshot by ``min``/``max`` of the
+whole row, the current history (active rows and rows with an unknown end) by counts.
+Both are partially aggregated before the shuffle, so the full outer join pairs one
+row with one row per key and never many with many. The current rows then join their
+key's facts, so a held key gets all its rows back unchanged, and adaptive execution
+can split a key that holds a large share of them.
 """
 
 from __future__ import annotations
