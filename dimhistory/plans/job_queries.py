@@ -149,3 +149,12 @@ def snapshot_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def history_as_of_run(spark: SparkSession, tables_dir: str, as_of=dt.date(2018, 7, 31)) -> DataFrame:
+    """Replay every snapshot date onto the stored history, then read the history as it
+    was published after the run of ``as_of``: an audit of what readers saw then."""
+    path = workspace.new_dir(spark, "as-of")
+    jobs.replay_pending(spark, _snapshots(spark, tables_dir), path,
+                        initial_history=read_table(spark, tables_dir, "member_history"))
+    return history_store.read_as_of(spark, path, as_of)

@@ -64,4 +64,5 @@ QUERIES = {
     "legacy_history_repair": hq.legacy_history_repair,
     "member_departure_model": mq.member_departure_model,
     "version_change_columns": hq.version_change_columns,
+    "history_as_of_run": jq.history_as_of_run,
 }

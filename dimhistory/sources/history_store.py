@@ -135,6 +135,22 @@ def read_record(spark: SparkSession, rec: dict, schema=None, current_only: bool
     return reader.parquet(*paths)
 
 
+def read_as_of(spark: SparkSession, path: str, run_date) -> DataFrame:
+    """The history as published by the last commit whose run date is on or before ``run_date``.
+
+    Commit records name the folders of their generation, and those folders are never
+    rewritten, so any earlier published state can be read back.
+    """
+    day = str(run_date)
+    chosen = None
+    for rec in committed_runs(spark, path):
+        if rec.get("run_date") is not None and rec["run_date"] <= day:
+            chosen = rec
+    if chosen is None:
+        raise ValueError(f"nothing was published at {path} on or before {day}")
+    return read_record(spark, chosen)
+
+
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The current history at ``path``: the newest committed generation, else the plain folder."""
     rec = latest_commit(spark, path)

@@ -245,3 +245,15 @@ def test_restart_applies_pending_dates_and_logs_them(spark, data_dir):
     pending = job_queries.restart_pending_runs(spark, folder).orderBy("run_order").collect()
     assert [r.run_order for r in pending] == list(range(1, len(pending) + 1))
     assert pending[0].run_date == dt.date(2018, 5, 31)
+
+
+def test_history_as_of_a_run_equals_the_replay_up_to_it(spark, data_dir):
+    folder = data_dir("sf0.01")
+    history = set(_rows(folder, "SELECT * FROM member_history"))
+    cols = ", ".join(MEMBER_COLUMNS)
+    for day in ("2018-05-31", "2018-06-30", "2018-07-31"):
+        snap = set(_rows(folder, f"SELECT DISTINCT {cols}, CAST(snapshot_date AS DATE) FROM member_snapshot "
+                                 f"WHERE snapshot_date = '{day}'"))
+        history, _ = brute_apply(history, snap, dt.date.fromisoformat(day))
+    got = job_queries.history_as_of_run(spark, folder).collect()
+    assert Counter(map(tuple, got)) == Counter(history)
