@@ -66,9 +66,10 @@ def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe
     (the snapshot summary or NULL) and ``label``.
 
     Key facts (active rows, unknown ends) come from a hash aggregation and the snapshot
-    from a per-key summary, both partially aggregated before their shuffle, so the full
-    outer join pairs one row with one row per key. Current rows then meet their key's
-    facts in an inner join, which adaptive execution can split when one key is hot.
+    from a per-key summary, both partially aggregated before their shuffle. Current rows
+    meet their key's facts (inner join) and summary (left join); snapshot keys without
+    current rows come from an anti join. Every join has one row per key on one side, so
+    none pairs many rows with many, and adaptive execution can split a hot key.
     """
     keys = list(spec.keys)
     attrs = _check_layout(history, snapshot, spec)
@@ -88,10 +89,10 @@ def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe
         for c in attrs
     ])
     summary = key_summary(typed, keys, attrs).selectExpr(*[q(k) for k in keys], "lo AS s", "hi AS s_hi")
-    by_key = facts.join(summary, keys, "full_outer")
-    with_rows = current.join(by_key.filter(F.col("n_active").isNotNull()), keys, "inner")
-    without_rows = by_key.filter(F.col("n_active").isNull()).withColumn(
-        "h", F.lit(None).cast(current.schema["h"].dataType))
+    with_rows = current.join(facts, keys, "inner").join(summary, keys, "left")
+    without_rows = summary.join(facts, keys, "left_anti").selectExpr(
+        *[q(k) for k in keys], "CAST(NULL AS BIGINT) AS n_active", "CAST(NULL AS BOOLEAN) AS null_end", "s", "s_hi",
+    ).withColumn("h", F.lit(None).cast(current.schema["h"].dataType))
     pairs = with_rows.unionByName(without_rows)
     any_null_key = " OR ".join(f"{q(k)} IS NULL" for k in keys)
     label = F.expr(f"""CASE

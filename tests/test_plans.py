@@ -17,14 +17,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_merge_pairs_keys_once_without_python(spark, data_dir):
+def test_merge_joins_rows_to_per_key_facts_without_python(spark, data_dir):
     folder = data_dir("sf0.01")
     history = read_table(spark, folder, "member_history")
     snapshot = members.member_snapshot_for_merge(read_table(spark, folder, "member_snapshot"), dt.date(2018, 5, 31))
     plan = _plan(merge(history, snapshot, MEMBER_SPEC, dt.date(2018, 5, 31)))
-    joins = re.findall(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)[^\n]*?(FullOuter|LeftSemi|Inner|LeftOuter)", plan)
+    joins = re.findall(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)[^\n]*?(FullOuter|LeftSemi|LeftAnti|Inner|LeftOuter)", plan)
     kinds = {kind for _, kind in joins}
-    assert "FullOuter" in kinds and kinds <= {"FullOuter", "LeftOuter", "Inner"}
+    assert "Inner" in kinds and kinds <= {"Inner", "LeftOuter", "LeftAnti"}
     assert "Python" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert "Window" not in plan
     assert "EqualTo(snapshot_date,2018-05-31)" in plan
