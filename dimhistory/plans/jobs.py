@@ -88,7 +88,7 @@ def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_
     rows = dated_rows(snapshots, run_date, date_col)
     _require_rows(rows, f"snapshot of {run_date}")
     if quarantine_path:
-        snapshot_quarantine_rows(rows, spec).write.mode("overwrite").parquet(quarantine_path)
+        snapshot_quarantine_rows(rows, spec).write.mode("errorifexists").parquet(quarantine_path)
     clean = clean_snapshot(rows, spec.keys, ignore=tuple(c for c in ignore if c in rows.columns))
     clean = clean.withColumn(date_col, F.col(date_col).cast("date"))
     history = open_versions(clean, spec, run_date)
@@ -167,7 +167,7 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
     if with_counts and counts is None:
         counts = changes.label_counts(pairs, spec).first().asDict()
     if quarantine_path:
-        held_keys(pairs, spec).write.mode("overwrite").parquet(quarantine_path)
+        held_keys(pairs, spec).write.mode("errorifexists").parquet(quarantine_path)
     info = {"max_eff": str(max(run_date, latest_start) if latest_start else run_date), "distinct": True}
     if counts:
         info["counts"] = counts
@@ -238,8 +238,8 @@ def quarantine_base(base: DataFrame, clean_path: str, report_path: str) -> DataF
     """Validate a base extract: write the rows that pass to ``clean_path`` and the report
     (one row per problem row and reason) to ``report_path``; return the report read back."""
     from dimhistory.operators.quality import base_passing_rows, base_quarantine
-    base_passing_rows(base).write.mode("overwrite").parquet(clean_path)
-    base_quarantine(base).write.mode("overwrite").parquet(report_path)
+    base_passing_rows(base).write.mode("errorifexists").parquet(clean_path)
+    base_quarantine(base).write.mode("errorifexists").parquet(report_path)
     return base.sparkSession.read.parquet(report_path)
 
 
@@ -249,8 +249,8 @@ def quarantine_snapshots(snapshots: DataFrame, report_path: str, rows_path: str,
     the report with the reason; return the report read back."""
     from dimhistory.operators.snapshots import quarantined_rows, snapshot_quarantine
     report = snapshot_quarantine(snapshots, spec.keys, group_cols=[SNAPSHOT_DATE], ignore=(LOADED_AT,))
-    report.write.mode("overwrite").parquet(report_path)
+    report.write.mode("errorifexists").parquet(report_path)
     saved = snapshots.sparkSession.read.parquet(report_path)
     quarantined_rows(snapshots, saved, spec.keys, group_cols=[SNAPSHOT_DATE]).write.mode(
-        "overwrite").parquet(rows_path)
+        "errorifexists").parquet(rows_path)
     return saved
