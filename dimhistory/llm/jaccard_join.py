@@ -258,6 +258,19 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One document of each group of similar texts, the one with the smallest ``doc_id``, with all columns.
+
+    Documents that are linked with nothing stay, also those without an id or a text. Exact
+    repeats of a row become one. Where different texts share an id, all of them stay if one does.
+    """
+    of_id = similar_groups(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.bool_or(F.col("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("rows")).checkpoint()
+    special = of_id.where("NOT stays OR rows > 1").select("doc_id")
+    repeated = of_id.where("stays AND rows > 1").select("doc_id")
+    return docs.join(special, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").distinct())
+
+
 def document_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return similar_groups(read_table(spark, tables_dir, "documents"))

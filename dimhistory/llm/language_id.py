@@ -149,7 +149,8 @@ def identify(docs: DataFrame, model: Model, text: str = "text", into: str = "lan
 
 def is_readable(language: Column, least_score: float = 0.1, least_runs: int = 50) -> Column:
     """Whether a text has letters and, if it is long enough to tell, resembles any known language."""
-    return (language["lang"] != UNDETERMINED) & ((language["score"] >= least_score) | (language["runs"] < least_runs))
+    foreign = (language["lang"] != UNDETERMINED) & (language["runs"] >= least_runs) & (language["score"] < least_score)
+    return (language["runs"] > 0) & ~foreign
 
 
 def in_fold(key: str, fold: int, folds: int = 5) -> Column:
