@@ -44,6 +44,8 @@ BAND_RATIO = 1.5
 DELETION_SIGNATURES = 40
 #: Shingles for each bucket of signatures that one task sorts in memory.
 BUCKET_SHINGLES = 1 << 20
+#: Partners that a set is compared with in one task.
+GROUP = 256
 #: Sets that are sent to every executor by key to pick out their texts; more are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
 
@@ -57,13 +59,11 @@ def bands() -> list[int]:
     return starts
 
 
-def _part_hashes(elements: np.ndarray, segment: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each segment that holds something: its number, how many elements, and the hash of all of them."""
-    order = np.argsort(segment, kind="stable")
-    sizes = np.bincount(segment, minlength=count)
-    used = np.flatnonzero(sizes)
-    starts = (np.cumsum(sizes) - sizes)[used]
-    return used, sizes[used], np.add.reduceat(mix(elements[order] + np.uint64(1)), starts)
+def _part_hashes(values: np.ndarray, segment: np.ndarray, count: int) -> np.ndarray:
+    """For each segment the sum of its values modulo 2**64, taken in halves that floats hold exactly."""
+    low = np.bincount(segment, values & np.uint64(0xFFFFFFFF), count)
+    high = np.bincount(segment, values >> np.uint64(32), count)
+    return low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
 
 
 def signatures(elements: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -76,24 +76,25 @@ def signatures(elements: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     size, starts = len(elements), bands()
     own = int(np.searchsorted(starts, size, "right")) - 1
     for band in (own - 1, own):
-        if band < 0 or size > (starts[band + 1] - 1) * 100 / SIMILAR:
+        largest = starts[band + 1] - 1
+        if band < 0 or size > largest * 100 / SIMILAR:
             continue
-        most_apart = (starts[band + 1] - 1) // 4  # of two sets with 80 in common of 100
-        apart = size // 4
+        # Similar sets of x and y elements differ in (x + y) / 9 at most, and the larger has 5 / 4 of the smaller.
+        most_apart = largest // 4
+        apart = size // 4 if band == own else (largest + size) // 9
         spread = mix(elements ^ np.uint64(band * 2 + 1))
-        if starts[band + 1] + most_apart <= DELETION_SIGNATURES:
-            count = most_apart // 2 + 1
-            segment = (spread % np.uint64(count)).astype(np.int64)
-            used, sizes, whole = _part_hashes(elements, segment, count)
-            place = np.searchsorted(used, segment)
-            hashes = np.concatenate((whole, whole[place] - mix(elements + np.uint64(1))))
-            number = np.concatenate((used, segment))
-            kept = np.concatenate((sizes > 0, sizes[place] > 1))
-            hashes, number, spare = hashes[kept], number[kept], 0
-            certain = (sizes > 1).sum() > apart // 2
+        few = starts[band + 1] + most_apart <= DELETION_SIGNATURES
+        count = most_apart // 2 + 1 if few else int(most_apart * 1.15) + 3
+        segment = (spread % np.uint64(count)).astype(np.int64)
+        sizes, whole = np.bincount(segment, minlength=count), _part_hashes(spread, segment, count)
+        number = np.flatnonzero(sizes)
+        hashes = whole[number]
+        if few:
+            others = sizes[segment] > 1
+            hashes = np.concatenate((hashes, (whole[segment] - spread)[others]))
+            number = np.concatenate((number, segment[others]))
+            spare, certain = 0, (sizes > 1).sum() > apart // 2
         else:
-            count = int(most_apart * 1.15) + 3
-            number, _, hashes = _part_hashes(elements, (spread % np.uint64(count)).astype(np.int64), count)
             spare = len(number) - apart - 1
             certain = spare >= 0
         yield band + 1, max(spare, 0), mix(hashes ^ mix(number.astype(np.uint64) + np.uint64(band << 32)))
@@ -166,41 +167,44 @@ def _shared(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets are similar, by comparing the sets."""
-    needed = (
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        .join(classes.select("node", "doc_id"), "node").checkpoint()
-    )
+    """The pairs ``a``, ``b`` of nodes whose sets are similar, by comparing the sets.
+
+    Every text goes straight from the scan to the groups it is compared in: those of a node
+    ``a`` with up to ``GROUP`` of its partners, so a node with many partners has many groups.
+    """
+    sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    grouped = pairs.join(sizes, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
+    members = grouped.select("a", "part", F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = members.join(classes.select("node", "doc_id"), "node").checkpoint()
     if needed.count() <= BROADCAST_NODES:
         needed = F.broadcast(needed)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None, None
         for batch in batches:
-            own = [(node, shingles(text.as_py() or "")) for node, text in zip(batch.column(0).to_pylist(), batch.column(1))]
-            # Another text may have the same id.
-            own = [(node, elements) for node, elements in own if len(elements) and set_key(elements) == node]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([node for node, _ in own], pa.int64()),
-                 list_array((elements.view(np.int64) for _, elements in own), pa.int64())], ["node", "elements"])
-
-    sets = (
-        docs.join(needed, "doc_id").select("node", "text").mapInArrow(read, "node long, elements array<long>")
-        .dropDuplicates(["node"]).checkpoint()
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                left, right = left.values.to_numpy(), right.values.to_numpy()
-                common = len(left) + len(right) - len(np.union1d(left, right))
-                keep.append(100 * common >= SIMILAR * (len(left) + len(right) - common))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
-
-    first = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
-    second = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
-    met = pairs.select("a", "b").join(second, "b").join(first, "a").select("a", "b", "left", "right")
-    return met.mapInArrow(compare, "a long, b long")
+            kept, sets = [], []
+            for row, (node, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3))):
+                if last[0] != node:
+                    last = node, shingles(text.as_py() or "")
+                if len(last[1]) and set_key(last[1]) == node:  # another text may have the same id
+                    kept.append(row)
+                    sets.append(last[1].view(np.int64))
+            rows = batch.take(pa.array(kept, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:3], list_array(sets, pa.int64())], ["a", "part", "node", "elements"])
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        a, nodes = key[0].as_py(), table.column("node").to_pylist()
+        sets = dict(zip(nodes, (row.values.to_numpy() for row in table.column("elements"))))
+        own, similar = sets.pop(a), []
+        for node, other in sets.items():
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            if 100 * common >= SIMILAR * (len(own) + len(other) - common):
+                similar.append(node)
+        return pa.table({"a": pa.array([a] * len(similar), pa.int64()), "b": pa.array(similar, pa.int64())})
+
+    sets = docs.join(needed, "doc_id").select("a", "part", "node", "text").mapInArrow(
+        read, "a long, part long, node long, elements array<long>")
+    return sets.groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,17 +226,22 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     packed = docs.where("doc_id IS NOT NULL").select("text").mapInArrow(
         _signature_rows(int(total // BUCKET_SHINGLES) + 1), "band int, bucket int, hashes array<int>, nodes array<long>")
     shared = packed.groupBy("band", "bucket").applyInArrow(_shared, "band int, signature long, node long, often long")
-    most_frequent_first = Window.partitionBy("band", "node").orderBy(F.desc("often"), F.desc("signature"))
+    own = Window.partitionBy("band", "node")
+    most_frequent_first = own.orderBy(F.desc("often"), F.desc("signature"))
     candidates = (
-        shared.withColumn("at", F.row_number().over(most_frequent_first))
+        shared.withColumns({"at": F.row_number().over(most_frequent_first), "shares": F.count("*").over(own)})
         .join(classes.select("node", F.inline("spares")), ["band", "node"])
-        .where("at > spare").select("band", "signature", "node").checkpoint()
+        .where("at > spare").select("band", "signature", "node", "shares").checkpoint()
     )
 
-    # One member of each signature's group first: this joins near copies at once.
+    # Each set is first compared with one other. In a group of near copies, that is the set which
+    # shares the most signatures, most likely the one that the others were copied from.
     together = Window.partitionBy("band", "signature")
-    stars = candidates.select(F.min("node").over(together).alias("a"), F.col("node").alias("b")).where("a < b").distinct()
-    stars = stars.checkpoint()
+    hub = F.max(F.struct("shares", "node")).over(together)
+    stars = (
+        candidates.select(hub["node"].alias("a"), F.col("node").alias("b")).where("a <> b")
+        .groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).checkpoint()
+    )
     links = _similar(stars, docs, classes).checkpoint()
     groups = components(links)
 
@@ -245,7 +254,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     left, right = (apart.select("band", "signature", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
     rest = (
         left.join(right, ["band", "signature"]).where("a < b AND root_a <> root_b").select("a", "b").distinct()
-        .join(stars, ["a", "b"], "left_anti").checkpoint()
+        .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+        .checkpoint()
     )
     if not rest.isEmpty():
         groups = components(links.union(_similar(rest, docs, classes)))

@@ -51,9 +51,12 @@ def shingles(text: str) -> np.ndarray:
     if len(hashes) < WORDS:
         hashes = np.concatenate((hashes, np.zeros(WORDS - len(hashes), np.uint64)))
     runs = len(hashes) - WORDS + 1
-    return np.unique(mix(sum(hashes[place : place + runs] * _PLACES[place] for place in range(WORDS))))
+    found = np.sort(mix(sum(hashes[place : place + runs] * _PLACES[place] for place in range(WORDS))))
+    different = np.ones(runs, bool)
+    np.not_equal(found[1:], found[:-1], out=different[1:])
+    return found[different]
 
 
 def set_key(hashes: np.ndarray) -> int:
     """A signed 64-bit key of a whole set; equal sets have equal keys."""
-    return int(mix(mix(hashes).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0])
+    return int(mix(hashes).sum(dtype=np.uint64).view(np.int64)) ^ len(hashes)
