@@ -68,6 +68,7 @@ class Letters:
             places = self._place[codes]
         keep = places != _SPACE
         keep[1:] |= places[:-1] != _SPACE
+        keep[:1] = True
         return places[keep]
 
     def profile(self, text: str) -> tuple[np.ndarray, int]:
