@@ -67,9 +67,10 @@ def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe
 
     Key facts (active rows, unknown ends) come from a hash aggregation and the snapshot
     from a per-key summary, both partially aggregated before their shuffle. Current rows
-    meet their key's facts (inner join) and summary (left join); snapshot keys without
-    current rows come from an anti join. Every join has one row per key on one side, so
-    none pairs many rows with many, and adaptive execution can split a hot key.
+    meet their key's facts and summary by left joins, so a row with a NULL key, which equals
+    no other, stays and is held; snapshot keys without current rows come from an anti join.
+    Every join has one row per key on one side, so none pairs many rows with many, and
+    adaptive execution can split a hot key.
     """
     keys = list(spec.keys)
     attrs = _check_layout(history, snapshot, spec)
@@ -89,7 +90,7 @@ def _paired(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, dedupe
         for c in attrs
     ])
     summary = key_summary(typed, keys, attrs).selectExpr(*[q(k) for k in keys], "lo AS s", "hi AS s_hi")
-    with_rows = current.join(facts, keys, "inner").join(summary, keys, "left")
+    with_rows = current.join(facts, keys, "left").join(summary, keys, "left")
     without_rows = summary.join(facts, keys, "left_anti").selectExpr(
         *[q(k) for k in keys], "CAST(NULL AS BIGINT) AS n_active", "CAST(NULL AS BOOLEAN) AS null_end", "s", "s_hi",
     ).withColumn("h", F.lit(None).cast(current.schema["h"].dataType))

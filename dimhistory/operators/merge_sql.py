@@ -19,8 +19,12 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def merge_statement(history_columns, spec: DimensionSpec) -> str:
-    """SQL text of the merge for a history with ``history_columns``."""
+def merge_statement(history_columns, spec: DimensionSpec, stored: dict[str, str] | None = None) -> str:
+    """SQL text of the merge for a history with ``history_columns``.
+
+    ``stored`` gives the history's column types. Tracked snapshot values are cast to them
+    first, so a value stored with less precision does not look like a change.
+    """
     keys = list(spec.keys)
     eff, exp = spec.eff_col, spec.exp_col
     attrs = [c for c in history_columns if c not in (eff, exp)]
@@ -40,7 +44,8 @@ def merge_statement(history_columns, spec: DimensionSpec) -> str:
     kept = struct("h", {})
     closed = struct("h", {exp: "date_sub(:run_date, 1)"})
     opened = struct("s", {eff: ":run_date", exp: ":open_end"})
-    attr_struct = "struct(" + ", ".join(_q(a) for a in attrs) + ")"
+    typed = lambda a: f"CAST({_q(a)} AS {stored[a]}) AS {_q(a)}" if stored and a in spec.tracked else _q(a)
+    attr_struct = "struct(" + ", ".join(map(typed, attrs)) + ")"
     return f"""
 WITH hist AS (
   SELECT DISTINCT * FROM IDENTIFIER(:history)
@@ -79,8 +84,8 @@ FROM labelled
 def merge_tables(spark: SparkSession, history_name: str, snapshot_name: str, spec: DimensionSpec,
                  run_date: dt.date) -> DataFrame:
     """Merge the snapshot table or view into the history table or view, in SQL."""
-    columns = spark.table(history_name).columns
-    text = merge_statement(columns, spec)
+    history = spark.table(history_name)
+    text = merge_statement(history.columns, spec, dict(history.dtypes))
     return spark.sql(text, args={
         "history": history_name, "snapshot": snapshot_name,
         "run_date": run_date, "open_end": spec.open_end,

@@ -138,7 +138,7 @@ def approx_heavy_activity_members(spark: SparkSession, tables_dir: str, share: f
     ).select("user_id", "activity_estimate")
 
 
-def approx_reviewers_per_business(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_reviewers_per_business(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reviewers per business from HyperLogLog++ sketches.
 
     Copies of an activity carry the same member, so they need no removal first.

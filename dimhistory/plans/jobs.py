@@ -74,14 +74,17 @@ def dated_rows(snapshots: DataFrame, run_date: dt.date, date_col: str = SNAPSHOT
 def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_arg, *,
               spec: DimensionSpec = MEMBER_SPEC, num_files: int | None = None,
               quarantine_path: str | None = None, run_log: RunLog | None = None,
-              date_col: str = SNAPSHOT_DATE, ignore=(LOADED_AT,)) -> RunResult:
+              date_col: str = SNAPSHOT_DATE, ignore=(LOADED_AT,), replace: bool = False) -> RunResult:
     """Load the snapshot of the run date as the first history at ``history_path``.
 
     ``snapshots`` holds stacked snapshot rows with a ``date_col`` text date; rows of the
     run date are used whatever the columns in ``ignore`` (load times) say. NULL and
     repeated keys go to ``quarantine_path``; every other key becomes an active version.
+    A history that is already published at the path is only replaced if ``replace`` is set.
     """
     run_date = _run_date(run_arg)
+    if not replace and history_store.latest_commit(spark, history_path) is not None:
+        raise RunRejected(f"{history_path} already holds a history")
     log_arg = run_date.strftime("%Y%m%d")
     if run_log:
         run_log.log(log_arg, "first_run", "started")
@@ -205,7 +208,7 @@ def replay_pending(spark: SparkSession, snapshots: DataFrame, history_path: str,
     the first date that was not committed.
     """
     # One value per snapshot date, collected to order the runs.
-    found = dates or [r[0] for r in snapshots.select(date_col).distinct().collect()]
+    found = dates if dates is not None else [r[0] for r in snapshots.select(date_col).distinct().collect()]
     all_dates = sorted(as_date(d) for d in found)
     done = {rec.get("run_date") for rec in history_store.committed_runs(spark, history_path)}
     results = []

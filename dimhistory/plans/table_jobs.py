@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.operators import changes
-from dimhistory.operators.snapshots import clean_snapshot
+from dimhistory.operators.snapshots import clean_snapshot, key_summary
 from dimhistory.operators.versions import open_versions
 from dimhistory.plans import members
 from dimhistory.plans.jobs import RunRejected, _require_rows, _run_date
@@ -44,11 +44,18 @@ def monthly_run_table(spark: SparkSession, snapshots: DataFrame, table: str, run
     """Apply the snapshot of the run date to the history held in ``table`` and write it back."""
     run_date = _run_date(run_arg)
     history = spark.table(table)
-    snapshot = snapshot_to_table_layout(members.snapshot_rows(snapshots, run_date))
-    _require_rows(snapshot, f"snapshot of {run_date}")
+    rows = members.snapshot_rows(snapshots, run_date)
+    _require_rows(rows, f"snapshot of {run_date}")
+    # The table lacks some columns of the snapshot. Rows of one key that differ only there are
+    # still two rows, so such keys are found before the layout changes.
+    keys = list(spec.keys)
+    compared = [c for c in rows.columns if c != LOADED_AT]
+    held = key_summary(rows.select(compared), keys, compared).where("NOT (lo <=> hi)").select(*keys)
+    snapshot = snapshot_to_table_layout(rows.join(held, keys, "left_anti"))
     latest_start = history.agg(F.max(spec.eff_col)).first()[0]
     if latest_start is not None and latest_start >= run_date:
         raise RunRejected(f"run date {run_date} is not later than the latest version start {latest_start}")
-    merged = changes.merge(history, snapshot, spec, run_date, dedupe=True)
+    merged = changes.merge(history.join(held, keys, "left_anti"), snapshot, spec, run_date, dedupe=True).unionByName(
+        history.join(held, keys, "left_semi").distinct())
     catalog.overwrite_history_table(merged.select(*history.columns), table, staging_dir)
     return spark.table(table)

@@ -79,12 +79,17 @@ def _read_text(spark, path: str) -> str:
 
 
 def _create_text(spark, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all; an existing one is an error.
+
+    The text is written under a hidden name first and then renamed, so a stop in between
+    leaves only the hidden file, which nothing reads.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    folder, name = path.rsplit("/", 1)
+    hidden = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_text(spark, hidden, text)
+    if fs.exists(p) or not fs.rename(_fs(spark, hidden)[1], p):
+        raise FileExistsError(path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

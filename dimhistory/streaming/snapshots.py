@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +54,9 @@ class SnapshotStreamApplier:
     def landed(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.landing_path).drop("batch")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _landed_counts(self) -> dict[str, int]:

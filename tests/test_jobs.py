@@ -257,3 +257,30 @@ def test_history_as_of_a_run_equals_the_replay_up_to_it(spark, data_dir):
         history, _ = brute_apply(history, snap, dt.date.fromisoformat(day))
     got = job_queries.history_as_of_run(spark, folder).collect()
     assert Counter(map(tuple, got)) == Counter(history)
+
+
+def test_empty_list_of_dates_applies_nothing(spark, data_dir, scratch_dir):
+    snapshots = read_table(spark, data_dir("sf0.001"), "member_snapshot")
+    jobs.first_run(spark, snapshots, f"{scratch_dir}/history", "20180531")
+    assert jobs.replay_pending(spark, snapshots, f"{scratch_dir}/history", dates=[]) == []
+    with pytest.raises(jobs.RunRejected):
+        jobs.first_run(spark, snapshots, f"{scratch_dir}/history", "20180630")
+
+
+def test_stop_inside_the_commit_marker_leaves_the_old_history(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/history"
+    history_store.publish(spark.range(3), path)
+    record = history_store.stage(spark.range(5), path)
+
+    def stop(session, name, text):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(history_store, "write_text", stop)
+        with pytest.raises(KeyboardInterrupt):
+            history_store.commit(spark, path, record)
+    assert history_store.read_history(spark, path).count() == 3
+    history_store.commit(spark, path, record)
+    assert history_store.read_history(spark, path).count() == 5
+    with pytest.raises(FileExistsError):
+        history_store.commit(spark, path, record)

@@ -1,5 +1,5 @@
 """Merge semantics on small frames built here: every label, NULLs, held keys, returns,
-leap days, reordered columns, and the four-version sample history of one member."""
+leap days, reordered columns, and values that are not tracked."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from dimhistory.operators.changes import diff, merge
+from dimhistory.operators.merge_sql import merge_tables
 from dimhistory.operators.replay import replay
 from dimhistory.operators.versions import open_versions
 from dimhistory.spec import OPEN_END, DimensionSpec
@@ -124,30 +125,39 @@ def test_composite_key(spark):
     assert rows == [(1, "x", 1, D0, OPEN_END), (1, "y", 2, D0, CLOSED), (1, "y", 3, D1, OPEN_END)]
 
 
-def test_four_month_sample_history(spark):
-    # One invented member: each month's attributes are that month's snapshot.
-    spec = DimensionSpec(keys=("user_id",), tracked=("useful", "average_stars"))
-    schema = "user_id string, name string, yelping_since date, useful int, elite string, average_stars double"
-    since = dt.date(2011, 12, 20)
-    months = [
-        (dt.date(2018, 7, 31), 0, "None", 5.0),
-        (dt.date(2018, 8, 31), 2500, "2015 2016 2017", 4.5),
-        (dt.date(2018, 9, 30), 3000, "2015 2016 2018", 3.5),
-        (dt.date(2018, 10, 31), 3400, "2015 2017 2018", 4.0),
-    ]
+def test_versions_follow_tracked_values_only(spark):
+    # A made-up warehouse stock: the shelf is not tracked, so moving an item opens no version.
+    spec = DimensionSpec(keys=("item",), tracked=("pieces",))
+    weeks = [(dt.date(2021, 3, 1), 12, "A1"), (dt.date(2021, 3, 8), 12, "C7"), (dt.date(2021, 3, 15), None, "C7"),
+             (dt.date(2021, 3, 22), 4, "B2")]
     history = None
-    for day, useful, elite, stars in months:
-        snap = spark.createDataFrame([("u1", "Ann", since, useful, elite, stars)], schema)
+    for day, pieces, shelf in weeks:
+        snap = spark.createDataFrame([("bolt", pieces, shelf)], "item string, pieces int, shelf string")
         history = open_versions(snap, spec, day) if history is None else merge(history, snap, spec, day)
-    got = sorted((r.useful, r.elite, r.average_stars, r.eff_dt, r.exp_dt) for r in history.collect())
-    assert got == [
-        (0, "None", 5.0, dt.date(2018, 7, 31), dt.date(2018, 8, 30)),
-        (2500, "2015 2016 2017", 4.5, dt.date(2018, 8, 31), dt.date(2018, 9, 29)),
-        (3000, "2015 2016 2018", 3.5, dt.date(2018, 9, 30), dt.date(2018, 10, 30)),
-        (3400, "2015 2017 2018", 4.0, dt.date(2018, 10, 31), OPEN_END),
+    assert sorted((str(r.eff_dt), str(r.exp_dt), r.pieces, r.shelf) for r in history.collect()) == [
+        ("2021-03-01", "2021-03-14", 12, "A1"),
+        ("2021-03-15", "2021-03-21", None, "C7"),
+        ("2021-03-22", str(OPEN_END), 4, "B2"),
     ]
 
 
+def test_history_rows_with_null_keys_stay(spark):
+    spec = DimensionSpec(keys=("a", "b"), tracked=("v",))
+    schema = "a int, b string, v int, eff_dt date, exp_dt date"
+    rows = [(1, None, 5, D0, OPEN_END), (None, None, 6, D0, None), (None, "x", 7, D0, OPEN_END), (2, "x", 8, D0, OPEN_END)]
+    snap = spark.createDataFrame([(2, "x", 8), (1, None, 9)], "a int, b string, v int")
+    got = merge(spark.createDataFrame(rows, schema), snap, spec, D1).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, rows))
+
+
+def test_sql_merge_compares_at_stored_precision(spark):
+    history = spark.createDataFrame([(1, 3.67, D0, OPEN_END)], "k int, stars float, eff_dt date, exp_dt date")
+    history.createOrReplaceTempView("stars_history")
+    spark.createDataFrame([(1, 3.67)], "k int, stars double").createOrReplaceTempView("stars_snapshot")
+    spec = DimensionSpec(keys=("k",), tracked=("stars",))
+    assert merge_tables(spark, "stars_history", "stars_snapshot", spec, D1).count() == 1
+
+
 def test_replay_equals_load_then_merges(spark):
     snaps = [
         (D0, [(1, 10, "a"), (2, 20, "b"), (3, None, "c")]),

@@ -24,7 +24,7 @@ def test_merge_joins_rows_to_per_key_facts_without_python(spark, data_dir):
     plan = _plan(merge(history, snapshot, MEMBER_SPEC, dt.date(2018, 5, 31)))
     joins = re.findall(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)[^\n]*?(FullOuter|LeftSemi|LeftAnti|Inner|LeftOuter)", plan)
     kinds = {kind for _, kind in joins}
-    assert "Inner" in kinds and kinds <= {"Inner", "LeftOuter", "LeftAnti"}
+    assert kinds == {"LeftOuter", "LeftAnti"}  # an inner join would drop history rows with a NULL key
     assert "Python" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert "Window" not in plan
     assert "EqualTo(snapshot_date,2018-05-31)" in plan
