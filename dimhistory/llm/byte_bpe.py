@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from itertools import chain
@@ -35,7 +36,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries kept by each worker: encoded pieces, states and tested token pairs.
-PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 300_000, 200_000, 300_000
+PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 150_000, 100_000, 150_000
 NO_MERGE = 1 << 60
 DECODE_CHUNK = 4096
 
@@ -168,8 +169,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str
         machine = _transducer(content)
         tokens = once(f"pieces-{id(machine)}", lambda: Memo(lambda p: tuple(machine.encode(p.encode())), PIECES_KEPT))
         pieces = once(f"split-{pattern}", lambda: regex.compile(pattern)).findall
-        return list_array((np.fromiter(chain.from_iterable(map(tokens.__getitem__, pieces(value.as_py() or ""))), np.int32)
-                           for value in column), pa.int32())
+        gc.disable()  # the tables hold many objects that live on, and scanning them again and again is slow
+        try:
+            return list_array((np.fromiter(chain.from_iterable(map(tokens.__getitem__, pieces(value.as_py() or ""))), np.int32)
+                               for value in column), pa.int32())
+        finally:
+            gc.enable()
 
     return docs.withColumn(into, encode(F.col(text)))
 

@@ -26,7 +26,7 @@ from dimhistory.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Word counts kept by each worker.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 250_000
 
 
 def byte_symbols() -> list[str]:

@@ -21,16 +21,22 @@ def once(key: str, build: Callable[[], object]) -> object:
 
 
 class Memo(dict):
-    """A function's results by argument; emptied when it holds ``limit`` of them, so memory stays bounded."""
+    """A function's results by argument, at most twice ``limit`` of them, so memory stays bounded.
+
+    When full, the results become the older half and are dropped with the next filling unless
+    they are asked for again, so frequent ones stay.
+    """
 
     def __init__(self, compute: Callable, limit: int):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._older = compute, limit, {}
 
     def __missing__(self, key):
+        value = self._older[key] if key in self._older else self._compute(key)
         if len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
-        value = self[key] = self._compute(key)
+        self[key] = value
         return value
 
 
