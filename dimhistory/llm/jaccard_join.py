@@ -14,8 +14,13 @@ that share no segment are never compared.
   Since a true partner agrees on more segments than one, each set leaves out as many of its
   most frequent segments as it can without losing a partner.
 * **Verification.** The candidates of a signature are first compared with one member each,
-  which joins large groups of near copies without comparing all pairs. Pairs that are then
-  still in different groups are compared one by one. Links inside a group are not listed.
+  their hub, which joins large groups of near copies without comparing all pairs. Links
+  inside a group are not listed.
+* **Differences from the hub.** What is then still apart is written as its difference from
+  the hub, a few edits for a near copy. Two such sets can only be similar if enough of their
+  edits agree, so they must share one of their rarest edits. Only pairs that do are compared,
+  and by their differences alone. A thousand variants of one text, each edited too much to
+  be similar to the others, therefore do not make a million pairs.
 
 Equal sets are one node from the start, so copies cost nothing. Nodes are 64-bit keys of
 whole sets: among a billion different sets, a mix-up has a chance of about 3 %.
@@ -166,8 +171,8 @@ def _shared(key: tuple, table: pa.Table) -> pa.Table:
                      "node": nodes[kept], "often": often[kept].astype(np.int64)})
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets are similar, by comparing the sets.
+def _differences(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """For pairs of nodes ``a``, ``b`` their set sizes and the elements that only one of them has.
 
     Every text goes straight from the scan to the groups it is compared in: those of a node
     ``a`` with up to ``GROUP`` of its partners, so a node with many partners has many groups.
@@ -195,16 +200,56 @@ def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         a, nodes = key[0].as_py(), table.column("node").to_pylist()
         sets = dict(zip(nodes, (row.values.to_numpy() for row in table.column("elements"))))
-        own, similar = sets.pop(a), []
-        for node, other in sets.items():
-            common = len(np.intersect1d(own, other, assume_unique=True))
-            if 100 * common >= SIMILAR * (len(own) + len(other) - common):
-                similar.append(node)
-        return pa.table({"a": pa.array([a] * len(similar), pa.int64()), "b": pa.array(similar, pa.int64())})
+        own = sets.pop(a)
+        return pa.table({
+            "a": pa.array([a] * len(sets), pa.int64()), "b": pa.array(list(sets), pa.int64()),
+            "size_a": pa.array([len(own)] * len(sets), pa.int64()),
+            "size": pa.array([len(other) for other in sets.values()], pa.int64()),
+            "edits": list_array([np.setxor1d(own, other, assume_unique=True) for other in sets.values()], pa.int64())})
 
     sets = docs.join(needed, "doc_id").select("a", "part", "node", "text").mapInArrow(
         read, "a long, part long, node long, elements array<long>")
-    return sets.groupBy("a", "part").applyInArrow(compare, "a long, b long")
+    return sets.groupBy("a", "part").applyInArrow(compare, "a long, b long, size_a long, size long, edits array<long>")
+
+
+def _is_similar(apart: str, sizes: str) -> str:
+    """SQL condition that two sets are similar, from the size of their difference and the sum of their sizes."""
+    return f"{100 + SIMILAR} * ({apart}) <= {100 - SIMILAR} * ({sizes})"
+
+
+def _similar_variants(differences: DataFrame, groups: DataFrame) -> DataFrame:
+    """Similar pairs ``a``, ``b`` among the sets that ``differences`` compares with the same hub.
+
+    Let similar sets x and y have edits X and Y. Then X and Y differ in (|x| + |y|) / 9 elements
+    at most, which is a quarter of |x| at most; so one of the first |x| / 4 + 1 edits of x, in
+    any order common to all, is among the first edits of y. Pairs that are both similar to the hub
+    are linked over it. Of any other pair, one has more than (|x| + |hub|) / 9 edits; the
+    other then shares about half of its own, and half of them are enough to look at.
+    Rare edits come first; those that only one set has find no partner.
+    """
+    sets = differences.join(groups.withColumnRenamed("node", "b"), "b", "left").select(
+        "a", "b", "size", F.coalesce("root", "b").alias("root"), F.size("edits").cast("long").alias("n_edits"), "edits",
+        F.expr(_is_similar("size(edits)", "size + size_a")).alias("near"),
+        F.expr(f"size * {100 - SIMILAR} div {SIMILAR} + 1").alias("first"),
+        F.expr("size(edits) - CAST(floor((9 * size(edits) - size + size_a) / 18) AS BIGINT)").alias("half"))
+    edits = sets.withColumn("edit", F.explode("edits")).drop("edits")
+    shared = edits.groupBy("a", "edit").agg(F.count("*").alias("often"), F.bool_and("near").alias("all_near")).where("often > 1")
+    own = Window.partitionBy("a", "b")
+    ordered = edits.join(shared, ["a", "edit"]).withColumn(
+        "at", F.row_number().over(own.orderBy("often", "edit")) + F.col("n_edits") - F.count("*").over(own))
+    index = ordered.where("NOT all_near AND at <= first AND (at <= half OR NOT near)").select(
+        "a", "edit", F.struct("b", "root", "size", "n_edits", "near", (F.col("at") <= F.col("half")).alias("early")).alias("set"))
+    index = index.checkpoint()
+    pairs = (
+        index.where("NOT set.near").withColumnRenamed("set", "x").join(index.withColumnRenamed("set", "y"), ["a", "edit"])
+        .where("(y.near OR (x.early AND y.early AND x.b < y.b)) AND x.root <> y.root")
+        .where(_is_similar("abs(x.n_edits - y.n_edits)", "x.size + y.size"))
+        .groupBy(F.least("x.b", "y.b").alias("x"), F.greatest("x.b", "y.b").alias("y")).agg(F.min("a").alias("a"))
+    )
+    for side in "xy":
+        pairs = pairs.join(sets.select("a", F.col("b").alias(side), F.struct("size", "edits").alias(f"of_{side}")), ["a", side])
+    apart = "size(of_x.edits) + size(of_y.edits) - 2 * size(array_intersect(of_x.edits, of_y.edits))"
+    return pairs.where(_is_similar(apart, "of_x.size + of_y.size")).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -242,23 +287,25 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         candidates.select(hub["node"].alias("a"), F.col("node").alias("b")).where("a <> b")
         .groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).checkpoint()
     )
-    links = _similar(stars, docs, classes).checkpoint()
+    is_link = _is_similar("size(edits)", "size + size_a")
+    links = _differences(stars, docs, classes).where(is_link).select("a", "b").checkpoint()
     groups = components(links)
 
-    # Then every pair that shares a signature but is not yet in one group.
+    # Then the sets that share a signature but are not yet in one group, by their differences from its hub.
     apart = (
         candidates.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        .withColumns({"least": F.min("root").over(together), "most": F.max("root").over(together)})
-        .where("least < most").select("band", "signature", "node", "root")
-    )
-    left, right = (apart.select("band", "signature", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    rest = (
-        left.join(right, ["band", "signature"]).where("a < b AND root_a <> root_b").select("a", "b").distinct()
-        .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-        .checkpoint()
+        .withColumns({"least": F.min("root").over(together), "most": F.max("root").over(together),
+                      "hub": hub["node"], "members": F.count("*").over(together)})
+        .where("least < most AND hub <> node")
+        .groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.max("members").alias("members"))
     )
+    compared = stars.select("a", "b").union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    rest = apart.where("members > 2").union(
+        apart.where("members = 2").join(compared, ["a", "b"], "left_anti")).select("a", "b").checkpoint()
     if not rest.isEmpty():
-        groups = components(links.union(_similar(rest, docs, classes)))
+        differences = _differences(rest, docs, classes).checkpoint()
+        groups = components(links.union(differences.where(is_link).select("a", "b"))
+                            .union(_similar_variants(differences, groups)))
 
     ids = classes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))
