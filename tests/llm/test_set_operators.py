@@ -55,6 +55,34 @@ def test_similarity_groups_equal_brute_force(spark):
     assert jaccard_join.similar_groups(table.limit(0)).count() == 0
 
 
+def test_variants_too_far_from_their_original_find_each_other(spark):
+    # Texts of 200 words; five changed words are too many for a similarity of 0.8, four are not.
+    rng, original = random.Random(4), [f"w{i}" for i in range(200)]
+    places = list(range(5, 195, 7))
+
+    def variant(shared, own):
+        words = list(original)
+        for place in shared:
+            words[place] = f"shared{place}"
+        for place in rng.sample([p for p in places if p not in shared], own):
+            words[place] = f"own{rng.random()}"
+        return " ".join(words)
+
+    texts = [" ".join(original)] + [variant([], 1 + i % 9) for i in range(60)]
+    for family in range(6):
+        shared = rng.sample(places, 6)
+        texts += [variant(shared, own) for own in (0, 1, 1, 2, 2, 3)]
+    bridge = rng.sample(places, 3)
+    texts += [variant(bridge, 0), variant(bridge, 3), variant(bridge, 4), variant(bridge, 5)]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    expected = _groups(rows)
+    assert len({group for _, _, group in expected}) > 10
+    for given in (rows, [row for row in rows if row[0]]):  # also where the original is not there
+        table = spark.createDataFrame(given, "doc_id long, text string")
+        assert Counter(map(tuple, jaccard_join.similar_groups(table).collect())) == _groups(given)
+
+
 def test_signatures_miss_no_pair_at_the_threshold():
     rng = np.random.default_rng(1)
     draw = lambda n: rng.integers(0, 2**63, n).astype(np.uint64)
