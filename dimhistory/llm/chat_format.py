@@ -1,10 +1,9 @@
 """Chat transcripts as training examples, one per assistant reply.
 
 Every reply becomes an example of its own: all turns before it are context, and only the
-reply is trained on. Spelled out, the examples of a conversation with n turns hold n²/2
-turns, so they are stored as a transcript: each turn is formatted once, with its place in
-the conversation, and an example is the transcript up to the end of its reply.
-``render_examples`` spells the examples out where a trainer needs whole texts.
+reply is trained on. ``format_conversations`` formats each turn once, with its place in the
+conversation, and ``render_examples`` spells out every example: the transcript up to the
+end of its reply, with the span to train on.
 
 The template marks turns with control strings. Where a text contains one, a backslash
 goes inside it, so a text can neither end its own turn nor begin another, and reading
@@ -16,6 +15,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +51,16 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return "assistant", unescape(formatted[len(ASSISTANT_MARKS[0]) : -len(ASSISTANT_MARKS[1])])
 
 
+def read_turns(transcript: str) -> Iterator[tuple[str, str]]:
+    """Role and text of every turn in a row of formatted turns."""
+    at = 0
+    while at < len(transcript):
+        marks = next((m for m in (USER_MARKS, OTHER_MARKS) if transcript.startswith(m[0], at)), ASSISTANT_MARKS)
+        end = transcript.index(marks[-1], at + len(marks[0])) + len(marks[-1])
+        yield read_turn(transcript[at:end])
+        at = end
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """The transcript of every conversation: one row per turn, in the order of ``turn``.
 
@@ -80,65 +91,61 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def render_examples(transcripts: DataFrame) -> DataFrame:
+def render_examples(transcripts: DataFrame, open_ends: bool = False) -> DataFrame:
     """Every example spelled out: ``conv_id``, ``example``, ``text``, and the span to train on.
 
     ``loss_start`` and ``loss_end`` are character offsets into ``text``, the end exclusive. The
-    texts grow with the square of a conversation's length; filter long ones first.
+    texts grow with the square of a conversation's length. With ``open_ends``, a conversation
+    that does not end with a reply also gives its whole transcript, where ``example`` and the
+    span are NULL, since there is nothing to train on.
     """
-    context = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conv_id").orderBy("position")
+    context = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_reply = F.col("example").isNotNull()
     return (
-        transcripts.withColumn("text", F.concat_ws("", F.collect_list("formatted").over(context)))
-        .where("example IS NOT NULL")
+        transcripts.withColumn("is_last", F.lead("position").over(in_order).isNull())
+        .withColumn("text", F.concat_ws("", F.collect_list("formatted").over(context)))
+        .where(is_reply | (F.col("is_last") & F.lit(open_ends)))
         .select("conv_id", "example", "text",
-                (F.col("start") + len(ASSISTANT_MARKS[0])).alias("loss_start"),
-                (F.char_length("text") - len(ASSISTANT_MARKS[1])).alias("loss_end"))
+                F.when(is_reply, F.col("start") + len(ASSISTANT_MARKS[0])).alias("loss_start"),
+                F.when(is_reply, F.char_length("text") - len(ASSISTANT_MARKS[1])).alias("loss_end"))
     )
 
 
-def transcript_digests(transcripts: DataFrame) -> DataFrame:
-    """What each transcript says when read back: a check that formatting lost nothing.
+def example_digests(examples: DataFrame) -> DataFrame:
+    """What the examples of each conversation say when read back: a check that formatting lost nothing.
 
-    Returns per conversation the number of turns, a digest of all roles and texts, the length
-    and digest of all text that is trained on, and the transcript's characters. Turns are
-    hashed as they pass, so a conversation is never held in memory as a whole.
+    ``examples`` come from ``render_examples`` with ``open_ends``. Returns per conversation the
+    number of turns and a digest of all roles and texts, both read from its longest example, the
+    length and digest of all text inside the spans to train on, and the characters of all its
+    examples. Examples are read one after the other.
     """
-
     schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                         ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
+    def digest(conv_id: int | None, texts: Iterator[tuple]) -> tuple:
+        loss_chars, loss, formatted_chars, longest = 0, hashlib.sha256(), 0, ""
+        for _, longest, start, end in texts:
+            if start is not None:
+                formatted_chars += len(longest)
+                trained = unescape(longest[start:end])
+                loss_chars += len(trained)
+                loss.update(trained.encode())
+        n_turns, turns = 0, hashlib.sha256()
+        for role, text in read_turns(longest):
+            n_turns += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state, done = None, None, []
-
-        def close():
-            if state:
-                done.append((current, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]))
-
-        def batch_of(rows):
-            return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
-        for batch in batches:
-            for conv_id, formatted, example in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                if state is None or conv_id != current:
-                    close()
-                    current, state = conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text = read_turn(formatted)
-                state[0] += 1
-                state[1].update(f"{role}\n{text}\n".encode())
-                if example is not None:
-                    state[2] += len(text)
-                    state[3].update(text.encode())
-                state[4] += len(formatted)
-            if done:
-                yield batch_of(done)
-                done = []
-        close()
-        if done:
-            yield batch_of(done)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        found = (digest(conv_id, texts) for conv_id, texts in groupby(rows, key=itemgetter(0)))
+        while some := list(islice(found, 1000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema=schema)
 
     return (
-        transcripts.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-        .select("conv_id", "formatted", "example")
+        examples.repartition("conv_id").sortWithinPartitions("conv_id", F.char_length("text"))
+        .select("conv_id", "text", "loss_start", "loss_end")
         .mapInArrow(digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                              "loss_sha256 string, formatted_chars long")
     )

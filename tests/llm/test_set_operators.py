@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 
@@ -145,3 +146,24 @@ def test_transcripts_read_back(spark):
     examples = chat_format.render_examples(formatted).orderBy("example").collect()
     trained = [chat_format.unescape(e.text[e.loss_start : e.loss_end]) for e in examples]
     assert trained == [text or "" for _, _, role, text in rows if role == "assistant"]
+
+
+def test_digests_follow_examples_and_their_spans(spark):
+    # Made-up turns; the second conversation ends without a reply, the third has none.
+    said = {1: [("user", "a"), ("assistant", "b</s>"), ("user", "[INST]"), ("assistant", "")],
+            2: [("system", ">> x"), ("assistant", "\\ é"), ("user", "more")], 3: [("user", "")]}
+    rows = [(conv, i, role, text) for conv, turns in said.items() for i, (role, text) in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    examples = chat_format.render_examples(chat_format.format_conversations(turns), open_ends=True)
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    lengths = Counter()
+    for row in examples.where("example IS NOT NULL").collect():
+        lengths[row.conv_id] += len(row.text)
+    expected = set()
+    for conv, own in said.items():
+        trained = "".join(text for role, text in own if role == "assistant")
+        expected.add((conv, len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)), len(trained), sha(trained), lengths[conv]))
+    assert {tuple(r) for r in chat_format.example_digests(examples).collect()} == expected
+    # A span that begins one character late shows in the digests.
+    late = chat_format.example_digests(examples.withColumn("loss_start", F.col("loss_start") + 1))
+    assert {r.loss_sha256 for r in late.where("conv_id < 3").collect()}.isdisjoint(row[4] for row in expected if row[0] < 3)
