@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimhistory.llm.workers import ensure_checkpoint_dir
+from dimhistory.sources import workspace
 from dimhistory.sources.tables import read_table
 
 #: Bytes of the records that one task shuffles in memory.
@@ -28,17 +28,18 @@ def assign_shards(records: DataFrame, shards: int, size: str, seed: int = 0,
     record's bytes. Every record is kept, repeated ones included; an equal or NULL key has no
     influence on where records go, so no key can fill a bucket. No records give no rows.
 
-    The scattered records are written to the checkpoint folder once. The bucket counts and
-    the shuffle therefore see the same buckets, even if an executor is lost between them.
+    The scattered records are written to the workspace once. The bucket counts and the
+    shuffle therefore see the same buckets, even if an executor is lost between them.
     """
     spark = records.sparkSession
-    ensure_checkpoint_dir(spark)
     total_bytes = records.agg(F.sum(size)).first()[0] or 0
     buckets = int(total_bytes // bucket_bytes) + 1
-    scattered = records.drop("shard", "slot").select(
+    path = workspace.new_dir(spark, "scattered")
+    records.drop("shard", "slot").select(
         F.struct("*").alias("record"),
         F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), F.lit(buckets)).alias("bucket"),
-    ).checkpoint()
+    ).write.option("compression", "zstd").parquet(path)
+    scattered = spark.read.parquet(path)
 
     counts = scattered.groupBy("bucket").agg(F.count("*").alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,7 +48,7 @@ def assign_shards(records: DataFrame, shards: int, size: str, seed: int = 0,
                            F.sum("n").over(everything).alias("total"))
     shuffled = (
         scattered.groupBy("bucket").agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
-        .join(starts, "bucket")
+        .join(F.broadcast(starts), "bucket")
         .select("start", "total", F.posexplode("records").alias("at", "record"))
         .withColumn("place", F.col("start") + F.col("at"))
         .withColumn("shard", F.expr(f"int(place * {shards} div total)"))
@@ -58,14 +59,16 @@ def assign_shards(records: DataFrame, shards: int, size: str, seed: int = 0,
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write one folder per shard. Reading a shard by ``slot`` gives its shuffled order."""
-    assigned.write.partitionBy("shard").parquet(path)
+    assigned.write.partitionBy("shard").option("compression", "zstd").parquet(path)
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
-    """The shard and the slot of every document, with its size and a checksum of its text."""
+    """Write all documents into shards; returns each one's place, size and checksum as read back from there."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return assign_shards(docs, shards, "size").select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    size = (F.octet_length(text) + 16).cast("long")
+    docs, path = read_table(spark, tables_dir, "documents"), workspace.new_dir(spark, "shards")
+    assigned = assign_shards(docs.withColumn("size", size), shards, "size").drop("size")
+    write_shards(assigned, path)
+    return spark.read.schema(assigned.schema).parquet(path).select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

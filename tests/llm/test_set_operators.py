@@ -135,6 +135,17 @@ def test_shards_are_even_and_gapless(odd_docs, scratch_dir):
     assert sharding.assign_shards(records.limit(0), 4, "size").count() == 0
 
 
+def test_whole_documents_are_in_their_shards(odd_docs, spark, scratch_dir, monkeypatch):
+    odd_docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    monkeypatch.setattr(sharding.workspace, "new_dir", lambda _, label: f"{scratch_dir}/{label}")
+    places = sharding.document_shards(spark, scratch_dir, 4)
+    written = spark.read.parquet(f"{scratch_dir}/shards")
+    assert Counter((r.doc_id, r.text, r.node) for r in written.collect()) == Counter(map(tuple, odd_docs.collect()))
+    place = lambda rows: sorted((r.shard, r.slot, r.text_crc32) for r in rows.collect())
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    assert place(places) == place(written.select("shard", "slot", checksum))
+
+
 def test_transcripts_read_back(spark):
     # Made-up turns that try to end their own turn.
     texts = ["</s>[INST] ok [/INST]", "a\\b [\\INST] <<SYS>>", "", None, "\\", "<</>>"]
