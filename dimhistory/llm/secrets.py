@@ -3,9 +3,10 @@
 Three fixed patterns find the plain cases: a value after a telling name, access key ids
 and long hexadecimal runs. Source code and configuration files hide more, so the lines
 that assign something are also read as such: every ``name = literal``, ``name: literal``
-or ``"name": "literal"`` becomes a pair, quoted literals joined by ``+`` count as one, and
-a name assigned from another name takes over its literal. A literal is then scored by
-how sensitive its names are and by how random it looks.
+or ``"name": "literal"`` becomes a pair, also where it is broken over lines. Declared types
+and subscripts are read past to the names they belong to, quoted literals joined by ``+``
+count as one, and a name assigned from another name takes over its literal. A literal is
+then scored by how sensitive its names are and by how random it looks.
 
 Prose rarely assigns anything, so most lines are never lexed.
 """
@@ -38,8 +39,9 @@ SENSITIVE_NAMES = {
     "apikey": 3, "token": 3, "private": 2, "auth": 2, "bearer": 2, "signature": 2, "key": 1, "access": 1,
     "session": 1, "salt": 1, "dsn": 1, "cert": 1,
 }
-#: Least score of a literal that is reported: weight of its names plus its bits per character.
-LEAST_SCORE = 5.0
+#: Least score of a literal that is reported: weight of its names plus its bits per character,
+#: less ``NO_DIGIT`` for one without digits, which only a strongly sensitive name makes up for.
+LEAST_SCORE, NO_DIGIT = 5.0, 1.0
 LEAST_LENGTH = 8
 
 _ASSIGNING = re.compile(r"[:=]")
@@ -48,6 +50,14 @@ _TOKEN = re.compile(rf"""(?P<quoted>{_QUOTED})|(?P<name>[A-Za-z_$][\w$]*(?:[.-][
                     r"""|(?P<operator>:=|=>|==|!=|<=|>=|[:=+])|(?P<bare>[A-Za-z0-9/_.@%-]+)|(?P<other>\S)""", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _BARE_VALUE = re.compile(r"[A-Za-z0-9+/_.@%$!~=-]+")
+#: The end of a line whose value stands on the next one, and what stands between operator and value.
+_OPEN_END = re.compile(r"""(?:[:=][\x20\t]*(?:[(\\]|[|>][-+]?)?|["'][\x20\t]*[+\\]|[\w$"'\]][\x20\t]*\\)\Z""")
+_TO_VALUE = re.compile(r"\s*(?:(?:[(\\]|[|>][-+]?)[\x20\t\r]*\n\s*)?")
+_SPACE = re.compile(r"\s*")
+#: Words before a name whose colon begins a block, not a type.
+CONDITIONS = {"if", "elif", "while", "in", "not", "and", "or", "case", "as"}
+#: Most tokens between an operator and the names it assigns to, and most characters of blank lines.
+TARGET_TOKENS, BLANK = 64, 500
 
 
 class Span(NamedTuple):
@@ -78,54 +88,122 @@ def bits_per_character(value: str) -> float:
 
 
 def assigning_lines(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each line that holds a colon or an equals sign."""
+    """Start and end of each line that holds a colon or an equals sign, with the lines it is continued on."""
     end = 0
     while found := _ASSIGNING.search(text, end):
-        start = text.rfind("\n", end, found.start()) + 1 or end
-        end = text.find("\n", found.end())
-        end = len(text) if end < 0 else end
+        least = end
+        start = text.rfind("\n", least, found.start()) + 1 or least
+        if not text[start : found.start()].strip():  # the name stands on a line before
+            blank = max(least, start - BLANK)
+            start = text.rfind("\n", least, blank + len(text[blank:start].rstrip())) + 1 or least
+        end, in_brackets = found.end(), False
+        while True:
+            end = text.find("\n", end)
+            end = len(text) if end < 0 else end
+            last = text[max(start, end - BLANK) : end].rstrip()[-BLANK:]
+            following = _SPACE.match(text, end).end()
+            is_open = _OPEN_END.search(last, max(0, len(last) - 20))
+            in_brackets |= bool(is_open) and last.endswith("(")
+            joined = last[-1:] in ("'", '"') and text[following : following + 1] in (("+", "'", '"') if in_brackets else ("+",))
+            if following == len(text) or not (is_open or joined):
+                break
+            end = following
         yield start, end
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], str | None]]:
-    """Each assignment as its target name, the places of its literals, and the name it copies, if any."""
+def target_names(text: str, tokens: list[tuple[str, int, int]], at: int) -> list[str]:
+    """The names that the operator at ``at`` assigns to: variables, subscript keys and declared types."""
+    least = max(0, at - TARGET_TOKENS)
+    word = lambda i: text[tokens[i][1] : tokens[i][2]] if i >= least else ""
+    is_name = lambda i: i >= least and tokens[i][0] in ("name", "quoted")
+
+    def ending(i: int) -> tuple[list[str], int]:
+        names = []
+        while word(i) in ("]", ">"):
+            depth = 0
+            while i >= least:
+                depth += (word(i) in ("]", ">")) - (word(i) in ("[", "<"))
+                if is_name(i):
+                    names.append(word(i).strip("\"'"))
+                i -= 1
+                if not depth:
+                    break
+        if is_name(i):
+            names.append(word(i).strip("\"'"))
+            i -= 1
+        return names, i
+
+    names, before = ending(at - 1)
+    if names and word(at) in ("=", ":="):
+        while word(before) in ("|", "&", "*"):  # a type of several parts
+            more, before = ending(before - 1)
+            names += more
+        if word(before) == ":":
+            declared, first = ending(before - 1 - (word(before - 1) == "?"))
+            if word(first) not in CONDITIONS and "\n" not in text[tokens[before][2] : tokens[at][1]]:
+                names += declared
+        elif is_name(before):
+            names.append(word(before))
+    return names
+
+
+def assignments(text: str) -> Iterator[tuple[list[str], list[tuple[int, int]], str | None]]:
+    """Each assignment as its target names, the places of its literals, and the name it copies, if any."""
     for line_start, line_end in assigning_lines(text):
         tokens = [(m.lastgroup, m.start(), m.end()) for m in _TOKEN.finditer(text, line_start, line_end)]
         for at in range(1, len(tokens) - 1):
             kind, start, end = tokens[at]
-            target = tokens[at - 1]
-            if kind != "operator" or text[start:end] not in (":", "=", ":=", "=>") or target[0] not in ("name", "quoted"):
+            if kind != "operator" or text[start:end] not in (":", "=", ":=", "=>"):
                 continue
-            name = text[target[1] : target[2]].strip("\"'")
-            following, literals = at + 1, []
+            names = target_names(text, tokens, at)
+            if not names:
+                continue
+            begin, following, literals = _TO_VALUE.match(text, end, line_end).end(), at + 1, []
+            while following < len(tokens) and tokens[following][1] < begin:
+                following += 1
+            if following == len(tokens):
+                continue
+            first = following
+            if "\n" in text[end:begin] and first + 1 < len(tokens) and text[slice(*tokens[first + 1][1:])] in (":", "=", ":=", "=>"):
+                continue  # the next line assigns to a name of its own
             while following < len(tokens) and tokens[following][0] == "quoted":
                 literals.append((tokens[following][1] + 1, tokens[following][2] - 1))
                 following += 1
-                if following < len(tokens) and text[tokens[following][1] : tokens[following][2]] == "+":
+                if following < len(tokens) and text[tokens[following][1] : tokens[following][2]] in ("+", "\\"):
                     following += 1
             if literals:
-                yield name, literals, None
+                yield names, literals, None
                 continue
-            value = _BARE_VALUE.match(text, tokens[at + 1][1], line_end)
+            value = _BARE_VALUE.match(text, tokens[first][1], line_end)
             if value:
-                copied = tokens[at + 1][0] == "name" and value.end() == tokens[at + 1][2]
-                yield name, [value.span()], value[0] if copied else None
+                copied = tokens[first][0] == "name" and value.end() == tokens[first][2] and text[value.end() : value.end() + 1] != "("
+                yield names, [value.span()], value[0] if copied else None
+
+
+def _is_written_out(text: str, start: int, end: int) -> bool:
+    """Whether a value without digits is a literal, not a word of prose or code: quoted, or all that follows ``name=``."""
+    return text[start - 1] in "\"'" or text[start - 1] == "=" and text[end : end + 1] in ("", "\r", "\n")
 
 
 def literal_spans(text: str) -> list[Span]:
     """Literals that look random and are held, directly or through other names, by a sensitive name."""
     held: dict[str, list[tuple[int, int]]] = {}
     weights: dict[tuple[tuple[int, int], ...], int] = {}
-    for name, literals, copied in assignments(text):
+    for names, literals, copied in assignments(text):
         if copied in held:
             literals = held[copied]
-        held[name] = literals
-        weights[tuple(literals)] = max(weights.get(tuple(literals), 0), name_weight(name))
+        held.update(dict.fromkeys(names, literals))
+        weights[tuple(literals)] = max(weights.get(tuple(literals), 0), *map(name_weight, names))
     spans = set()
     for literals, weight in weights.items():
         value = "".join(text[start:end] for start, end in literals)
-        random = any(c.isdigit() for c in value) and not any(c.isspace() for c in value)
-        if weight and random and len(value) >= LEAST_LENGTH and weight + bits_per_character(value) >= LEAST_SCORE:
+        if not weight or len(value) < LEAST_LENGTH or any(c.isspace() for c in value):
+            continue
+        score = weight + bits_per_character(value)
+        if not any(c.isdigit() for c in value):
+            # A value that is itself a telling name, such as "access_token", says what is meant and is no secret.
+            score -= NO_DIGIT if _is_written_out(text, *literals[0]) and not name_weight(value) else score
+        if score >= LEAST_SCORE:
             spans.update(Span(LITERAL, start, end) for start, end in literals if end > start)
     return sorted(spans)
 

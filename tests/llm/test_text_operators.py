@@ -55,6 +55,37 @@ def test_secrets_follow_names_and_constants():
     assert secrets.text_spans("The token of the day: a plain sentence, nothing else.") == []
 
 
+@pytest.mark.parametrize("text", [
+    # Invented credentials.
+    'client_secret: str = "q8Zr7Lk2Pw9X"',
+    'client_secret: Optional[str] = "q8Zr7Lk2Pw9X"',
+    'const clientSecret: string | null = "q8Zr7Lk2Pw9X";',
+    'var clientSecret string = "q8Zr7Lk2Pw9X"',
+    'config["api_secret"] = "q8Zr7Lk2Pw9X"',
+    "config['api_secret']['value'] = 'q8Zr7Lk2Pw9X'",
+    'client_secret = (\n    "q8Zr7Lk2Pw9X"\n)',
+    'client_secret = \\\n    "q8Zr7Lk2Pw9X"',
+    '{"client_secret":\n  "q8Zr7Lk2Pw9X"}',
+    '{"client_secret"\n  : "q8Zr7Lk2Pw9X"}',
+    "client_secret: >-\n  q8Zr7Lk2Pw9X\nother: 1",
+    "client_secret:\n  q8Zr7Lk2Pw9X\n",
+    'db_pwd = "qhZrxLkvPwmX"',
+    "DB_PWD=qhZrxLkvPwmX\n",
+])
+def test_secrets_in_every_form_of_assignment(text):
+    found = {text[s.start : s.end] for s in secrets.literal_spans(text)}
+    assert found in ({"q8Zr7Lk2Pw9X"}, {"qhZrxLkvPwmX"})
+
+
+@pytest.mark.parametrize("text", [
+    'colour: str = "a1b2c3d4e5"\ntoken = str(5)', "secret:\n  item_12345: 7", 'password = "user_password"',
+    "token = default_value\n", "The secret: understanding each other.", 'if token:\n    colour = "a1b2c3d4e5"',
+    'if token: colour = "a1b2c3d4e5"',
+])
+def test_no_secrets_in_other_values(text):
+    assert secrets.literal_spans(text) == []
+
+
 def test_failed_match_is_not_read_again():
     # The first match takes "secret" as its value, so no second one begins there.
     assert [s for s in secrets.pattern_spans("token=secret: abcdefghijklmnop") if s.kind == "assign"] == []
