@@ -80,7 +80,8 @@ def best_in_bucket(query_ids, queries, reach, ids, vectors, lengths, k) -> tuple
                 fits &= most >= cosines[q] - 1e-7
             kept = np.flatnonzero(fits)
             scores = vectors[kept] @ queries[q]
-        least = reach[q] * query_lengths[q]
+        # Without a bound every product counts, also those of a query of length 0.
+        least = reach[q] * query_lengths[q] if reach[q] > -np.inf else -np.inf
         mine = (ids[kept] != query_ids[q]) & (scores >= least - SLACK * abs(least))
         kept, scores = kept[mine], scores[mine]
         if len(kept) > k:

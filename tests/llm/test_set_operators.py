@@ -16,6 +16,7 @@ def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.rint(rng.normal(size=(400, 8)) * rng.lognormal(3, 1, (400, 1)))
     vectors[50:60] = vectors[50]  # ties
+    vectors[100] = 0  # asks for products that are all 0
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist()), (900, None), (901, [float("nan")] * 8)]
     table = spark.createDataFrame(rows, "id long, vector array<double>")
     found = vector_search.top_products(table, table.where("id % 50 = 0"), 5)
