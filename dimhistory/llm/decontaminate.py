@@ -8,6 +8,10 @@ and the words around it are then compared one by one.
 Together the two masks miss nothing: whichever two words of a run of 13 are replaced, one
 of the masks still fits between them. A passage counts as leaked when it shares such a
 run of 13 words with an item, at most two of them replaced.
+
+Shorter items are looked up by runs of up to four words. Of 8 to 12 words one may be
+replaced, since either the first four or the last four are then unchanged; items of fewer
+words must appear as they are.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 SPAN = 8
 #: Words of a run that is compared, and how many of them must be equal.
 RUN, EQUAL = 13, 11
+#: Most successive words that find an item shorter than ``RUN``.
+SHORT_SPAN = 4
 #: Benchmark hashes that are sent to every executor; more are joined by a shuffle.
 BROADCAST_HASHES = 2_000_000
 
@@ -42,6 +48,27 @@ def _seeds(texts: DataFrame) -> DataFrame:
     )
 
 
+def _short_seeds(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every position ``at`` of ``words`` with the hash of the run of each length that begins there."""
+    runs = [F.when(F.col("at") + n <= F.size("words"), F.xxhash64(F.lit(-n), *(F.expr(f"get(words, at + {i})") for i in range(n))))
+            for n in lengths]
+    positions = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
+    return (
+        texts.select("*", F.explode(positions).alias("at"))
+        .select("*", F.stack(F.lit(len(lengths)), *runs).alias("seed")).where("seed IS NOT NULL")
+    )
+
+
+def _short_index(items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The seeds of short items: their first words, and the last four of those that may have one replaced."""
+    size = F.size("words")
+    span = F.least(size, F.lit(SHORT_SPAN))
+    ends = F.when(size < SPAN, F.array(F.lit(0))).otherwise(F.array(F.lit(0), size - SHORT_SPAN))
+    seed = F.coalesce(*(F.when(span == n, F.xxhash64(F.lit(-n), *(F.expr(f"get(words, at + {i})") for i in range(n))))
+                        for n in lengths))
+    return items.select("*", F.explode(ends).alias("at")).select("*", seed.alias("seed"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                text: str = "text") -> DataFrame:
     """Documents that hold a passage of a benchmark item.
@@ -50,20 +77,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     item would begin in the document, by word; negative if its start is missing) and
     ``equal_words``, at the best of all places. Other columns are not kept.
 
-    Items of 8 to 12 words must appear unchanged; shorter ones are no evidence and are never
-    reported. NULL and empty texts match nothing. Repeated rows give one result row.
+    Items of 8 to 12 words may have one word replaced; shorter ones must appear unchanged, so an
+    item of a single word is found wherever that word stands. NULL and empty texts match
+    nothing. Repeated rows give one result row.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), words(F.col(text)).alias("words")).distinct()
-    index = _seeds(items).select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
-    if index.count() <= BROADCAST_HASHES:
-        index = F.broadcast(index)
-
+    texts = docs.select(F.col(doc_id).alias("doc_id"), words(F.col(text)).alias("words"))
     place = F.col("at") - F.col("item_at")
     around = F.slice("words", F.greatest(place, F.lit(0)) + 1, F.size("item_words"))
-    hits = (
-        _seeds(docs.select(F.col(doc_id).alias("doc_id"), words(F.col(text)).alias("words"))).join(index, "seed")
-        .select("doc_id", "item_id", place.alias("first_word"), around.alias("around"), "item_words")
-    )
+
+    def look_up(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+        index = item_seeds.select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
+        if index.count() <= BROADCAST_HASHES:
+            index = F.broadcast(index)
+        return seeds.join(index, "seed").select(
+            "doc_id", "item_id", place.alias("first_word"), around.alias("around"), "item_words")
+
+    hits = look_up(_seeds(texts), _seeds(items.where(F.size("words") >= RUN)))
+    short = items.where(F.size("words").between(1, RUN - 1))
+    lengths = [row[0] for row in short.select(F.least(F.size("words"), F.lit(SHORT_SPAN))).distinct().collect()]
+    if lengths:
+        hits = hits.unionByName(look_up(_short_seeds(texts, lengths), _short_index(short, lengths)))
     # All hits of one place are one case. Grouping them also keeps the comparison below out of
     # the join, whose generated code would otherwise have to copy every document per position.
     cases = hits.groupBy("doc_id", "item_id", "first_word", F.xxhash64("around")).agg(
@@ -72,7 +106,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
         transform(item_words, (word, i) ->
                   int(i + first_word >= 0 AND word <=> get(around, i + least(first_word, 0))))"""))
     run = F.least(F.size("equal"), F.lit(RUN))
-    leaks = lined_up.withColumns({"run": run, "least": F.when(run < RUN, run).otherwise(EQUAL)}).where(F.expr("""
+    least = F.when(run < SPAN, run).when(run < RUN, run - 1).otherwise(EQUAL)
+    leaks = lined_up.withColumns({"run": run, "least": least}).where(F.expr("""
         exists(sequence(0, size(equal) - run), start ->
                aggregate(slice(equal, start + 1, run), 0, (total, one) -> total + one) >= least)"""))
     equal_words = F.aggregate("equal", F.lit(0), lambda total, one: total + one)

@@ -124,6 +124,22 @@ def test_leaks_survive_two_changed_words(spark):
     assert decontaminate.remove_leaking(docs, benchmark).count() == 3
 
 
+def test_short_items_leak_too(spark):
+    items = {n: [f"item{n}x{i}" for i in range(n)] for n in range(1, 13)}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    rows, expected = [], set()
+    for n, item in items.items():
+        for changed in range(-1, n):  # -1: no word is changed
+            doc = 100 * n + changed + 1
+            rows.append((doc, " ".join(["before", *(w if i != changed else "other" for i, w in enumerate(item)), "after"])))
+            if changed < 0 or n >= 8:
+                expected.add((doc, n, 1, n - (changed >= 0)))
+        if n >= 8:
+            rows.append((100 * n + 50, " ".join(["other", *item[1:-1], "other"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in decontaminate.find_leaks(docs, benchmark).collect()} == expected
+
+
 def test_shards_are_even_and_gapless(odd_docs, scratch_dir):
     records = odd_docs.withColumn("size", F.lit(1 << 21))
     assigned = sharding.assign_shards(records, 4, "size", seed=7).collect()
