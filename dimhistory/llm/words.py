@@ -1,0 +1,55 @@
+"""Encoding texts word by word, for tokenizers whose pieces never reach over a single space.
+
+Byte-level BPE splits a text into pieces before it merges, and a single space between two
+other characters always begins a new piece. So the tokens of a text are those of its words,
+each with the space before it, and most words of a corpus have been encoded before. Longer
+runs of white space split differently at their end and are encoded on their own.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+import numpy as np
+
+from dimhistory.llm.workers import Memo
+
+#: The characters with Unicode's White_Space property, as a character class.
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_RUNS = re.compile(WHITE_SPACE + "{2,}").finditer
+
+#: Words kept by each worker, and the longest one kept, so that the memory has a bound.
+WORDS_KEPT, LONGEST_KEPT = 250_000, 48
+
+
+class _Words(Memo):
+    """The tokens of words that follow a space; long words are encoded each time."""
+
+    def __missing__(self, word: str) -> bytes:
+        return super().__missing__(word) if len(word) <= LONGEST_KEPT else self._compute(word)
+
+
+class WordEncoder:
+    """Encodes whole texts with ``encode``, which gives the token ids of a string.
+
+    Ids are returned as the bytes of little-endian 32-bit integers, which join quickly.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]], kept: int = WORDS_KEPT):
+        self._encode = lambda span: np.array(encode(span), "<i4").tobytes()
+        self._words = _Words(lambda word: self._encode(" " + word), kept)
+
+    def _between_runs(self, text: str) -> bytes:
+        first, *others = text.split(" ")
+        return (self._encode(first) if first else b"") + b"".join(map(self._words.__getitem__, others))
+
+    def encode(self, text: str) -> bytes:
+        coded, start = [], 0
+        for run in _RUNS(text):
+            # The last character of a run belongs to what follows it, if anything does.
+            end = run.end() - (run.end() < len(text))
+            coded += [self._between_runs(text[start : run.start()]), self._encode(text[run.start() : end])]
+            start = end
+        coded.append(self._between_runs(text[start:]))
+        return b"".join(coded)
