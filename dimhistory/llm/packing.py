@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from dimhistory.llm.byte_bpe import SPLIT_PATTERN
 from dimhistory.llm.token_counts import byte_symbols
-from dimhistory.llm.words import WordEncoder
 from dimhistory.llm.workers import once
 from dimhistory.sources import workspace
 from dimhistory.sources.tables import read_table
@@ -55,12 +54,11 @@ def text_encoder(definition: dict) -> Callable[[str], bytes]:
     ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in definition["model"]["vocab"].items()
              if token not in special}
     library = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    words = WordEncoder(library.encode_ordinary)
 
     def encode(text: str) -> bytes:
-        if any(mark in text for mark in special):
-            return np.array(library.encode(text, allowed_special="all"), "<i4").tobytes()
-        return words.encode(text)
+        marked = any(mark in text for mark in special)
+        ids = library.encode(text, allowed_special="all") if marked else library.encode_ordinary(text)
+        return np.fromiter(ids, "<i4", len(ids)).tobytes()
 
     return encode
 
