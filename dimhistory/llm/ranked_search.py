@@ -73,7 +73,7 @@ def best_documents(lists: list[_List], k: int, short: int = SHORT, step: int = S
     if few:
         lists = [_summed(lists[:few]), *lists[few:]]
     # A sum over the short lists is a lower bound of its document's score.
-    least = int(np.partition(lists[0].scores, -k)[-k]) if few and len(lists[0].docs) >= k else 1
+    least = max(1, int(np.partition(lists[0].scores, -k)[-k])) if few and len(lists[0].docs) >= k else 1
     lists.sort(key=lambda x: x.bound)
     reach = [0, *accumulate(x.bound for x in lists)]
     best, sums = np.array([], np.int64), np.array([], np.int64)
