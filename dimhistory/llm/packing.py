@@ -152,9 +152,9 @@ def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 
 def place(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that :func:`token_pieces` made.
+    """Add ``sequence_id`` and ``offset`` to stored pieces, in place of ``part`` and ``nth``.
 
-    ``pieces`` must be stored, since it is read several times and must not change in between.
+    The pieces' other columns stay, whether they include the token ids or not.
     """
     spark = pieces.sparkSession
     shares = pieces.groupBy("part", "length").agg(F.count("*").alias("number"))
@@ -170,20 +170,23 @@ def place(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return (pieces.join(spans, ["part", "length"]).where("before + nth >= first_rank AND before + nth < end_rank")
             .withColumn("sequence_id", F.expr("first_sequence") + F.floor(rank / F.col("per_sequence")))
             .withColumn("offset", F.expr("used") + (rank % F.col("per_sequence")) * F.col("length"))
-            .select("doc_id", "piece", "start", "length", "token_ids", "sequence_id", "offset"))
+            .select(*[c for c in pieces.columns if c not in ("part", "nth")], "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_token: int = 2,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def store_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, **options) -> DataFrame:
+    """:func:`token_pieces`, written once to the session's workspace, so that numbers never change."""
+    path = workspace.new_dir(docs.sparkSession, "pieces")
+    token_pieces(docs, vocabulary_path, capacity, **options).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, **options) -> DataFrame:
     """Tokenise every document and give each of its pieces a place in a sequence.
 
-    The pieces are written to the session's workspace once; see :func:`token_pieces` for the
-    columns and for NULL texts. ``sequence_id`` counts from 0, and the pieces of a sequence
-    follow each other from ``offset`` 0 without a gap.
+    See :func:`token_pieces` for the options, the columns and NULL texts. ``sequence_id`` counts
+    from 0, and the pieces of a sequence follow each other from ``offset`` 0 without a gap.
     """
-    path = workspace.new_dir(docs.sparkSession, "pieces")
-    token_pieces(docs, vocabulary_path, capacity, end_token, doc_id, text).write.parquet(path)
-    return place(docs.sparkSession.read.parquet(path), capacity)
+    return place(store_pieces(docs, vocabulary_path, capacity, **options), capacity)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -204,6 +207,7 @@ def document_sequences(spark: SparkSession, tables_dir: str, vocabulary_path: st
     ``vocabulary_path`` defaults to the 50k byte vocabulary in the folder ``TOKENIZER_DIR`` names.
     """
     vocabulary_path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return pack_documents(read_table(spark, tables_dir, "documents"), vocabulary_path).select(
-        "doc_id", "piece", "start", F.col("length").cast("long"), F.crc32("token_ids").alias("ids_crc32"),
+    pieces = store_pieces(read_table(spark, tables_dir, "documents"), vocabulary_path)
+    return place(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")).select(
+        "doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32",
         F.col("sequence_id").cast("long"), F.col("offset").cast("long"))
