@@ -199,8 +199,7 @@ def merge(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date
 
 def label_counts(pairs: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Keys per label of labelled pairs, as one row with a column per label."""
-    in_scope = F.col("s").isNotNull() | (F.coalesce(F.col("n_active"), F.lit(0)) > 0)
-    keys = pairs.filter(in_scope).select(*spec.keys, "label").distinct()
+    keys = pairs.select(*spec.keys, "label").distinct()
     return keys.agg(*[F.count(F.when(F.col("label") == lab, 1)).alias(f"{lab}_keys") for lab in LABELS])
 
 

@@ -62,8 +62,8 @@ def snapshot_quarantine(snapshot: DataFrame, keys, group_cols=(), ignore=()) ->
 
     One row per reported group and reason: ``null_key`` for the NULL keys of a group,
     ``conflicting_rows`` for a key with two or more distinct rows, ``repeated_rows`` for
-    a key whose rows are all identical but more than one. A group of a single row is
-    not reported, whatever its key. ``row_count`` counts rows and ``distinct_rows``
+    a key whose rows are all identical but more than one. A key with a single row is not
+    reported, but a row without a key is. ``row_count`` counts rows and ``distinct_rows``
     distinct rows (columns in ``ignore`` not compared).
     """
     group = list(group_cols) + list(keys)
@@ -79,7 +79,7 @@ def snapshot_quarantine(snapshot: DataFrame, keys, group_cols=(), ignore=()) ->
     )
     return (
         per_key.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull() & (F.col("row_count") >= 2))
+        .filter(F.col("reason").isNotNull())
         .select(*group, "reason", "row_count", "distinct_rows")
     )
 

@@ -11,12 +11,13 @@ from pyspark.sql import types as T
 
 from dimhistory.functions.dates import day_first_date
 from dimhistory.operators.snapshots import derive
-from dimhistory.plans import jobs
+from dimhistory.operators.versions import is_active
+from dimhistory.plans import jobs, maintenance
 from dimhistory.plans.table_jobs import first_run_table
 from dimhistory.sources import csv as csv_io
 from dimhistory.sources import history_store, workspace
 from dimhistory.sources.tables import read_table
-from dimhistory.spec import MEMBER_COLUMNS, MEMBER_SNAPSHOT_OVERRIDES, SNAPSHOT_DATE
+from dimhistory.spec import MEMBER_COLUMNS, MEMBER_SNAPSHOT_OVERRIDES, MEMBER_SPEC, SNAPSHOT_DATE
 
 FIRST_RUN_ARG = "20180531"
 
@@ -158,3 +159,37 @@ def history_as_of_run(spark: SparkSession, tables_dir: str, as_of=dt.date(2018,
     jobs.replay_pending(spark, _snapshots(spark, tables_dir), path,
                         initial_history=read_table(spark, tables_dir, "member_history"))
     return history_store.read_as_of(spark, path, as_of)
+
+
+def late_rows_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late snapshot rows change in a history that was published without them.
+
+    Publishes the replay of the rows that came in time, corrects it for the members with late
+    rows, and returns the history rows that the correction removed and added.
+    """
+    snapshots, path = _snapshots(spark, tables_dir), workspace.new_dir(spark, "restated")
+    in_time, late = maintenance.late_rows(snapshots)
+    jobs.replay_pending(spark, in_time, path, initial_history=read_table(spark, tables_dir, "member_history"))
+    since = late.agg(F.min(SNAPSHOT_DATE)).first()[0]
+    if since is None:
+        return history_store.read_history(spark, path).limit(0).withColumn("change", F.lit(""))
+    done = maintenance.restate(spark, snapshots, path, late, since)
+    return done.removed.withColumn("change", F.lit("removed")).unionByName(done.added.withColumn("change", F.lit("added")))
+
+
+def departed_member_erasure(spark: SparkSession, tables_dir: str, before=dt.date(2018, 1, 1)) -> DataFrame:
+    """The stored history without the members who had left before a date, also in friends lists."""
+    path = workspace.new_dir(spark, "erased")
+    history_store.publish(read_table(spark, tables_dir, "member_history"), path)
+    maintenance.erase_departed(spark, path, before)
+    return history_store.read_history(spark, path)
+
+
+def closed_segment_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history after its many closed segments, one per run, were rewritten into fewer files."""
+    path = workspace.new_dir(spark, "compacted")
+    is_current = F.col("exp_dt").isNull() | is_active(MEMBER_SPEC)
+    record = history_store.stage_closed_by_end(read_table(spark, tables_dir, "member_history"), path, is_current, "exp_dt")
+    history_store.commit(spark, path, record)
+    maintenance.compact_closed(spark, path)
+    return history_store.read_history(spark, path)

@@ -122,14 +122,15 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
                 num_files: int | None = None, partition_active: bool = False,
                 quarantine_path: str | None = None, allow_empty: bool = False,
                 run_log: RunLog | None = None, with_counts: bool = False,
-                check_empty: bool = True, date_col: str = SNAPSHOT_DATE) -> RunResult:
+                check_empty: bool = True, date_col: str = SNAPSHOT_DATE,
+                info: dict | None = None) -> RunResult:
     """Apply the snapshot of the run date to the history at ``history_path`` and publish it.
 
     ``initial_history`` is the history to start from when nothing is published at the
     path yet. A run date must be later than every version start; running the last
     committed date again with the same data changes nothing and commits nothing. The
     latest version start is kept in each commit record, so only the first run over a
-    history scans for it.
+    history scans for it. ``info`` is kept there too.
     """
     run_date = _run_date(run_arg)
     log_arg = run_date.strftime("%Y%m%d")
@@ -171,7 +172,7 @@ def monthly_run(spark: SparkSession, snapshots: DataFrame, history_path: str, ru
         counts = changes.label_counts(pairs, spec).first().asDict()
     if quarantine_path:
         held_keys(pairs, spec).write.mode("errorifexists").parquet(quarantine_path)
-    info = {"max_eff": str(max(run_date, latest_start) if latest_start else run_date), "distinct": True}
+    info = (info or {}) | {"max_eff": str(max(run_date, latest_start) if latest_start else run_date), "distinct": True}
     if counts:
         info["counts"] = counts
     current = changes.expand(pairs, history.columns, spec, run_date, types=dict(history.dtypes))
@@ -205,20 +206,33 @@ def replay_pending(spark: SparkSession, snapshots: DataFrame, history_path: str,
     """Apply every snapshot date not yet committed at ``history_path``, in ascending order.
 
     Each date is published before the next starts, so a stop between dates resumes at
-    the first date that was not committed.
+    the first date that was not committed. A committed date whose rows have changed since is
+    corrected (see :func:`dimhistory.plans.maintenance.restate`); if that changes no version,
+    nothing is committed for it.
     """
-    # One value per snapshot date, collected to order the runs.
-    found = dates if dates is not None else [r[0] for r in snapshots.select(date_col).distinct().collect()]
-    all_dates = sorted(as_date(d) for d in found)
-    done = {rec.get("run_date") for rec in history_store.committed_runs(spark, history_path)}
+    from dimhistory.plans.maintenance import restate
+    compared = [c for c in snapshots.columns if c != LOADED_AT]
+    # One row per snapshot date, collected to order the runs and to know their data again.
+    marks = {as_date(r[0]): f"{r[1]}-{r[2]}" for r in snapshots.groupBy(date_col).agg(
+        F.count("*"), F.sum(F.xxhash64(*compared).cast("decimal(38,0)"))).collect()}
+    all_dates = sorted(as_date(d) for d in dates) if dates is not None else sorted(marks)
+    applied: dict[str, str | None] = {}
+    for rec in history_store.committed_runs(spark, history_path):
+        if rec.get("run_date"):
+            applied.setdefault(rec["run_date"], None)
+        applied.update(rec.get("snapshot_marks", {}))
     results = []
     for day in all_dates:
-        if str(day) in done:
-            continue
-        results.append(monthly_run(spark, snapshots, history_path, day, spec=spec,
-                                   initial_history=initial_history, run_log=run_log,
-                                   with_counts=with_counts, check_empty=dates is not None,
-                                   date_col=date_col))
+        info = {"snapshot_marks": {str(day): marks.get(day)}}
+        if str(day) not in applied:
+            results.append(monthly_run(spark, snapshots, history_path, day, spec=spec,
+                                       initial_history=initial_history, run_log=run_log,
+                                       with_counts=with_counts, check_empty=dates is not None,
+                                       date_col=date_col, info=info))
+        elif applied[str(day)] not in (None, marks.get(day)):
+            done = restate(spark, snapshots, history_path, None, day, spec=spec, date_col=date_col, info=info)
+            if done.committed:
+                results.append(RunResult(day, True, history_store.latest_commit(spark, history_path)))
     return results
 
 

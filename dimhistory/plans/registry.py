@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 from dimhistory.plans import activity_queries as act
+from dimhistory.plans import audit_queries as aq
 from dimhistory.plans import event_queries as ev
 from dimhistory.plans import history_queries as hq
 from dimhistory.plans import job_queries as jq
@@ -65,4 +66,9 @@ QUERIES = {
     "member_departure_model": mq.member_departure_model,
     "version_change_columns": hq.version_change_columns,
     "history_as_of_run": jq.history_as_of_run,
+    "late_rows_restatement": jq.late_rows_restatement,
+    "departed_member_erasure": jq.departed_member_erasure,
+    "closed_segment_compaction": jq.closed_segment_compaction,
+    "history_source_reconciliation": aq.history_source_reconciliation,
+    "friend_departures": aq.friend_departures,
 }

@@ -6,4 +6,4 @@ WITH d AS (
 SELECT snapshot_date, user_id,
   CASE WHEN user_id IS NULL THEN 'null_key' WHEN distinct_rows >= 2 THEN 'conflicting_rows' ELSE 'repeated_rows' END AS reason,
   CAST(row_count AS BIGINT) AS row_count, distinct_rows
-FROM g WHERE row_count >= 2
+FROM g WHERE row_count >= 2 OR user_id IS NULL

@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GENERATIONS = "_generations"
+# Generation folders written by this process; only these may be removed by it.
+_written_here: set[str] = set()
 _COMMIT = re.compile(r"_commit-(\d+)$")
 
 
@@ -190,6 +192,7 @@ def stage(df: DataFrame, path: str, run_date=None, num_files: int | None = None,
     seq = commits[-1][0] + 1 if commits else 1
     location = f"{path.rstrip('/')}/{GENERATIONS}/g{seq:06d}-{uuid.uuid4().hex[:12]}"
     write_history(df, location, num_files=num_files, partition_by=partition_by)
+    _written_here.add(location)
     record = {
         "sequence": seq,
         "location": location,
@@ -217,12 +220,14 @@ def stage_segmented(df: DataFrame, path: str, is_current, base: dict | None, run
     if base_closed is not None:
         first = f"{root}-base"
         base_closed.write.mode("errorifexists").parquet(first)
+        _written_here.add(first)
         segments.append(first)
     parts = df.withColumn("_part", F.when(is_current, F.lit("current")).otherwise(F.lit("closed")))
     if num_files:
         parts = parts.repartition(num_files)
     parts.write.mode("errorifexists").partitionBy("_part").parquet(root)
     current, closed = f"{root}/_part=current", f"{root}/_part=closed"
+    _written_here.update((current, closed))
     if _exists(spark, closed):
         segments.append(closed)
     if not _exists(spark, current):
@@ -235,6 +240,64 @@ def stage_segmented(df: DataFrame, path: str, is_current, base: dict | None, run
     return record
 
 
+def stage_closed_by_end(df: DataFrame, path: str, is_current, exp_col: str) -> dict:
+    """Stage a segmented generation with one closed segment for each end date in ``exp_col``,
+    the layout that a long series of monthly runs leaves behind."""
+    spark = df.sparkSession
+    record = stage_segmented(df.filter(is_current), path, F.lit(True), None)
+    root = record["current"].rsplit("/", 1)[0] + "-closed"
+    closed = df.filter(~is_current).withColumn("_end", F.col(exp_col))
+    closed.repartition("_end").write.mode("errorifexists").partitionBy("_end").parquet(root)
+    fs, p = _fs(spark, root)
+    folders = sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+    _written_here.update(folders)
+    return record | {"closed_segments": folders}
+
+
+def stage_compacted(spark: SparkSession, path: str, file_bytes: int) -> dict | None:
+    """Stage the current generation with its small closed segments rewritten as one.
+
+    Segments whose files hold at least half of ``file_bytes`` on average stay as they are, and so
+    do the files of the current rows. Returns None if fewer files are not possible.
+    """
+    last = latest_commit(spark, path)
+    small, size, files = [], 0, 0
+    for segment in last.get("closed_segments", []):
+        fs, p = _fs(spark, segment)
+        found = [st.getLen() for st in fs.listStatus(p) if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
+        if sum(found) < len(found) * file_bytes / 2:
+            small.append(segment)
+            size, files = size + sum(found), files + len(found)
+    needed = max(1, -(-size // file_bytes))
+    if files <= needed:
+        return None
+    seq = _commits(spark, path)[-1][0] + 1
+    segment = f"{path.rstrip('/')}/{GENERATIONS}/g{seq:06d}-{uuid.uuid4().hex[:12]}"
+    schema = T.StructType.fromJson(json.loads(last["schema"]))
+    spark.read.schema(schema).parquet(*small).coalesce(needed).write.mode("errorifexists").parquet(segment)
+    _written_here.add(segment)
+    kept = [s for s in last["closed_segments"] if s not in small]
+    return last | {"sequence": seq, "closed_segments": [*kept, segment]}
+
+
+def remove_superseded(spark: SparkSession, path: str) -> list[str]:
+    """Remove the folders of earlier generations that this process wrote and the newest does not use.
+
+    Returns the folders of earlier generations that are left because another process wrote them;
+    whoever owns the storage has to remove those.
+    """
+    *earlier, last = committed_runs(spark, path)
+    old = {folder for record in earlier for folder in record_paths(record)} - set(record_paths(last))
+    left = []
+    for folder in sorted(old):
+        fs, p = _fs(spark, folder)
+        if folder in _written_here:
+            fs.delete(p, True)
+        elif fs.exists(p):
+            left.append(folder)
+    return left
+
+
 def stage_parts(df: DataFrame, path: str, part_col: str, base: dict | None, info: dict | None = None) -> dict:
     """Stage a generation that replaces only some parts of a table partitioned by ``part_col``.
 

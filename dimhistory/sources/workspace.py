@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Folders handed out by this process; only these may be removed by it.
+_handed_out: set[str] = set()
+
+
 def base_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -25,7 +29,17 @@ def base_dir(spark: SparkSession) -> str:
 
 def new_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path (not yet created) under the workspace base."""
-    return f"{base_dir(spark)}/dimhistory-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{base_dir(spark)}/dimhistory-{label}-{uuid.uuid4().hex[:12]}"
+    _handed_out.add(path)
+    return path
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_dir` gave out in this process, and no other."""
+    if path not in _handed_out:
+        raise ValueError(f"{path} was not made here")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def table_name(label: str) -> str:

@@ -65,7 +65,7 @@ def brute_apply(history: set, snapshot: set, day: dt.date):
         (s,) = snap
         out.add(s + (day, OPEN_END))
         counts["new"] += 1
-    counts["held"] = len(held & (set(by_key) | set(active)))
+    counts["held"] = len(held)
     return out, counts
 
 
@@ -176,6 +176,17 @@ def test_replay_resumes_after_a_stop(spark, data_dir, scratch_dir):
     assert states["committed"] == 6 and states["started"] == 6
 
 
+def test_a_committed_date_is_applied_again_when_its_rows_changed(spark, data_dir, scratch_dir):
+    folder, path = data_dir("sf0.001"), f"{scratch_dir}/history"
+    snaps, history = (read_table(spark, folder, t) for t in ("member_snapshot", "member_history"))
+    partial = snaps.filter("snapshot_date <> '2018-06-30' OR user_id < 'M'")
+    jobs.replay_pending(spark, partial, path, initial_history=history)
+    assert [r.run_date for r in jobs.replay_pending(spark, snaps, path)] == [dt.date(2018, 6, 30)]
+    expected, _ = brute_replay(folder)
+    assert Counter(map(tuple, history_store.read_history(spark, path).collect())) == Counter(expected)
+    assert jobs.replay_pending(spark, snaps, path) == []
+
+
 def test_pending_dates_from_the_run_log(spark, data_dir):
     got = [tuple(r) for r in job_queries.restart_pending_runs(spark, data_dir("sf0.01")).collect()]
     assert got == [(dt.date(2018, m, d), i + 1) for i, (m, d) in
