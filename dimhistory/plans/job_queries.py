@@ -12,12 +12,13 @@ from pyspark.sql import types as T
 from dimhistory.functions.dates import day_first_date
 from dimhistory.operators.snapshots import derive
 from dimhistory.operators.versions import is_active
-from dimhistory.plans import jobs, maintenance
-from dimhistory.plans.table_jobs import first_run_table
+from dimhistory.plans import jobs, maintenance, members
+from dimhistory.plans.run_log import RunLog
+from dimhistory.plans.table_jobs import first_run_table, run_table_sequence
 from dimhistory.sources import csv as csv_io
 from dimhistory.sources import history_store, workspace
 from dimhistory.sources.tables import read_table
-from dimhistory.spec import MEMBER_COLUMNS, MEMBER_SNAPSHOT_OVERRIDES, MEMBER_SPEC, SNAPSHOT_DATE
+from dimhistory.spec import LOADED_AT, MEMBER_COLUMNS, MEMBER_SNAPSHOT_OVERRIDES, MEMBER_SPEC, SNAPSHOT_DATE
 
 FIRST_RUN_ARG = "20180531"
 
@@ -102,7 +103,6 @@ def restart_pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     history with the monthly run, logging each attempt in a copy of the run log. The
     saved list is returned, since the log no longer shows them as pending afterwards.
     """
-    from dimhistory.plans.run_log import RunLog
     folder = workspace.new_dir(spark, "restart")
     log = RunLog(spark, f"{folder}/run_log")
     read_table(spark, tables_dir, "merge_runs").write.parquet(log.path)
@@ -193,3 +193,25 @@ def closed_segment_compaction(spark: SparkSession, tables_dir: str) -> DataFrame
     history_store.commit(spark, path, record)
     maintenance.compact_closed(spark, path)
     return history_store.read_history(spark, path)
+
+
+def csv_run_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history built from dated CSV files alone, one run per file.
+
+    Every snapshot date is exported as a CSV file, as another system would deliver it.
+    """
+    folder, snapshots = workspace.new_dir(spark, "csv-runs"), _snapshots(spark, tables_dir).drop(LOADED_AT)
+    template = folder + "/member_snapshot_{run_date}"
+    for day in members.snapshot_dates(snapshots):
+        csv_io.write_snapshot(jobs.dated_rows(snapshots, day), template, day)
+    for day in members.snapshot_dates(snapshots):
+        jobs.run_csv_file(spark, template, f"{folder}/history", f"{day:%Y%m%d}", SNAPSHOT_CSV_SCHEMA,
+                          quarantine_path=f"{folder}/quarantine/{day:%Y%m%d}")
+    return history_store.read_history(spark, f"{folder}/history")
+
+
+def catalog_run_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history in one catalog table after a run for every snapshot date."""
+    table, folder = workspace.table_name("runs"), workspace.new_dir(spark, "table-runs")
+    run_table_sequence(spark, _snapshots(spark, tables_dir), table, folder, RunLog(spark, f"{folder}/run_log"), f"{folder}/table")
+    return spark.table(table)

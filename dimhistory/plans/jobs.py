@@ -21,6 +21,7 @@ from dimhistory.operators import changes
 from dimhistory.operators.snapshots import clean_snapshot, key_summary, keys_not_null, single_row
 from dimhistory.operators.versions import is_closed, open_versions
 from dimhistory.plans.run_log import RunLog
+from dimhistory.sources import csv as csv_io
 from dimhistory.sources import history_store
 from dimhistory.spec import LOADED_AT, MEMBER_SPEC, SNAPSHOT_DATE, DimensionSpec
 
@@ -105,6 +106,33 @@ def first_run(spark: SparkSession, snapshots: DataFrame, history_path: str, run_
     return RunResult(run_date, True, record)
 
 
+def run_csv_file(spark: SparkSession, path_template: str, history_path: str, run_arg: str, schema, *,
+                 spec: DimensionSpec = MEMBER_SPEC, quarantine_path: str | None = None, run_log: RunLog | None = None,
+                 date_col: str = SNAPSHOT_DATE) -> RunResult:
+    """Apply the CSV snapshot of one date, given as ``yyyyMMdd`` text, to the history at ``history_path``.
+
+    The file is found by that text in ``path_template``. The first file starts the history and
+    later ones are merged into it. A date that is not real, a file that is missing, empty or of
+    another date fails the run before anything is written. Records without a key or with several
+    rows for one are written to ``quarantine_path`` with the reason. Repeating the last run with
+    the same file changes nothing.
+    """
+    run_date = _run_date(run_arg)
+    if not history_store.exists(spark, csv_io.snapshot_path(path_template, run_date)):
+        raise RunRejected(f"no snapshot file for {run_date}")
+    rows = csv_io.read_snapshot_exact(spark, path_template, run_date, schema)
+    _require_rows(rows, f"snapshot file of {run_date}")
+    if rows.filter(~F.col(date_col).eqNullSafe(str(run_date))).head(1):
+        raise RunRejected(f"the snapshot file of {run_date} holds rows of another date")
+    last = history_store.latest_commit(spark, history_path)
+    if last is None:
+        return first_run(spark, rows, history_path, run_date, spec=spec, quarantine_path=quarantine_path,
+                         run_log=run_log, date_col=date_col)
+    if quarantine_path and last.get("run_date") != str(run_date):
+        snapshot_quarantine_rows(rows, spec).write.mode("errorifexists").parquet(quarantine_path)
+    return monthly_run(spark, rows, history_path, run_date, spec=spec, run_log=run_log, check_empty=False, date_col=date_col)
+
+
 def held_keys(pairs: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Keys of labelled pairs that are held, with the reason they are held."""
     held = pairs.filter(F.col("label") == "held")

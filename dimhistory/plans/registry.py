@@ -66,6 +66,8 @@ QUERIES = {
     "member_departure_model": mq.member_departure_model,
     "version_change_columns": hq.version_change_columns,
     "history_as_of_run": jq.history_as_of_run,
+    "csv_run_sequence": jq.csv_run_sequence,
+    "catalog_run_sequence": jq.catalog_run_sequence,
     "late_rows_restatement": jq.late_rows_restatement,
     "departed_member_erasure": jq.departed_member_erasure,
     "closed_segment_compaction": jq.closed_segment_compaction,

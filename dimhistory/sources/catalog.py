@@ -57,6 +57,14 @@ def overwrite_history_table(df: DataFrame, name: str, staging_dir: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def replace_rows(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Fill the table with ``df``, which does not read it; the table is created on first use."""
+    if table_exists(df.sparkSession, name):
+        df.select(*df.sparkSession.table(name).columns).write.insertInto(name, overwrite=True)
+    else:
+        create_history_table(df, name, location=location)
+
+
 def write_history_table(df: DataFrame, name: str, staging_dir: str, location: str | None = None) -> None:
     """Create the table on first use; afterwards overwrite it through a staged copy."""
     if table_exists(df.sparkSession, name):

@@ -45,7 +45,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _exists(spark, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -228,9 +229,9 @@ def stage_segmented(df: DataFrame, path: str, is_current, base: dict | None, run
     parts.write.mode("errorifexists").partitionBy("_part").parquet(root)
     current, closed = f"{root}/_part=current", f"{root}/_part=closed"
     _written_here.update((current, closed))
-    if _exists(spark, closed):
+    if exists(spark, closed):
         segments.append(closed)
-    if not _exists(spark, current):
+    if not exists(spark, current):
         df.limit(0).write.mode("errorifexists").parquet(current)
     record = {
         "sequence": seq, "current": current, "closed_segments": segments,
