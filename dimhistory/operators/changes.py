@@ -1,6 +1,6 @@
 """Compare the active history with a snapshot, and merge the snapshot into the history.
 
-A full outer join of per-key summaries on the business key labels every key:
+Current history rows meet a per-key summary of the snapshot, and every key gets a label:
 
 ========== ============================ =============================================
 label      condition                    rows the merge writes
@@ -20,10 +20,9 @@ NULL-safely, so a value that turns NULL opens a version instead of dropping a ro
 
 Both sides are summarised per key first: the snapshot by ``min``/``max`` of the
 whole row, the current history (active rows and rows with an unknown end) by counts.
-Both are partially aggregated before the shuffle, so the full outer join pairs one
-row with one row per key and never many with many. The current rows then join their
-key's facts, so a held key gets all its rows back unchanged, and adaptive execution
-can split a key that holds a large share of them.
+Both are partially aggregated before the shuffle, and the current rows are then joined with
+both, so no join pairs many rows with many. A held key gets all its rows back unchanged, and
+adaptive execution can split a key that holds a large share of them.
 """
 
 from __future__ import annotations

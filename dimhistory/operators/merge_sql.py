@@ -1,8 +1,9 @@
 """The merge of :mod:`dimhistory.operators.changes` stated in Spark SQL over named tables.
 
-The statement has the same shape as the DataFrame merge: current history rows
-full-outer-joined with a per-key snapshot summary, labelled, and expanded into zero
-to two rows per pair, plus closed rows passed through. Table names and dates are
+The statement has the same shape as the DataFrame merge: current history rows joined with
+facts about their key and a per-key snapshot summary, labelled, and expanded into zero to
+two rows per pair, plus closed rows passed through. Every join has one row per key on one
+side, so a hot key can be split over tasks. Table names and dates are
 bound as parameters; only column names from the spec are spliced into the text.
 """
 
@@ -29,8 +30,8 @@ def merge_statement(history_columns, spec: DimensionSpec, stored: dict[str, str]
     eff, exp = spec.eff_col, spec.exp_col
     attrs = [c for c in history_columns if c not in (eff, exp)]
     key_list = ", ".join(_q(k) for k in keys)
-    on = " AND ".join(f"c.{_q(k)} = p.{_q(k)}" for k in keys)
-    key_out = ", ".join(f"coalesce(c.{_q(k)}, p.{_q(k)}) AS {_q(k)}" for k in keys)
+    on, on_facts, new = (" AND ".join(f"{a}.{_q(k)} = {b}.{_q(k)}" for k in keys) for a, b in ("cp", "cf", "pf"))
+    key_out = ", ".join(f"c.{_q(k)}" for k in keys)
     any_null_key = " OR ".join(f"{_q(k)} IS NULL" for k in keys)
     same = " AND ".join(f"h.{_q(t)} <=> s.{_q(t)}" for t in spec.tracked) or "true"
 
@@ -49,17 +50,19 @@ def merge_statement(history_columns, spec: DimensionSpec, stored: dict[str, str]
     return f"""
 WITH hist AS (
   SELECT DISTINCT * FROM IDENTIFIER(:history)
-), cur AS (
-  SELECT {key_list}, struct(*) AS h,
-         count(CASE WHEN {_q(exp)} = :open_end THEN 1 END) OVER (PARTITION BY {key_list}) AS n_active,
-         max({_q(exp)} IS NULL) OVER (PARTITION BY {key_list}) AS null_end
-  FROM hist WHERE {_q(exp)} IS NULL OR {_q(exp)} = :open_end
+), live AS (
+  SELECT * FROM hist WHERE {_q(exp)} IS NULL OR {_q(exp)} = :open_end
+), facts AS (
+  SELECT {key_list}, count(CASE WHEN {_q(exp)} = :open_end THEN 1 END) AS n_active, max({_q(exp)} IS NULL) AS null_end
+  FROM live GROUP BY {key_list}
 ), snap AS (
   SELECT {key_list}, min({attr_struct}) AS s, max({attr_struct}) AS s_hi
   FROM IDENTIFIER(:snapshot) GROUP BY {key_list}
 ), pairs AS (
-  SELECT {key_out}, c.h, c.n_active, c.null_end, p.s, p.s_hi
-  FROM cur c FULL OUTER JOIN snap p ON {on}
+  SELECT {key_out}, struct(c.*) AS h, f.n_active, f.null_end, p.s, p.s_hi
+  FROM live c LEFT JOIN facts f ON {on_facts} LEFT JOIN snap p ON {on}
+  UNION ALL
+  SELECT {key_list}, NULL, NULL, NULL, s, s_hi FROM snap p LEFT ANTI JOIN facts f ON {new}
 ), labelled AS (
   SELECT *, CASE
       WHEN {any_null_key} OR (s IS NOT NULL AND NOT (s <=> s_hi))

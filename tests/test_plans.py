@@ -10,8 +10,6 @@ from dimhistory.plans import activity_queries, history_queries, members
 from dimhistory.sources.tables import read_table
 from dimhistory.spec import MEMBER_SPEC
 
-JOINS = r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin|BroadcastNestedLoopJoin|CartesianProduct)"
-
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -38,11 +36,6 @@ def test_clean_merge_aggregates_before_each_shuffle(spark, data_dir):
     assert exchanges >= 1 and partials >= exchanges
 
 
-def test_sql_merge_is_one_join(spark, data_dir):
-    plan = _plan(history_queries.scd2_merge_sql(spark, data_dir("sf0.01")))
-    assert len(re.findall(JOINS, plan)) == 1 and "Python" not in plan
-
-
 def test_activity_queries_aggregate_before_joining(spark, data_dir):
     for query in (activity_queries.activity_member_version, activity_queries.reviews_per_member_version):
         plan = _plan(query(spark, data_dir("sf0.01")))
@@ -53,3 +46,10 @@ def test_point_in_time_reads_only_needed_columns(spark, data_dir):
     plan = _plan(history_queries.point_in_time_members(spark, data_dir("sf0.01")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "friends" not in schema and "elite" not in schema
+
+
+def test_sql_merge_gathers_no_key_in_one_task(spark, data_dir):
+    """Neither a window per key nor a full outer join, whose keys cannot be split over tasks."""
+    plan = _plan(history_queries.scd2_merge_sql(spark, data_dir("sf0.01")))
+    kinds = set(re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)[^\n]*?(FullOuter|LeftAnti|Inner|LeftOuter)", plan))
+    assert kinds == {"LeftOuter", "LeftAnti"} and "Window" not in plan and "Python" not in plan
