@@ -9,6 +9,7 @@ from dimhistory.plans import event_queries as ev
 from dimhistory.plans import history_queries as hq
 from dimhistory.plans import job_queries as jq
 from dimhistory.plans import model_queries as mq
+from dimhistory.plans import storage_queries as sq
 
 QUERIES = {
     "scd2_initial_load": hq.scd2_initial_load,
@@ -68,6 +69,14 @@ QUERIES = {
     "history_as_of_run": jq.history_as_of_run,
     "csv_run_sequence": jq.csv_run_sequence,
     "catalog_run_sequence": jq.catalog_run_sequence,
+    "csv_scan_inferred": sq.csv_scan_inferred,
+    "csv_scan_typed": sq.csv_scan_typed,
+    "parquet_history_scan": sq.parquet_history_scan,
+    "parquet_history_sink": sq.parquet_history_sink,
+    "table_history_scan": sq.table_history_scan,
+    "orc_table_sink": sq.orc_table_sink,
+    "staged_history_publish": sq.staged_history_publish,
+    "monthly_run_catalog_table": sq.monthly_run_catalog_table,
     "late_rows_restatement": jq.late_rows_restatement,
     "departed_member_erasure": jq.departed_member_erasure,
     "closed_segment_compaction": jq.closed_segment_compaction,

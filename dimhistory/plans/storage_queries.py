@@ -1,6 +1,5 @@
-"""Queries of the sources and sinks. Each first writes its input (a CSV folder, a
-Parquet folder or a catalog table made from the given tables) and then runs the
-library's scan or sink on it."""
+"""The sources and sinks as queries over a dataset folder: each stores a table as CSV, as
+Parquet or in the catalog, in the session's workspace, and returns what a reader gets."""
 
 from __future__ import annotations
 
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from _checks.dimhistory.scratch import new_dir
 from dimhistory.plans import jobs
 from dimhistory.plans.layouts import history_to_table_layout
 from dimhistory.plans.members import snapshot_rows
@@ -18,6 +16,7 @@ from dimhistory.plans.table_jobs import monthly_run_table
 from dimhistory.sources import catalog, history_store, workspace
 from dimhistory.sources import csv as csv_io
 from dimhistory.sources.tables import read_table
+from dimhistory.sources.workspace import new_dir
 from dimhistory.spec import MEMBER_COLUMNS
 
 FIRST = dt.date(2018, 5, 31)
@@ -30,9 +29,6 @@ BASE_SCHEMA = T.StructType(
         ("elite", T.StringType()), ("average_stars", T.DoubleType()),
     ]] + [T.StructField(c, T.IntegerType(), True) for c in MEMBER_COLUMNS[11:]]
 )
-SNAPSHOT_SCHEMA = T.StructType(list(BASE_SCHEMA.fields) + [
-    T.StructField("snapshot_date", T.StringType(), True), T.StructField("loaded_at", T.TimestampNTZType(), True),
-])
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,20 +48,6 @@ def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, path, BASE_SCHEMA, date_format="dd-MM-yyyy")
 
 
-def csv_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot of 2018-06-30 plus rows with awkward names, written over an earlier folder and read back."""
-    day = dt.date(2018, 6, 30)
-    template = new_dir(spark, "csv-sink") + "/member_snapshot_{run_date}"
-    rows = snapshot_rows(read_table(spark, tables_dir, "member_snapshot"), day)
-    odd_names = F.array(*(F.lit(name).cast("string") for name in (" a ", "", None, 'x,"y"')))
-    data = rows.unionByName(rows.limit(1).withColumn("name", F.explode(odd_names)))
-    csv_io.write_snapshot(rows.limit(3), template, day)
-    staged = new_dir(spark, "csv-sink-input")
-    data.write.parquet(staged)
-    csv_io.write_snapshot(spark.read.parquet(staged), template, day)
-    return csv_io.read_snapshot_exact(spark, template, day, SNAPSHOT_SCHEMA)
-
-
 def parquet_history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History published as a committed generation, with a newer uncommitted one beside it."""
     path = new_dir(spark, "history-scan")
