@@ -77,6 +77,7 @@ QUERIES = {
     "orc_table_sink": sq.orc_table_sink,
     "staged_history_publish": sq.staged_history_publish,
     "monthly_run_catalog_table": sq.monthly_run_catalog_table,
+    "bucketed_history_runs": sq.bucketed_history_runs,
     "late_rows_restatement": jq.late_rows_restatement,
     "departed_member_erasure": jq.departed_member_erasure,
     "closed_segment_compaction": jq.closed_segment_compaction,

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from dimhistory.plans import jobs
 from dimhistory.plans.layouts import history_to_table_layout
 from dimhistory.plans.members import snapshot_rows
-from dimhistory.plans.table_jobs import monthly_run_table
+from dimhistory.plans.table_jobs import monthly_run_table, run_bucketed_table
 from dimhistory.sources import catalog, history_store, workspace
 from dimhistory.sources import csv as csv_io
 from dimhistory.sources.tables import read_table
@@ -101,3 +101,11 @@ def monthly_run_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame
     catalog.create_history_table(history, name, location=location)
     return monthly_run_table(spark, read_table(spark, tables_dir, "member_snapshot"), name, "20180531",
                              new_dir(spark, "table-run-staging"))
+
+
+def bucketed_history_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history in a table bucketed by member, after a run for every snapshot date."""
+    name = workspace.table_name("bucketed")
+    history = history_to_table_layout(read_table(spark, tables_dir, "member_history"))
+    run_bucketed_table(spark, read_table(spark, tables_dir, "member_snapshot"), name, history)
+    return spark.table(name)

@@ -114,3 +114,23 @@ def run_table_sequence(spark: SparkSession, snapshots: DataFrame, table: str, wo
         run_log.log(arg, job, "committed")
         applied.append(day)
     return applied
+
+
+def run_bucketed_table(spark: SparkSession, snapshots: DataFrame, table: str, initial_history: DataFrame | None = None,
+                       num_buckets: int | None = None, spec: DimensionSpec = MEMBER_TABLE_SPEC) -> None:
+    """Apply every snapshot date after the last version start to a table bucketed by the key.
+
+    The merge groups and joins by key, which is how the buckets hold the rows already. So only
+    the snapshot is dealt out for the comparison, however long the history is. The table is
+    created from ``initial_history`` (in the table's layout, repeated rows counted once) when it
+    does not exist. Spark ignores buckets that are fewer than the session's shuffle partitions,
+    so there are as many as these unless ``num_buckets`` says otherwise.
+    """
+    num_buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not catalog.table_exists(spark, table):
+        catalog.create_history_table(initial_history.distinct(), table, bucket_by=spec.keys, num_buckets=num_buckets)
+    latest_start = spark.table(table).agg(F.max(spec.eff_col)).first()[0]
+    for day in members.snapshot_dates(snapshots):
+        if latest_start is None or day > latest_start:
+            merged = merged_table(spark.table(table), members.snapshot_rows(snapshots, day), day, spec)
+            catalog.replace_bucketed_rows(merged, table, spec.keys, num_buckets)

@@ -65,6 +65,18 @@ def replace_rows(df: DataFrame, name: str, location: str | None = None) -> None:
         create_history_table(df, name, location=location)
 
 
+def replace_bucketed_rows(df: DataFrame, name: str, bucket_by, num_buckets: int) -> None:
+    """Replace the rows of a bucketed table with ``df``, which may read that table.
+
+    The staged copy is a table with the same buckets, so rows are not dealt out again on their
+    way back. It is dropped afterwards; if the insert fails, it stays and holds the new rows.
+    """
+    spark, staged = df.sparkSession, f"{name}_staged_{uuid.uuid4().hex[:8]}"
+    create_history_table(df.select(*spark.table(name).columns), staged, bucket_by=bucket_by, num_buckets=num_buckets)
+    spark.table(staged).write.insertInto(name, overwrite=True)
+    spark.sql(f"DROP TABLE {staged}")
+
+
 def write_history_table(df: DataFrame, name: str, staging_dir: str, location: str | None = None) -> None:
     """Create the table on first use; afterwards overwrite it through a staged copy."""
     if table_exists(df.sparkSession, name):

@@ -8,7 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from dimhistory.plans import job_queries, storage_queries
+from dimhistory.plans import job_queries, storage_queries, table_jobs
+from dimhistory.plans.layouts import history_to_table_layout
+from dimhistory.plans.members import snapshot_rows
+from dimhistory.sources import workspace
+from dimhistory.sources.tables import read_table
 from dimhistory.spec import MEMBER_COLUMNS, MEMBER_HISTORY_COLUMNS, MEMBER_TABLE_COLUMNS, MEMBER_TRACKED_TABLE
 from tests import test_jobs
 from tests.test_jobs import SNAP_DATE, _rows, brute_apply
@@ -77,6 +81,39 @@ def test_all_runs_on_one_table(spark, data_dir, table_tracking):
     assert Counter(map(tuple, found)) == Counter(_in_table(history))
 
 
+def test_all_runs_on_a_bucketed_table(spark, data_dir, table_tracking):
+    per_date, history = _snapshots(data_dir("odd")), set(_history(data_dir("odd")))
+    for day in sorted(per_date):
+        history, _ = brute_apply(history, per_date[day], day)
+    found = storage_queries.bucketed_history_runs(spark, data_dir("odd"))
+    assert Counter(map(tuple, found.collect())) == Counter(set(_in_table(history)))
+
+
+def test_a_bucketed_history_is_not_moved_to_be_compared(spark, data_dir):
+    name = workspace.table_name("plan")
+    snapshots = read_table(spark, data_dir("sf0.01"), "member_snapshot")
+    before = snapshots.filter("snapshot_date < '2018-06-01'")
+    history = history_to_table_layout(read_table(spark, data_dir("sf0.01"), "member_history"))
+    table_jobs.run_bucketed_table(spark, before, name, history)
+    day = dt.date(2018, 6, 30)
+    merged = table_jobs.merged_table(spark.table(name), snapshot_rows(snapshots, day), day)
+    # Joins as they are planned for a history too large to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = merged._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scans = [i for i, line in enumerate(plan) if "FileScan orc" in line]
+    assert scans
+    for i in scans:
+        level = depth(plan[i])
+        for line in reversed(plan[:i]):
+            if depth(line) < level:
+                level = depth(line)
+                assert "Exchange" not in line, line
+
+
 def test_csv_scans(spark, data_dir):
     folder = data_dir("odd")
     numbers = ["user_id", "useful", "average_stars", "compliment_photos"]
