@@ -7,10 +7,11 @@ a transducer that reads the bytes once, left to right.
 The encoding of a byte string is the only sequence of tokens in which every adjacent
 pair is *stable*: merging the bytes of both tokens gives back those two tokens. While
 reading, the transducer therefore follows every place where the token being read may
-have begun. A state holds, for each such place, the tokens before it that are not yet
-emitted and the position in the prefix tree of the vocabulary. Tokens on which all
-places agree are emitted at once, so the lookahead never exceeds the longest token.
-States and transitions are determinised when first met and kept in a bounded table.
+have begun: a state holds, for each such place, the token before it and the position in the
+prefix tree of the vocabulary. Each byte yields the one token that can end there. Which of
+these tokens count is settled by what follows, within the length of the longest token; they
+are read off from the end of the piece. States and transitions are determinised when first
+met and kept in flat tables of a bounded size, in which many pieces advance together.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import codecs
 import gc
 import hashlib
 import os
-from itertools import chain
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,14 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries kept by each worker: encoded pieces, states and tested token pairs.
-PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 150_000, 100_000, 150_000
+#: Entries kept by each worker: encoded words, states and tested token pairs.
+WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 200_000, 180_000, 100_000
+#: States for which the tables grow at a time.
+STATES_ADDED = 32_768
+#: Longest word that is kept and encoded with others, in characters; texts encoded together.
+LONGEST_WORD, TEXTS_TOGETHER = 48, 256
+# Two or more characters with Unicode's White_Space property.
+_RUNS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}").finditer
 NO_MERGE = 1 << 60
 DECODE_CHUNK = 4096
 
@@ -47,25 +54,6 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-class _State(dict):
-    """A determinised state: for each byte read so far, the next state and the tokens settled.
-
-    ``starts`` lists the places where the token being read may have begun, each as
-    ``(last, pending, node)``: the token before it (-1: none), the tokens before it that
-    are not yet emitted, and the position in the prefix tree of the bytes read since.
-    """
-
-    __slots__ = ("starts", "_compute")
-
-    def __init__(self, starts: tuple, compute):
-        super().__init__()
-        self.starts, self._compute = starts, compute
-
-    def __missing__(self, byte: int):
-        step = self[byte] = self._compute(self.starts, byte)
-        return step
-
-
 class Transducer:
     """Reads a piece byte by byte and emits its token ids."""
 
@@ -85,7 +73,33 @@ class Transducer:
             self._token_at[node] = rank
         self._halves = Memo(self._last_merge, len(ranks))
         self._stable = Memo(self._is_stable, PAIRS_KEPT)
-        self._states = Memo(lambda starts: _State(starts, self._determinise), STATES_KEPT)
+        self._length = np.zeros(max(self._bytes, default=0) + 1, np.int64)
+        self._length[list(self._bytes)] = list(map(len, self._bytes.values()))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with the first state alone: no place but the beginning, nothing read."""
+        self._number: dict[tuple, int] = {}
+        self._starts: list[tuple] = []
+        self._next, self._ended = np.full((0, 256), -1, np.int32), np.full(0, -1, np.int32)
+        self._state(((-1, 0),))
+
+    def _state(self, starts: tuple) -> int:
+        """The number of a determinised state.
+
+        ``starts`` lists the places where the token being read may have begun, each as
+        ``(last, node)``: the token before it (-1: none) and the position in the prefix tree of
+        the bytes read since.
+        """
+        if starts not in self._number:
+            self._number[starts] = len(self._starts)
+            self._starts.append(starts)
+            if len(self._starts) > len(self._next):
+                self._next, self._ended = (np.concatenate([t, np.full((STATES_ADDED, *t.shape[1:]), -1, np.int32)])
+                                           for t in (self._next, self._ended))
+            if starts and starts[-1][1] == 0:
+                self._ended[self._number[starts]] = starts[-1][0]
+        return self._number[starts]
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
@@ -116,35 +130,65 @@ class Transducer:
             else:
                 return True
 
-    def _determinise(self, starts: tuple, byte: int) -> tuple[_State, tuple]:
-        moved, ended = [], None
-        for last, pending, node in starts:
+    def _step(self, state: int, byte: int) -> None:
+        """Work out where a byte leads from a state, and the token that may end there."""
+        moved, ended = [], -1
+        for last, node in self._starts[state]:
             node = self._children[node].get(byte)
             if node is None:
                 continue
             if self._children[node]:
-                moved.append((last, pending, node))
+                moved.append((last, node))
             token = self._token_at[node]
-            if ended is None and token >= 0 and (last < 0 or self._stable[last, token]):
-                ended = (token, (*pending, token), 0)
-        moved.append(ended)
-        settled, agreed = moved[0][1], len(moved[0][1])
-        for _, pending, _ in moved:
-            agreed = min(agreed, len(pending))
-            while pending[:agreed] != settled[:agreed]:
-                agreed -= 1
-        if agreed:
-            moved = [(last, pending[agreed:], node) for last, pending, node in moved]
-        return self._states[tuple(moved)], settled[:agreed]
+            if ended < 0 and token >= 0 and (last < 0 or self._stable[last, token]):
+                ended = token
+        if ended >= 0:
+            moved.append((ended, 0))
+        following = self._state(tuple(moved))  # may replace the tables
+        self._next[state, byte] = following
 
     def encode(self, piece: bytes) -> list[int]:
-        state, tokens = self._states[((-1, (), 0),)], []
+        """The token ids of one piece, byte by byte."""
+        state, ended = 0, []
         for byte in piece:
-            state, settled = state[byte]
-            if settled:
-                tokens.extend(settled)
-        tokens.extend(state.starts[-1][1])
-        return tokens
+            if self._next[state, byte] < 0:
+                self._step(state, byte)
+            state = self._next[state, byte]
+            ended.append(int(self._ended[state]))
+        found, at = [], len(piece)
+        while at:
+            found.append(ended[at - 1])
+            at -= self._length[found[-1]]
+        return found[::-1]
+
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of many pieces as little-endian 32-bit integers; all advance together by a byte."""
+        if len(self._starts) > STATES_KEPT:
+            self._forget()
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(-lengths, kind="stable")
+        begins, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        data, state = np.frombuffer(b"".join(pieces), np.uint8), np.zeros(len(pieces), np.int64)
+        ended = np.zeros((len(pieces), int(lengths.max(initial=0))), np.int32)
+        for at in range(ended.shape[1]):
+            active = int(np.searchsorted(-lengths, -at))  # pieces longer than this
+            now, read = state[:active], data[begins[:active] + at]
+            for step in np.unique((now << 8 | read)[self._next[now, read] < 0]).tolist():
+                self._step(step >> 8, step & 255)
+            state[:active] = self._next[now, read]
+            ended[:active, at] = self._ended[state[:active]]
+        # From each end back to the token before; what is read last comes first.
+        ids, taken, at, rows = np.zeros(ended.shape, "<i4"), np.zeros(len(pieces), np.int64), lengths.copy(), np.arange(len(pieces))
+        while len(rows := rows[at[rows] > 0]):
+            token = ended[rows, at[rows] - 1]
+            taken[rows] += 1
+            ids[rows, ids.shape[1] - taken[rows]] = token
+            at[rows] -= self._length[token]
+        whole, width = ids.tobytes(), 4 * ids.shape[1]
+        coded: list[bytes] = [b""] * len(pieces)
+        for row, (piece, number) in enumerate(zip(order.tolist(), taken.tolist()), 1):
+            coded[piece] = whole[row * width - 4 * number : row * width]
+        return coded
 
     def token_bytes(self) -> dict[int, bytes]:
         return self._bytes
@@ -154,6 +198,54 @@ def _transducer(content: bytes) -> Transducer:
     return once(f"transducer-{hashlib.sha256(content).hexdigest()}", lambda: Transducer(parse_ranks(content)))
 
 
+class WordEncoder:
+    """Encodes whole texts by their words, most of which have been met before.
+
+    A single space between two other characters always begins a new piece, so a word with the
+    space before it can be encoded on its own. New words of many texts are encoded together.
+    Longer runs of white space split differently at their end and are encoded by themselves.
+    """
+
+    def __init__(self, machine: Transducer, pattern: str):
+        self._machine, self._pieces = machine, regex.compile(pattern).findall
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _alone(self, span: str) -> bytes:
+        return np.array([t for p in self._pieces(span) for t in self._machine.encode(p.encode())], "<i4").tobytes()
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The tokens of new words, each with a space before it."""
+        coded = {w: self._older[w] for w in words if w in self._older}
+        plain = [w for w in words if w not in coded and w and len(w) <= LONGEST_WORD and not (w[0].isspace() or w[-1].isspace())]
+        pieces = self._pieces("".join(" " + w for w in plain))
+        tokens = self._machine.encode_all([p.encode() for p in pieces])
+        starts = [i for i, p in enumerate(pieces) if p[0] == " "]
+        coded |= {w: tokens[a] if b == a + 1 else b"".join(tokens[a:b]) for w, a, b in zip(plain, starts, [*starts[1:], len(pieces)])}
+        if len(self._known) > WORDS_KEPT:
+            self._known, self._older = {}, self._known
+        self._known |= coded
+        return coded | {w: self._alone(" " + w) for w in words if w not in coded}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text as little-endian 32-bit integers."""
+        spans: list[list[bytes | list[str]]] = []
+        for text in texts:
+            parts, start = [], 0
+            for run in [*_RUNS(text), None]:
+                first, *words = text[start : run.start() if run else len(text)].split(" ")
+                parts += [self._alone(first), words]
+                if run:  # its last character belongs to what follows, if anything does
+                    start = run.end() - (run.end() < len(text))
+                    parts.append(self._alone(text[run.start() : start]))
+            spans.append(parts)
+        known = self._known
+        new = {w for parts in spans for part in parts if isinstance(part, list) for w in part if w not in known}
+        coded = self._learn(new) if new else {}
+        get = lambda word: known[word] if word in known else coded[word]
+        return [b"".join(part if isinstance(part, bytes) else b"".join(map(get, part)) for part in parts) for parts in spans]
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the token ids of a whole text as ``array<int>`` in column ``into``.
@@ -166,13 +258,13 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        machine = _transducer(content)
-        tokens = once(f"pieces-{id(machine)}", lambda: Memo(lambda p: tuple(machine.encode(p.encode())), PIECES_KEPT))
-        pieces = once(f"split-{pattern}", lambda: regex.compile(pattern)).findall
+        words = once(f"words-{hashlib.sha256(content).hexdigest()}-{pattern}", lambda: WordEncoder(_transducer(content), pattern))
         gc.disable()  # the tables hold many objects that live on, and scanning them again and again is slow
         try:
-            return list_array((np.fromiter(chain.from_iterable(map(tokens.__getitem__, pieces(value.as_py() or ""))), np.int32)
-                               for value in column), pa.int32())
+            coded = []
+            for at in range(0, len(column), TEXTS_TOGETHER):
+                coded += words.encode([value or "" for value in column[at : at + TEXTS_TOGETHER].to_pylist()])
+            return list_array((np.frombuffer(ids, "<i4") for ids in coded), pa.int32())
         finally:
             gc.enable()
 

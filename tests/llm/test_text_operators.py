@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -25,10 +26,27 @@ def test_transducer_equals_merging(ranks_path):
     with open(ranks_path, "rb") as f:
         ranks = byte_bpe.parse_ranks(f.read())
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    machine, rng, tokens = byte_bpe.Transducer(ranks), random.Random(5), list(ranks)
+    machine, rng, tokens, pieces = byte_bpe.Transducer(ranks), random.Random(5), list(ranks), []
     for _ in range(3000):
         piece = b"".join(rng.choices(tokens, k=rng.randint(1, 5)))
         assert machine.encode(piece) == library._encode_single_piece(piece)
+        pieces.append(piece)
+    together = machine.encode_all(pieces)
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in together] == [library._encode_single_piece(p) for p in pieces]
+
+
+def test_words_encoded_together_equal_whole_texts(ranks_path, odd_texts, monkeypatch):
+    with open(ranks_path, "rb") as f:
+        ranks = byte_bpe.parse_ranks(f.read())
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for limit in ("WORDS_KEPT", "STATES_KEPT"):
+        monkeypatch.setattr(byte_bpe, limit, 50)  # so that both are forgotten again and again
+    words = byte_bpe.WordEncoder(byte_bpe.Transducer(ranks), byte_bpe.SPLIT_PATTERN)
+    rng, parts = random.Random(3), [" ", " ", " ", "\n", "\t", "\xa0", "\u3000", "'s", "a", "Bee", "7", "é", ".", "中", "\x1f", "²"]
+    for _ in range(60):
+        texts = [t or "" for t in odd_texts] if _ == 0 else ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(40)]
+        for text, ids in zip(texts, words.encode(texts)):
+            assert np.frombuffer(ids, "<i4").tolist() == library.encode_ordinary(text), repr(text)
 
 
 def test_encoding_round_trip(odd_docs, odd_texts, ranks_path):
