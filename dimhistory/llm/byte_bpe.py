@@ -149,6 +149,8 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece, byte by byte."""
+        if len(self._starts) > STATES_KEPT:
+            self._forget()
         state, ended = 0, []
         for byte in piece:
             if self._next[state, byte] < 0:
