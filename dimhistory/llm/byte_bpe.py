@@ -22,6 +22,7 @@ import gc
 import hashlib
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries kept by each worker: encoded words, states and tested token pairs.
-WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 200_000, 180_000, 100_000
+WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 200_000, 200_000, 100_000
 #: States for which the tables grow at a time.
 STATES_ADDED = 32_768
 #: Longest word that is kept and encoded with others, in characters; texts encoded together.
@@ -73,6 +74,8 @@ class Transducer:
             self._token_at[node] = rank
         self._halves = Memo(self._last_merge, len(ranks))
         self._stable = Memo(self._is_stable, PAIRS_KEPT)
+        # Transitions have a column for each byte met so far, which are few in most corpora.
+        self._column, self._seen = np.full(256, -1, np.int64), bytearray()
         self._length = np.zeros(max(self._bytes, default=0) + 1, np.int64)
         self._length[list(self._bytes)] = list(map(len, self._bytes.values()))
         self._forget()
@@ -81,7 +84,7 @@ class Transducer:
         """Start with the first state alone: no place but the beginning, nothing read."""
         self._number: dict[tuple, int] = {}
         self._starts: list[tuple] = []
-        self._next, self._ended = np.full((0, 256), -1, np.int32), np.full(0, -1, np.int32)
+        self._next, self._ended = np.full((0, len(self._seen)), -1, np.int32), np.full(0, -1, np.int32)
         self._state(((-1, 0),))
 
     def _state(self, starts: tuple) -> int:
@@ -130,9 +133,18 @@ class Transducer:
             else:
                 return True
 
-    def _step(self, state: int, byte: int) -> None:
+    def _columns(self, data: np.ndarray) -> np.ndarray:
+        """The transition column of each byte."""
+        new = np.unique(data[self._column[data] < 0])
+        if len(new):
+            self._column[new] = np.arange(len(self._seen), len(self._seen) + len(new))
+            self._seen += new.tobytes()
+            self._next = np.hstack([self._next, np.full((len(self._next), len(new)), -1, np.int32)])
+        return self._column[data]
+
+    def _step(self, state: int, column: int) -> None:
         """Work out where a byte leads from a state, and the token that may end there."""
-        moved, ended = [], -1
+        moved, ended, byte = [], -1, self._seen[column]
         for last, node in self._starts[state]:
             node = self._children[node].get(byte)
             if node is None:
@@ -145,17 +157,17 @@ class Transducer:
         if ended >= 0:
             moved.append((ended, 0))
         following = self._state(tuple(moved))  # may replace the tables
-        self._next[state, byte] = following
+        self._next[state, column] = following
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece, byte by byte."""
         if len(self._starts) > STATES_KEPT:
             self._forget()
         state, ended = 0, []
-        for byte in piece:
-            if self._next[state, byte] < 0:
-                self._step(state, byte)
-            state = self._next[state, byte]
+        for column in self._columns(np.frombuffer(piece, np.uint8)).tolist():
+            if self._next[state, column] < 0:
+                self._step(state, column)
+            state = self._next[state, column]
             ended.append(int(self._ended[state]))
         found, at = [], len(piece)
         while at:
@@ -170,7 +182,7 @@ class Transducer:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         order = np.argsort(-lengths, kind="stable")
         begins, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
-        data, state = np.frombuffer(b"".join(pieces), np.uint8), np.zeros(len(pieces), np.int64)
+        data, state = self._columns(np.frombuffer(b"".join(pieces), np.uint8)), np.zeros(len(pieces), np.int64)
         ended = np.zeros((len(pieces), int(lengths.max(initial=0))), np.int32)
         for at in range(ended.shape[1]):
             active = int(np.searchsorted(-lengths, -at))  # pieces longer than this
@@ -216,21 +228,23 @@ class WordEncoder:
     def _alone(self, span: str) -> bytes:
         return np.array([t for p in self._pieces(span) for t in self._machine.encode(p.encode())], "<i4").tobytes()
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """The tokens of new words, each with a space before it."""
+    def _learn(self, words: set[str]) -> Iterable[str]:
+        """Encode new words, each with a space before it. Returns those that should not be kept."""
         coded = {w: self._older[w] for w in words if w in self._older}
         plain = [w for w in words if w not in coded and w and len(w) <= LONGEST_WORD and not (w[0].isspace() or w[-1].isspace())]
         pieces = self._pieces("".join(" " + w for w in plain))
         tokens = self._machine.encode_all([p.encode() for p in pieces])
         starts = [i for i, p in enumerate(pieces) if p[0] == " "]
         coded |= {w: tokens[a] if b == a + 1 else b"".join(tokens[a:b]) for w, a, b in zip(plain, starts, [*starts[1:], len(pieces)])}
-        if len(self._known) > WORDS_KEPT:
-            self._known, self._older = {}, self._known
         self._known |= coded
-        return coded | {w: self._alone(" " + w) for w in words if w not in coded}
+        alone = {w: self._alone(" " + w) for w in words if w not in coded}
+        self._known |= alone
+        return alone
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian 32-bit integers."""
+        if len(self._known) > WORDS_KEPT:
+            self._known, self._older = {}, self._known
         spans: list[list[bytes | list[str]]] = []
         for text in texts:
             parts, start = [], 0
@@ -243,9 +257,12 @@ class WordEncoder:
             spans.append(parts)
         known = self._known
         new = {w for parts in spans for part in parts if isinstance(part, list) for w in part if w not in known}
-        coded = self._learn(new) if new else {}
-        get = lambda word: known[word] if word in known else coded[word]
-        return [b"".join(part if isinstance(part, bytes) else b"".join(map(get, part)) for part in parts) for parts in spans]
+        passing = self._learn(new) if new else ()
+        coded = [b"".join(part if isinstance(part, bytes) else b"".join(map(known.__getitem__, part)) for part in parts)
+                 for parts in spans]
+        for word in passing:
+            del known[word]
+        return coded
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids",
