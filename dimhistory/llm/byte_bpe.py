@@ -38,7 +38,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries kept by each worker: encoded words, states and tested token pairs.
-WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 200_000, 350_000, 100_000
+WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 200_000, 300_000, 100_000
 #: States for which the tables grow at a time.
 STATES_ADDED = 32_768
 #: Longest word that is kept and encoded with others, in characters; texts encoded together.
