@@ -13,14 +13,15 @@ that share no segment are never compared.
 * **Frequent signatures.** Passages that many texts share make segments that many sets share.
   Since a true partner agrees on more segments than one, each set leaves out as many of its
   most frequent segments as it can without losing a partner.
-* **Verification.** The candidates of a signature are first compared with one member each,
-  their hub, which joins large groups of near copies without comparing all pairs. Links
-  inside a group are not listed.
-* **Differences from the hub.** What is then still apart is written as its difference from
-  the hub, a few edits for a near copy. Two such sets can only be similar if enough of their
-  edits agree, so they must share one of their rarest edits. Only pairs that do are compared,
-  and by their differences alone. A thousand variants of one text, each edited too much to
-  be similar to the others, therefore do not make a million pairs.
+* **Verification.** The candidates of a signature are gathered around one member, their hub,
+  in groups of bounded size. The overlaps inside a group are counted at once, and only the
+  links that hold its similar sets together are returned, not all similar pairs.
+* **Differences from the hub.** Where a hub has more partners than fit one group, those still
+  apart are written as their differences from the hub, a few edits for a near copy. Two such
+  sets can only be similar if enough of their edits agree, so they must share one of their
+  rarest edits. Only pairs that do are compared, and by their differences alone. Many thousand
+  variants of one text, each edited too much to be similar to the others, therefore do not
+  make pairs with each other.
 
 Equal sets are one node from the start, so copies cost nothing. Nodes are 64-bit keys of
 whole sets: among a billion different sets, a mix-up has a chance of about 3 %.
@@ -51,6 +52,8 @@ DELETION_SIGNATURES = 40
 BUCKET_SHINGLES = 1 << 20
 #: Partners that a set is compared with in one task.
 GROUP = 256
+#: Elements whose owners are multiplied at a time when overlaps are counted.
+OVERLAP_ROWS = 4096
 #: Sets that are sent to every executor by key to pick out their texts; more are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
 
@@ -171,15 +174,42 @@ def _shared(key: tuple, table: pa.Table) -> pa.Table:
                      "node": nodes[kept], "often": often[kept].astype(np.int64)})
 
 
-def _differences(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """For pairs of nodes ``a``, ``b`` their set sizes and the elements that only one of them has.
+def linked_with(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the first one that it reaches over similar sets, by its place in the list."""
+    sizes = np.array([len(one) for one in sets])
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    again = values[1:] == values[:-1]
+    common = np.concatenate((again, [False])) | np.concatenate(([False], again))
+    element = np.cumsum(np.concatenate(([True], ~again)) & common)[common] - 1
+    owners, overlap = owners[common], np.zeros((len(sets), len(sets)))
+    for first in range(0, element[-1] + 1 if len(element) else 0, OVERLAP_ROWS):
+        start, end = np.searchsorted(element, (first, first + OVERLAP_ROWS))
+        held = np.zeros((element[end - 1] - first + 1, len(sets)), np.float32)
+        held[element[start:end] - first, owners[start:end]] = 1
+        overlap += held.T @ held
+    similar = (100 + SIMILAR) * overlap >= SIMILAR * (sizes[:, None] + sizes)
+    np.fill_diagonal(similar, True)
+    reached = np.arange(len(sets))
+    while True:
+        further = np.where(similar, reached, len(sets)).min(1)
+        if (further == reached).all():
+            return reached
+        reached = further
+
+
+def _compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, across: bool) -> DataFrame:
+    """Links between the nodes that ``pairs`` (``a``, ``b``) puts around the same node ``a``.
 
     Every text goes straight from the scan to the groups it is compared in: those of a node
-    ``a`` with up to ``GROUP`` of its partners, so a node with many partners has many groups.
+    ``a`` with about ``GROUP`` of its partners, so a node with many partners has many groups.
+    Links have no ``edits``. With ``across``, the sets of nodes with several groups also come as their
+    sizes and the elements that only one of ``a`` and ``b`` has, to be compared across groups.
     """
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     grouped = pairs.join(sizes, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
-    members = grouped.select("a", "part", F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = grouped.select("a", "part", "parts", F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = members.join(classes.select("node", "doc_id"), "node").checkpoint()
     if needed.count() <= BROADCAST_NODES:
         needed = F.broadcast(needed)
@@ -188,28 +218,36 @@ def _differences(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataF
         last = None, None
         for batch in batches:
             kept, sets = [], []
-            for row, (node, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3))):
+            for row, (node, text) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4))):
                 if last[0] != node:
                     last = node, shingles(text.as_py() or "")
                 if len(last[1]) and set_key(last[1]) == node:  # another text may have the same id
                     kept.append(row)
                     sets.append(last[1].view(np.int64))
             rows = batch.take(pa.array(kept, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*rows.columns[:3], list_array(sets, pa.int64())], ["a", "part", "node", "elements"])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:4], list_array(sets, pa.int64())],
+                                             ["a", "part", "parts", "node", "elements"])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        a, nodes = key[0].as_py(), table.column("node").to_pylist()
-        sets = dict(zip(nodes, (row.values.to_numpy() for row in table.column("elements"))))
-        own = sets.pop(a)
+        hub, several = key[0].as_py(), key[2].as_py() > 1
+        sets = dict(zip(table.column("node").to_pylist(), (row.values.to_numpy() for row in table.column("elements"))))
+        nodes, own = np.array(list(sets)), sets[hub]
+        first = linked_with(list(sets.values()))
+        linked = np.flatnonzero(first != np.arange(len(nodes)))
+        others = [node for node in sets if node != hub] if across and several else []
+        no_link = [None] * len(linked)
+        edits = list_array([np.setxor1d(own, sets[node], assume_unique=True) for node in others], pa.int64())
         return pa.table({
-            "a": pa.array([a] * len(sets), pa.int64()), "b": pa.array(list(sets), pa.int64()),
-            "size_a": pa.array([len(own)] * len(sets), pa.int64()),
-            "size": pa.array([len(other) for other in sets.values()], pa.int64()),
-            "edits": list_array([np.setxor1d(own, other, assume_unique=True) for other in sets.values()], pa.int64())})
+            "a": pa.array([*nodes[first[linked]].tolist(), *[hub] * len(others)], pa.int64()),
+            "b": pa.array([*nodes[linked].tolist(), *others], pa.int64()),
+            "size_a": pa.array([*no_link, *[len(own)] * len(others)], pa.int64()),
+            "size": pa.array([*no_link, *(len(sets[node]) for node in others)], pa.int64()),
+            "edits": pa.chunked_array([pa.nulls(len(linked), edits.type), edits])})
 
-    sets = docs.join(needed, "doc_id").select("a", "part", "node", "text").mapInArrow(
-        read, "a long, part long, node long, elements array<long>")
-    return sets.groupBy("a", "part").applyInArrow(compare, "a long, b long, size_a long, size long, edits array<long>")
+    sets = docs.join(needed, "doc_id").select("a", "part", "parts", "node", "text").mapInArrow(
+        read, "a long, part long, parts long, node long, elements array<long>")
+    return sets.groupBy("a", "part", "parts").applyInArrow(
+        compare, "a long, b long, size_a long, size long, edits array<long>")
 
 
 def _is_similar(apart: str, sizes: str) -> str:
@@ -279,7 +317,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .where("at > spare").select("band", "signature", "node", "shares").checkpoint()
     )
 
-    # Each set is first compared with one other. In a group of near copies, that is the set which
+    # Each set is first put to one other. In a group of near copies, that is the set which
     # shares the most signatures, most likely the one that the others were copied from.
     together = Window.partitionBy("band", "signature")
     hub = F.max(F.struct("shares", "node")).over(together)
@@ -287,11 +325,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         candidates.select(hub["node"].alias("a"), F.col("node").alias("b")).where("a <> b")
         .groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).checkpoint()
     )
-    is_link = _is_similar("size(edits)", "size + size_a")
-    links = _differences(stars, docs, classes).where(is_link).select("a", "b").checkpoint()
+    links = _compare(stars, docs, classes, across=False).select("a", "b").checkpoint()
     groups = components(links)
 
-    # Then the sets that share a signature but are not yet in one group, by their differences from its hub.
+    # Then the sets that share a signature but are not yet linked, around the hub of that signature.
     apart = (
         candidates.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         .withColumns({"least": F.min("root").over(together), "most": F.max("root").over(together),
@@ -303,9 +340,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rest = apart.where("members > 2").union(
         apart.where("members = 2").join(compared, ["a", "b"], "left_anti")).select("a", "b").checkpoint()
     if not rest.isEmpty():
-        differences = _differences(rest, docs, classes).checkpoint()
-        groups = components(links.union(differences.where(is_link).select("a", "b"))
-                            .union(_similar_variants(differences, groups)))
+        found = _compare(rest, docs, classes, across=True).checkpoint()
+        links = links.union(found.where("edits IS NULL").select("a", "b"))
+        differences = found.where("edits IS NOT NULL")
+        if not differences.isEmpty():
+            links = links.union(_similar_variants(differences, groups))
+        groups = components(links)
 
     ids = classes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import pytest
+
 from dimhistory.llm import chat_format, components, decontaminate, jaccard_join, sharding, vector_search
 
 
@@ -57,7 +59,9 @@ def test_similarity_groups_equal_brute_force(spark):
     assert jaccard_join.similar_groups(table.limit(0)).count() == 0
 
 
-def test_variants_too_far_from_their_original_find_each_other(spark):
+@pytest.mark.parametrize("group", [jaccard_join.GROUP, 10])
+def test_variants_too_far_from_their_original_find_each_other(spark, monkeypatch, group):
+    monkeypatch.setattr(jaccard_join, "GROUP", group)
     # Texts of 200 words; five changed words are too many for a similarity of 0.8, four are not.
     rng, original = random.Random(4), [f"w{i}" for i in range(200)]
     places = list(range(5, 195, 7))
