@@ -56,8 +56,6 @@ _TO_VALUE = re.compile(r"\s*(?:(?:[(\\]|[|>][-+]?)[\x20\t\r]*\n\s*)?")
 _SPACE = re.compile(r"\s*")
 #: Words before a name whose colon begins a block, not a type.
 CONDITIONS = {"if", "elif", "while", "in", "not", "and", "or", "case", "as"}
-#: Most tokens between an operator and the names it assigns to, and most characters of blank lines.
-TARGET_TOKENS, BLANK = 64, 500
 
 
 class Span(NamedTuple):
@@ -94,40 +92,43 @@ def assigning_lines(text: str) -> Iterator[tuple[int, int]]:
         least = end
         start = text.rfind("\n", least, found.start()) + 1 or least
         if not text[start : found.start()].strip():  # the name stands on a line before
-            blank = max(least, start - BLANK)
-            start = text.rfind("\n", least, blank + len(text[blank:start].rstrip())) + 1 or least
-        end, in_brackets = found.end(), False
+            start = text.rfind("\n", least, least + len(text[least:start].rstrip())) + 1 or least
+        end, line, in_brackets = found.end(), start, False
         while True:
             end = text.find("\n", end)
             end = len(text) if end < 0 else end
-            last = text[max(start, end - BLANK) : end].rstrip()[-BLANK:]
+            last = text[line:end].rstrip()
             following = _SPACE.match(text, end).end()
-            is_open = _OPEN_END.search(last, max(0, len(last) - 20))
+            is_open = _OPEN_END.search(last)
             in_brackets |= bool(is_open) and last.endswith("(")
             joined = last[-1:] in ("'", '"') and text[following : following + 1] in (("+", "'", '"') if in_brackets else ("+",))
             if following == len(text) or not (is_open or joined):
                 break
-            end = following
+            end = line = following
         yield start, end
 
 
-def target_names(text: str, tokens: list[tuple[str, int, int]], at: int) -> list[str]:
+def bracket_starts(text: str, tokens: list[tuple[str, int, int]]) -> dict[int, int]:
+    """For each closing square or angle bracket the token that opens it, or itself if none does."""
+    starts, opened = {}, []
+    for i, (kind, start, _) in enumerate(tokens):
+        if kind == "other" and text[start] in "[<":
+            opened.append(i)
+        elif kind == "other" and text[start] in "]>":
+            starts[i] = opened.pop() if opened else i
+    return starts
+
+
+def target_names(text: str, tokens: list[tuple[str, int, int]], brackets: dict[int, int], at: int) -> list[str]:
     """The names that the operator at ``at`` assigns to: variables, subscript keys and declared types."""
-    least = max(0, at - TARGET_TOKENS)
-    word = lambda i: text[tokens[i][1] : tokens[i][2]] if i >= least else ""
-    is_name = lambda i: i >= least and tokens[i][0] in ("name", "quoted")
+    word = lambda i: text[tokens[i][1] : tokens[i][2]] if i >= 0 else ""
+    is_name = lambda i: i >= 0 and tokens[i][0] in ("name", "quoted")
 
     def ending(i: int) -> tuple[list[str], int]:
         names = []
-        while word(i) in ("]", ">"):
-            depth = 0
-            while i >= least:
-                depth += (word(i) in ("]", ">")) - (word(i) in ("[", "<"))
-                if is_name(i):
-                    names.append(word(i).strip("\"'"))
-                i -= 1
-                if not depth:
-                    break
+        while i in brackets:
+            names += [word(inside).strip("\"'") for inside in range(i, brackets[i] - 1, -1) if is_name(inside)]
+            i = brackets[i] - 1
         if is_name(i):
             names.append(word(i).strip("\"'"))
             i -= 1
@@ -151,11 +152,12 @@ def assignments(text: str) -> Iterator[tuple[list[str], list[tuple[int, int]], s
     """Each assignment as its target names, the places of its literals, and the name it copies, if any."""
     for line_start, line_end in assigning_lines(text):
         tokens = [(m.lastgroup, m.start(), m.end()) for m in _TOKEN.finditer(text, line_start, line_end)]
+        brackets = bracket_starts(text, tokens)
         for at in range(1, len(tokens) - 1):
             kind, start, end = tokens[at]
             if kind != "operator" or text[start:end] not in (":", "=", ":=", "=>"):
                 continue
-            names = target_names(text, tokens, at)
+            names = target_names(text, tokens, brackets, at)
             if not names:
                 continue
             begin, following, literals = _TO_VALUE.match(text, end, line_end).end(), at + 1, []

@@ -87,6 +87,11 @@ def test_secrets_follow_names_and_constants():
     '{"client_secret"\n  : "q8Zr7Lk2Pw9X"}',
     "client_secret: >-\n  q8Zr7Lk2Pw9X\nother: 1",
     "client_secret:\n  q8Zr7Lk2Pw9X\n",
+    "client_secret: Union[" + ", ".join(f"Type{i}" for i in range(80)) + '] = "q8Zr7Lk2Pw9X"',
+    "client_secret:" + "\n" * 700 + "  q8Zr7Lk2Pw9X\n",
+    "client_secret" + "\n" * 700 + ' = "q8Zr7Lk2Pw9X"',
+    "client_secret =" + " " * 700 + '(\n    "q8Zr7Lk2Pw9X"\n)',
+    'client_secret] = "q8Zr7Lk2Pw9X"',
     'db_pwd = "qhZrxLkvPwmX"',
     "DB_PWD=qhZrxLkvPwmX\n",
 ])
