@@ -16,6 +16,8 @@ words must appear as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ SPAN = 8
 RUN, EQUAL = 13, 11
 #: Most successive words that find an item shorter than ``RUN``.
 SHORT_SPAN = 4
-#: Benchmark hashes that are sent to every executor; more are joined by a shuffle.
+#: Benchmark hashes, 28 bytes each, that are sent to every executor; more are joined by a shuffle.
 BROADCAST_HASHES = 2_000_000
 
 
@@ -81,27 +83,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     item of a single word is found wherever that word stands. NULL and empty texts match
     nothing. Repeated rows give one result row.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), words(F.col(text)).alias("words")).distinct()
+    items = benchmark.select(F.col(item_id).alias("item_id"), words(F.col(text)).alias("words")).distinct().withColumn(
+        "item", F.xxhash64("item_id", "words"))
     texts = docs.select(F.col(doc_id).alias("doc_id"), words(F.col(text)).alias("words"))
-    place = F.col("at") - F.col("item_at")
-    around = F.slice("words", F.greatest(place, F.lit(0)) + 1, F.size("item_words"))
 
-    def look_up(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-        index = item_seeds.select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
+    def look_up(seeds_of: Callable[[DataFrame], DataFrame], item_seeds: DataFrame) -> DataFrame:
+        index = item_seeds.select("seed", "item", F.col("at").alias("item_at"), F.size("words").alias("item_size"))
+        place = (F.col("at") - F.col("item_at")).alias("first_word")
         if index.count() <= BROADCAST_HASHES:
-            index = F.broadcast(index)
-        return seeds.join(index, "seed").select(
-            "doc_id", "item_id", place.alias("first_word"), around.alias("around"), "item_words")
-
-    hits = look_up(_seeds(texts), _seeds(items.where(F.size("words") >= RUN)))
+            found = seeds_of(texts).join(F.broadcast(index), "seed").select("doc_id", "words", "item", "item_size", place)
+        else:
+            # Only hashes move; the words follow for the documents that have a hit.
+            keyed = texts.withColumn("doc", F.xxhash64("doc_id", "words"))
+            hits = seeds_of(keyed).select("seed", "doc", "at").join(index, "seed").select("doc", "item", "item_size", place)
+            found = hits.distinct().join(keyed, "doc")
+        around = F.slice("words", F.greatest("first_word", F.lit(0)) + 1, F.col("item_size"))
+        return found.select("doc_id", "item", "first_word", around.alias("around"))
+
+    hits = look_up(_seeds, _seeds(items.where(F.size("words") >= RUN)))
     short = items.where(F.size("words").between(1, RUN - 1))
     lengths = [row[0] for row in short.select(F.least(F.size("words"), F.lit(SHORT_SPAN))).distinct().collect()]
     if lengths:
-        hits = hits.unionByName(look_up(_short_seeds(texts, lengths), _short_index(short, lengths)))
+        hits = hits.unionByName(look_up(lambda of: _short_seeds(of, lengths), _short_index(short, lengths)))
     # All hits of one place are one case. Grouping them also keeps the comparison below out of
     # the join, whose generated code would otherwise have to copy every document per position.
-    cases = hits.groupBy("doc_id", "item_id", "first_word", F.xxhash64("around")).agg(
-        F.any_value("around").alias("around"), F.any_value("item_words").alias("item_words"))
+    cases = hits.groupBy("doc_id", "item", "first_word", F.xxhash64("around")).agg(F.any_value("around").alias("around")).join(
+        items.withColumnRenamed("words", "item_words"), "item")
     lined_up = cases.withColumn("equal", F.expr("""
         transform(item_words, (word, i) ->
                   int(i + first_word >= 0 AND word <=> get(around, i + least(first_word, 0))))"""))

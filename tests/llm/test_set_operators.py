@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
-
 import pytest
+from pyspark.sql import functions as F
 
 from dimhistory.llm import chat_format, components, decontaminate, jaccard_join, sharding, vector_search
 
@@ -114,6 +114,19 @@ def test_components_of_a_long_path(spark):
     assert {tuple(r) for r in components.components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
 
 
+@pytest.fixture(params=[decontaminate.BROADCAST_HASHES, 0], ids=["sent", "shuffled"])
+def benchmark_hashes(request, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_HASHES", request.param)
+
+
+def test_only_hashes_are_shuffled_to_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_HASHES", 0)
+    texts = spark.range(20).selectExpr("id AS doc_id", "id AS item_id", "array_join(sequence(id, id + 20), ' ') AS text")
+    plan = decontaminate.find_leaks(texts, texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(seed#.*\n\W*Project \[seed#\d+L, doc#\d+L, at#\d+\]\n", plan), plan
+
+
+@pytest.mark.usefixtures("benchmark_hashes")
 def test_leaks_survive_two_changed_words(spark):
     item = [f"item{i}" for i in range(13)]
     benchmark = spark.createDataFrame([(5, " ".join(item)), (6, "too short to tell"), (7, None)], "item_id long, text string")
@@ -128,6 +141,7 @@ def test_leaks_survive_two_changed_words(spark):
     assert decontaminate.remove_leaking(docs, benchmark).count() == 3
 
 
+@pytest.mark.usefixtures("benchmark_hashes")
 def test_short_items_leak_too(spark):
     items = {n: [f"item{n}x{i}" for i in range(n)] for n in range(1, 13)}
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
