@@ -9,6 +9,7 @@ from dimhistory.plans import event_queries as ev
 from dimhistory.plans import history_queries as hq
 from dimhistory.plans import job_queries as jq
 from dimhistory.plans import model_queries as mq
+from dimhistory.plans import presence_queries as pq
 from dimhistory.plans import storage_queries as sq
 
 QUERIES = {
@@ -83,4 +84,6 @@ QUERIES = {
     "closed_segment_compaction": jq.closed_segment_compaction,
     "history_source_reconciliation": aq.history_source_reconciliation,
     "friend_departures": aq.friend_departures,
+    "early_run_impact": pq.early_run_impact,
+    "member_retention": pq.member_retention,
 }
