@@ -20,8 +20,9 @@ from dimhistory.sources.tables import read_table
 
 def keep_readable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents without letters and long ones that resemble no language of the corpus."""
-    named = language_id.identify(docs, language_id.fit(docs), into="_language")
-    return named.where(language_id.is_readable(F.col("_language"))).drop("_language")
+    whole = docs.select(F.struct("*").alias("row"), "text")  # so that no other column can clash
+    named = language_id.identify(whole, language_id.fit(docs), into="language")
+    return named.where(language_id.is_readable(F.col("language"))).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,9 +37,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets inside the texts; ``n_chars`` follows the new text."""
-    clean = secrets.redact(docs.withColumn("_original", F.col("text")))
-    n_chars = F.when(F.col("text") == F.col("_original"), F.col("n_chars")).otherwise(F.char_length("text"))
-    return clean.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
+    clean = secrets.redact(docs.select(F.struct("*").alias("row"), "text"))
+    n_chars = F.when(F.col("text").eqNullSafe(F.col("row.text")), F.col("row.n_chars")).otherwise(F.char_length("text"))
+    new = {"text": F.col("text"), "n_chars": n_chars.cast("long")}
+    return clean.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
