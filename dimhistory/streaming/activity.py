@@ -9,6 +9,7 @@ loses nor repeats rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,21 +70,24 @@ def _additive_sink(path: str, keys, value: str, day_col: str = "day"):
         last = history_store.latest_commit(spark, path)
         if last is not None and last.get("batch_id", -1) >= batch_id:
             return
-        delta = batch.withColumn("_month", F.date_format(day_col, "yyyy-MM"))
-        # One value per month of occurrence in the batch.
-        touched = sorted(r[0] for r in delta.select("_month").distinct().collect())
-        if not touched:
-            return
-        parts = (last or {}).get("parts", {})
-        stored = [parts[m] for m in touched if m in parts]
-        combined = delta
-        if stored:
-            old = history_store.read_record(spark, {"parts": {m: parts[m] for m in touched if m in parts},
-                                                   "schema": last["schema"]})
-            combined = old.withColumn("_month", F.date_format(day_col, "yyyy-MM")).unionByName(delta)
-        totals = combined.groupBy(*keys, "_month").agg(F.sum(value).cast("bigint").alias(value))
-        record = history_store.stage_parts(totals, path, "_month", last, info={"batch_id": batch_id})
-        history_store.commit(spark, path, record)
+        # The months and the totals both read the batch; without the copy, each would run the stream's state again.
+        delta = batch.withColumn("_month", F.date_format(day_col, "yyyy-MM")).persist(StorageLevel.DISK_ONLY)
+        try:
+            # One value per month of occurrence in the batch.
+            touched = sorted(r[0] for r in delta.select("_month").distinct().collect())
+            if not touched:
+                return
+            parts = (last or {}).get("parts", {})
+            stored = {m: parts[m] for m in touched if m in parts}
+            combined = delta
+            if stored:
+                old = history_store.read_record(spark, {"parts": stored, "schema": last["schema"]})
+                combined = old.withColumn("_month", F.date_format(day_col, "yyyy-MM")).unionByName(delta)
+            totals = combined.groupBy(*keys, "_month").agg(F.sum(value).cast("bigint").alias(value))
+            record = history_store.stage_parts(totals, path, "_month", last, info={"batch_id": batch_id})
+            history_store.commit(spark, path, record)
+        finally:
+            delta.unpersist()
     return write
 
 

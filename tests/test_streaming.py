@@ -11,6 +11,7 @@ from dimhistory.operators.changes import merge
 from dimhistory.operators.versions import open_versions
 from dimhistory.sources import history_store
 from dimhistory.spec import DimensionSpec
+from dimhistory.streaming.activity import start_daily_counts
 from dimhistory.streaming.snapshots import SnapshotStreamApplier, start_snapshot_stream
 
 SPEC = DimensionSpec(keys=("user_id",), tracked=("v",))
@@ -70,3 +71,26 @@ def test_stream_applies_whole_dates_and_late_rows(spark, scratch_dir):
     before = len(commits)
     _run(spark, scratch_dir, initial)
     assert len(history_store.committed_runs(spark, applier.history_path)) == before
+
+
+def test_daily_counts_run_each_batch_once(spark, scratch_dir):
+    """Late activity updates its day, and no row passes through the stream twice."""
+    schema = "activity_id long, user_id string, kind string, occurred_at timestamp, received_at timestamp"
+    first, late = dt.datetime(2020, 1, 5), dt.datetime(2020, 3, 5)
+    for i, rows in enumerate([[(1, "a", "tip", first, first)], [(2, "a", "tip", first, late), (1, "a", "tip", first, late)]]):
+        path = f"{scratch_dir}/arrivals/part-{i}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000 + i, 1_000_000 + i))
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/arrivals/*")
+    start_daily_counts(stream.mapInArrow(count, schema), f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint").awaitTermination()
+    got = history_store.read_history(spark, f"{scratch_dir}/counts").select("user_id", "day", "kind", "activities")
+    assert [tuple(r) for r in got.collect()] == [("a", first.date(), "tip", 2)]
+    assert passed.value == 3
