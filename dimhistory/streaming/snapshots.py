@@ -10,7 +10,8 @@ date after it is applied again, so the result equals an in-order replay.
 Progress lives in two places that survive a restart: the landing folder (one folder
 per batch id, rewritten identically when a batch is replayed) and the commit records
 of the published history, which name the date each generation applied and how many
-landed rows it saw.
+landed rows it saw. The history is published in segments, so a date reads and writes the
+current rows only, and versions that were closed before stay where they are.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.dates import as_date
 from dimhistory.operators.changes import merge
+from dimhistory.operators.versions import is_active
 from dimhistory.sources import history_store
 from dimhistory.spec import MEMBER_SPEC, SNAPSHOT_DATE, DimensionSpec
 
@@ -81,19 +83,32 @@ class SnapshotStreamApplier:
             chain[day] = rec
         return chain
 
-    def _base_history(self, before: str, applied: dict[str, dict]) -> DataFrame:
+    def _base(self, before: str, applied: dict[str, dict]) -> dict:
+        """The record that ``before`` is applied to. The initial history is published once, as the first."""
         earlier = [d for d in applied if d < before]
         if earlier:
-            return history_store.read_record(self.spark, applied[max(earlier)])
+            return applied[max(earlier)]
+        for record in history_store.committed_runs(self.spark, self.history_path):
+            if record.get("run_date") is None:
+                return record
         if self.initial_history is None:
             raise ValueError("no history to start from")
-        return self.initial_history
+        record = history_store.stage_segmented(self.initial_history.distinct(), self.history_path, self._is_current(), None)
+        return history_store.commit(self.spark, self.history_path, record)
 
-    def _apply(self, landed: DataFrame, day: str, history: DataFrame, seen: int) -> dict:
+    def _is_current(self):
+        return F.col(self.spec.exp_col).isNull() | is_active(self.spec)
+
+    def _apply(self, landed: DataFrame, day: str, base: dict, seen: int) -> dict:
         # Every landed row of the date; the merge picks the history's columns by name.
         snapshot = landed.filter(F.col(SNAPSHOT_DATE) == F.lit(day))
-        merged = merge(history, snapshot, self.spec, as_date(day), dedupe=True)
-        return history_store.publish(merged, self.history_path, run_date=day, info={"landed_rows": seen})
+        # Closed versions stay in the segments of ``base``. One in a single folder is split by this run.
+        segmented = "current" in base
+        history = history_store.read_record(self.spark, base, current_only=True)
+        merged = merge(history, snapshot, self.spec, as_date(day), dedupe=not segmented)
+        record = history_store.stage_segmented(merged, self.history_path, self._is_current(), base if segmented else None,
+                                               run_date=day, info={"landed_rows": seen})
+        return history_store.commit(self.spark, self.history_path, record)
 
     def apply_sealed(self, drained: bool = False) -> list[str]:
         """Apply every sealed date not yet applied (or with late rows), in date order."""
@@ -113,10 +128,9 @@ class SnapshotStreamApplier:
         if redo_from is None:
             return []
         done = []
-        history = self._base_history(redo_from, applied)
+        base = self._base(redo_from, applied)
         for day in [d for d in sealed if d >= redo_from]:
-            rec = self._apply(landed, day, history, counts[day])
-            history = history_store.read_record(self.spark, rec)
+            base = self._apply(landed, day, base, counts[day])
             done.append(day)
         return done
 

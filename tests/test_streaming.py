@@ -73,6 +73,18 @@ def test_stream_applies_whole_dates_and_late_rows(spark, scratch_dir):
     assert len(history_store.committed_runs(spark, applier.history_path)) == before
 
 
+def test_closed_versions_are_written_once(spark, scratch_dir):
+    _land_files(spark, f"{scratch_dir}/arrivals")
+    closed = [("a", 0, dt.date(2019, 1, 31), dt.date(2019, 1, 31), dt.date(2019, 2, 27))]
+    initial = spark.createDataFrame(closed * 2, "user_id string, v int, snapshot_date date, eff_dt date, exp_dt date")
+    applier = _run(spark, scratch_dir, initial)
+    first, *later = history_store.committed_runs(spark, applier.history_path)
+    assert len(later) > 3 and len(first["closed_segments"]) == 1
+    assert all(record["closed_segments"][:1] == first["closed_segments"] for record in later)
+    rows = [tuple(r) for r in history_store.read_history(spark, applier.history_path).collect()]
+    assert Counter(rows) == _expected(spark) + Counter(closed)
+
+
 def test_daily_counts_run_each_batch_once(spark, scratch_dir):
     """Late activity updates its day, and no row passes through the stream twice."""
     schema = "activity_id long, user_id string, kind string, occurred_at timestamp, received_at timestamp"
