@@ -18,16 +18,17 @@ def without_ids(df: DataFrame, list_col: str, ids: DataFrame) -> DataFrame:
     """Remove the ids in the one column of ``ids`` from the lists in ``list_col``; all rows stay.
 
     A list that names one of them becomes its other ids in their old order, or ``None``; other
-    texts stay as they are. Equal lists are rewritten once. Both sides may be of any size: ids
-    are joined one by one, and only lists that name one are put together again.
+    texts stay as they are. Both sides may be of any size: ids are joined one by one, each with a
+    hash of its list only. Lists with the same hash share the ids to remove, which is harmless,
+    since each of these has to go from any list.
     """
     (id_col,) = ids.columns
-    gone = ids.select(F.col(id_col).alias("_id"), F.lit(True).alias("_gone")).distinct()
-    lists = df.select(F.col(list_col).alias("_old")).filter(F.size(ids_of(F.col(list_col))) > 0).distinct()
-    parts = lists.select("_old", F.posexplode(ids_of(F.col("_old"))).alias("_at", "_id")).join(gone, "_id", "left")
-    changed = parts.groupBy("_old").agg(
-        F.max("_gone").alias("_found"),
-        F.sort_array(F.collect_list(F.when(F.col("_gone").isNull(), F.struct("_at", "_id")))).alias("_kept"),
-    ).filter("_found").select("_old", F.array_join(F.col("_kept._id"), ", ").alias("_new"))
-    new = F.when(F.col("_old").isNull(), F.col(list_col)).when(F.col("_new") == "", EMPTY_LIST).otherwise(F.col("_new"))
-    return df.join(changed, df[list_col] == changed["_old"], "left").withColumn(list_col, new).select(*df.columns)
+    gone = ids.select(F.col(id_col).alias("_id")).distinct()
+    named = ids_of(F.col(list_col))
+    lists = df.select(F.xxhash64(list_col).alias("_list"), F.array_distinct(named).alias("_ids"))
+    found = lists.select("_list", F.explode("_ids").alias("_id")).join(gone, "_id").groupBy("_list").agg(F.collect_set("_id").alias("_gone"))
+    # Rows without ids need no partner; their own numbers keep them from meeting in one task.
+    own = F.when(F.size(named) > 0, F.xxhash64(list_col)).otherwise(F.monotonically_increasing_id())
+    left = F.array_join(F.filter(named, lambda x: ~F.array_contains("_gone", x)), ", ")
+    new = F.when(F.arrays_overlap(named, "_gone"), F.when(left == "", EMPTY_LIST).otherwise(left)).otherwise(F.col(list_col))
+    return df.withColumn("_list", own).join(found, "_list", "left").withColumn(list_col, new).select(*df.columns)

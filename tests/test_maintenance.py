@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -132,6 +133,14 @@ def test_lists_without_ids(spark):
     assert [r.friends for r in found.orderBy("n").collect()] == [None, "", "None", "None", "None", "c", "A", "x,y", "x,y", "None"]
 
 
+def test_ids_travel_without_the_text_of_their_list(spark):
+    """Otherwise a list of n ids would be moved n times."""
+    rows = spark.createDataFrame([("a, b",)], "friends string")
+    found = without_ids(rows, "friends", spark.createDataFrame([("a",)], "id string"))
+    (carried,) = re.findall(r"Generate .*\[([^\]]*)\], false, \[[^\]]*\]", found._jdf.queryExecution().sparkPlan().toString())
+    assert carried and all(re.fullmatch(r"\w+#\d+L", column) for column in carried.split(", "))
+
+
 def test_compaction_keeps_every_row_in_fewer_files(spark, data_dir, scratch_dir):
     folder, path = data_dir("odd"), f"{scratch_dir}/history"
     history = read_table(spark, folder, "member_history")
