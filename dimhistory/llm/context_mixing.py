@@ -1,17 +1,19 @@
-"""Predicting words bit by bit with logistic context mixing.
+"""Predicting texts bit by bit with logistic context mixing.
 
-Each bit of a word's bytes is predicted from six contexts at once: nothing, the last one,
-two, three or five bytes, and the whole word so far. A context is hashed to a slot that
-counts the zeros and ones seen there. The predictions are combined in the logistic domain
+A running text is a sequence of symbols with binary codes. Each bit is predicted from four
+contexts at once: nothing, the last symbol, the last two, and the one before the last. New
+words are spelled: each bit of their bytes is predicted from nothing, the last one, two,
+three or five bytes, and the whole word so far. A context is hashed to a slot that counts the zeros and ones seen there. The predictions are combined in the logistic domain
 with weights that are chosen by a gate (how many contexts have been seen before) and
 learned online, and the result is refined by what really followed such predictions.
 
-All functions work on batches of words as numpy arrays, since within a fixed model every
+All functions work on batches of bits as numpy arrays, since within a fixed model every
 bit can be predicted on its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,10 @@ import numpy as np
 CONTEXTS = 6
 SLOT_BITS = 18
 SLOTS = CONTEXTS << SLOT_BITS
-GATES, STEPS = CONTEXTS + 1, 33
+TEXT_CONTEXTS = 4
+#: Symbols of a running text whose bits are worked on at a time.
+TEXT_STEP = 1 << 13
+STEPS = 33
 _PRIOR, _RATE = 0.4, 0.3
 
 
@@ -31,13 +36,14 @@ class Mixer(NamedTuple):
     seen: np.ndarray
 
     @classmethod
-    def new(cls) -> Mixer:
+    def new(cls, contexts: int) -> Mixer:
         middle = 1 / (1 + np.exp(-(np.arange(STEPS) / 2 - 8)))
-        return cls(np.full((GATES, CONTEXTS), 0.3), np.tile(middle, (GATES, 1)), np.ones((GATES, STEPS)))
+        gates = contexts + 1
+        return cls(np.full((gates, contexts), 0.3), np.tile(middle, (gates, 1)), np.ones((gates, STEPS)))
 
 
 class Bits(NamedTuple):
-    """The bits of a batch of words: their values, their slot in each context, and each word's first bit."""
+    """The bits of a batch of words or symbols: their values, their slot in each context, and where each begins."""
 
     values: np.ndarray
     slots: np.ndarray
@@ -77,11 +83,53 @@ def bits(words: list[bytes]) -> Bits:
     return Bits(values.astype(np.float32), slots.reshape(CONTEXTS, -1), starts * 8)
 
 
-def count(batch: Bits) -> np.ndarray:
-    """Zeros and ones seen in each slot."""
-    slots = batch.slots.ravel()
-    ones = np.bincount(slots, np.tile(batch.values, CONTEXTS), SLOTS)
-    return np.stack((np.bincount(slots, minlength=SLOTS) - ones, ones)).astype(np.float32)
+class Code(NamedTuple):
+    """The binary code of each symbol: its number of bits, and the bits as a number."""
+
+    lengths: np.ndarray
+    codes: np.ndarray
+
+
+def shannon_code(counts: np.ndarray) -> Code:
+    """A code in which no symbol begins another, frequent ones are short and none has less than one bit."""
+    total, before = int(counts.sum()), 0
+    lengths, codes = np.empty(len(counts), np.int64), np.empty(len(counts), np.uint64)
+    for symbol in np.argsort(-counts, kind="stable").tolist():
+        n = int(counts[symbol])
+        length = max(1, (-(-total // n) - 1).bit_length())
+        lengths[symbol], codes[symbol] = length, (before << length) // total
+        before += n
+    return Code(lengths, codes)
+
+
+def text_bits(symbols: np.ndarray, starts: np.ndarray, code: Code, slot_bits: int) -> Iterator[Bits]:
+    """The bits of running texts, which begin at ``starts`` in ``symbols``, some symbols at a time.
+
+    Contexts reach over the symbols before, up to the start of the text.
+    """
+    mix, other = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(np.append(starts, len(symbols))))
+    last, second = (np.where(place >= back, np.roll(symbols, back) + 1, 0).astype(np.uint64) for back in (1, 2))
+    contexts = [np.zeros(len(symbols), np.uint64), last * mix, (last * mix + second) * other, second * other]
+    for at in range(0, len(symbols), TEXT_STEP):
+        part = slice(at, at + TEXT_STEP)
+        lengths = code.lengths[symbols[part]]
+        firsts = np.cumsum(lengths) - lengths
+        depth = (np.arange(lengths.sum()) - np.repeat(firsts, lengths)).astype(np.uint64)
+        left = np.repeat(lengths, lengths).astype(np.uint64) - depth
+        bits_of = np.repeat(code.codes[symbols[part]], lengths)
+        known = ((np.uint64(1) << depth) | (bits_of >> left)) * other
+        slots = np.empty((TEXT_CONTEXTS, len(depth)), np.int64)
+        for number, context in enumerate(contexts):
+            h = (np.repeat(context[part], lengths) ^ known) * mix
+            h = (h ^ (h >> np.uint64(32))) * other
+            slots[number] = (h >> np.uint64(64 - slot_bits)) + np.uint64(number << slot_bits)
+        yield Bits(((bits_of >> (left - np.uint64(1))) & np.uint64(1)).astype(np.float32), slots, firsts)
+
+
+def count(batch: Bits, seen: np.ndarray) -> None:
+    """Add the zeros and ones in each slot to ``seen``, whose second half counts the ones."""
+    np.add.at(seen, (batch.slots + (batch.values > 0) * (len(seen) // 2)).ravel(), np.uint32(1))
 
 
 def _predict(batch: Bits, table: np.ndarray, weights: np.ndarray, without_self: bool):
@@ -96,18 +144,19 @@ def _predict(batch: Bits, table: np.ndarray, weights: np.ndarray, without_self:
 
 
 def learn(batch: Bits, table: np.ndarray, mixer: Mixer) -> Mixer:
-    """One online step. Each word is predicted as if the table had not seen it."""
+    """One online step. Each bit is predicted as if the table had not seen it."""
     stretched, gate, _, predicted, step = _predict(batch, table, mixer.weights, True)
     errors = (batch.values - predicted) * stretched
-    change = np.stack([np.bincount(gate, e, GATES) for e in errors], 1) / np.maximum(np.bincount(gate, minlength=GATES), 1)[:, None]
+    gates = len(mixer.weights)
+    change = np.stack([np.bincount(gate, e, gates) for e in errors], 1) / np.maximum(np.bincount(gate, minlength=gates), 1)[:, None]
     cell = gate * STEPS + step
-    ones = np.bincount(cell, batch.values, GATES * STEPS).reshape(GATES, STEPS)
-    seen = np.bincount(cell, minlength=GATES * STEPS).reshape(GATES, STEPS)
+    ones = np.bincount(cell, batch.values, gates * STEPS).reshape(gates, STEPS)
+    seen = np.bincount(cell, minlength=gates * STEPS).reshape(gates, STEPS)
     return Mixer(mixer.weights + _RATE * change, mixer.ones + ones, mixer.seen + seen)
 
 
 def log10_probability(batch: Bits, table: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """The log10 probability of each word, its end included."""
+    """The log10 probability of each word, its end included, or of each symbol."""
     _, gate, _, predicted, step = _predict(batch, table, mixer.weights, False)
     refined = np.clip((predicted + (mixer.ones / mixer.seen)[gate, step]) / 2, 1e-5, 1 - 1e-5)
     return np.add.reduceat(np.log10(np.where(batch.values > 0, refined, 1 - refined)), batch.starts)

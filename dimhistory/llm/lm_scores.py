@@ -1,41 +1,47 @@
 """Scoring texts with a language model that is learned from the corpus itself.
 
-A text is a sequence of words and an end. A word's probability mixes two estimates: its
-share of all training words, and for words that may be new, a byte model with logistic
-context mixing (see ``context_mixing``) learned from all different training words. The
-weight of the second is the share of training words that occur once (Good and Turing's
-estimate of how often the next word is new).
+A text is a sequence of words and an end. Logistic context mixing (see ``context_mixing``)
+predicts it from start to end, each word from the words before it. The most frequent words
+have binary codes of their own. All others share one, which is followed by the word itself.
+Its probability mixes its share of such training words with a byte model learned from all
+different training words; the weight of the second is the share of these words that occur
+once (Good and Turing's estimate of how often the next word is new).
 
 The vocabulary grows with the corpus, so it stays a distributed table. Only its most
-frequent words, of a bounded number, are sent to every executor, where they settle most
-of a text; the other words of a text are looked up by a join.
+frequent words, of a bounded number, are sent to every executor; the other words of a text
+are looked up by a join. The slots for contexts grow with the corpus up to a bound.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.llm import context_mixing as cm
 from dimhistory.llm.language_id import in_fold
-from dimhistory.llm.workers import ensure_checkpoint_dir, once
+from dimhistory.llm.workers import once
 from dimhistory.sources.tables import read_table
+from dimhistory.sources.workspace import new_dir
 
 #: Most words that every executor holds.
 FREQUENT_WORDS = 200_000
-#: Words counted or scored at a time, and words in one online learning step.
+#: Words scored at a time, and words in one step of counting or learning.
 WORD_BATCH, LEARNING_STEP = 4096, 512
+#: Least and most bits that number the slots of a context in running text.
+TEXT_SLOT_BITS = (12, 19)
 #: Slots in one row while tables are summed.
 BLOCK = 1 << 13
 #: The end of a text among its words; no word is empty.
 END = ""
+#: Columns that scoring adds.
+ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -65,22 +71,29 @@ def _bits(words: pa.Array) -> cm.Bits:
     return cm.bits([w.encode("utf-8", "replace") for w in words.to_pylist()])
 
 
-def fit_byte_model(words: DataFrame) -> tuple[np.ndarray, cm.Mixer]:
-    """Learn the byte model from all different words in column ``word``.
+class Model(NamedTuple):
+    """Zeros and ones seen in each slot, and how their predictions are mixed."""
 
-    The tables have a fixed size. Each task counts into its own, and the tasks' tables are
-    summed block by block. Each task then learns weights online, and the weights are averaged.
+    table: np.ndarray
+    mixer: cm.Mixer
+
+
+def _fit(rows: DataFrame, bits_of: Callable[[pa.RecordBatch], Iterator[cm.Bits]], contexts: int, slots: int) -> Model:
+    """Learn from all ``rows``, whose batches ``bits_of`` turns into bits.
+
+    Each task counts into its own table, and the tasks' tables are summed block by block.
+    Each task then learns weights online, and the weights are averaged.
     """
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in _word_batches(batches):
-            counted = cm.count(_bits(batch.column(0)))
-            total = counted if total is None else total + counted
-        if total is not None:
-            blocks = total.reshape(-1, BLOCK)
-            used = np.flatnonzero(blocks.any(1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array([b.tobytes() for b in blocks[used]])], ["block", "counts"])
+        seen = np.zeros(2 * slots, np.uint32)
+        for batch in batches:
+            for part in bits_of(batch):
+                cm.count(part, seen)
+        blocks = seen.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array([b.astype(np.float32).tobytes() for b in blocks[used]], pa.binary())],
+            ["block", "counts"])
 
     def add(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BLOCK, np.float32)
@@ -90,22 +103,23 @@ def fit_byte_model(words: DataFrame) -> tuple[np.ndarray, cm.Mixer]:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])],
                                          ["block", "counts"])
 
-    table = np.zeros((2 * cm.SLOTS // BLOCK, BLOCK), np.float32)
+    table = np.zeros((2 * slots // BLOCK, BLOCK), np.float32)
     schema = "block int, counts binary"
-    for row in words.mapInArrow(tables, schema).groupBy("block").applyInArrow(add, schema).collect():
+    for row in rows.mapInArrow(tables, schema).groupBy("block").applyInArrow(add, schema).collect():
         table[row.block] = np.frombuffer(row.counts, np.float32)
-    table = table.reshape(2, cm.SLOTS)
-    shared = words.sparkSession.sparkContext.broadcast(table)
+    table = table.reshape(2, slots)
+    shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def mixers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, steps = cm.Mixer.new(), 0
-        for batch in _word_batches(batches, LEARNING_STEP):
-            mixer, steps = cm.learn(_bits(batch.column(0)), shared.value, mixer), steps + 1
+        mixer, steps = cm.Mixer.new(contexts), 0
+        for batch in batches:
+            for part in bits_of(batch):
+                mixer, steps = cm.learn(part, shared.value, mixer), steps + 1
         if steps:
             yield pa.RecordBatch.from_arrays([pa.array([steps]), *(pa.array([part.ravel().tolist()]) for part in mixer)],
                                              ["steps", "weights", "ones", "seen"])
 
-    learned = words.mapInArrow(mixers, "steps long, weights array<double>, ones array<double>, seen array<double>")
+    learned = rows.mapInArrow(mixers, "steps long, weights array<double>, ones array<double>, seen array<double>")
     parts = F.array(*(F.struct(F.lit(part).alias("part"), F.col(name).alias("values"))
                       for part, name in enumerate(cm.Mixer._fields)))
     sums = (
@@ -114,10 +128,27 @@ def fit_byte_model(words: DataFrame) -> tuple[np.ndarray, cm.Mixer]:
                                    F.sum("value").alias("total"))
         .collect()
     )
-    mixer = cm.Mixer.new()
+    mixer = cm.Mixer.new(contexts)
     for row in sums:
         mixer[row.part].ravel()[row.at] = row.weighted / row.steps if row.part == 0 else row.total
-    return table, mixer
+    return Model(table, mixer)
+
+
+def fit_byte_model(words: DataFrame) -> Model:
+    """Learn how words are spelled from all different ones in column ``word``."""
+    return _fit(words.select("word"), lambda batch: (_bits(part.column(0)) for part in _word_batches([batch], LEARNING_STEP)),
+                cm.CONTEXTS, cm.SLOTS)
+
+
+def _running_bits(lists: pa.ListArray, code: cm.Code, slot_bits: int) -> Iterator[cm.Bits]:
+    starts = np.cumsum(np.append(0, lists.value_lengths().to_numpy()))[:-1]
+    return cm.text_bits(lists.flatten().to_numpy(), starts, code, slot_bits)
+
+
+def fit_text_model(texts: DataFrame, code: cm.Code, slot_bits: int) -> Model:
+    """Learn running text from all rows of column ``symbols``, each a whole text."""
+    return _fit(texts.select("symbols"), lambda batch: _running_bits(batch.column(0), code, slot_bits),
+                cm.TEXT_CONTEXTS, cm.TEXT_CONTEXTS << slot_bits)
 
 
 def score_texts(docs: DataFrame, learns: str) -> DataFrame:
@@ -131,30 +162,53 @@ def score_texts(docs: DataFrame, learns: str) -> DataFrame:
     included; columns that already have these names are replaced. Without any training text,
     all words count as new.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = count_words(docs, learns).checkpoint()
+    folder = new_dir(docs.sparkSession, "scores")
+    counts = _stored(count_words(docs, learns), f"{folder}/counts")
     row = counts.where("n > 0").agg(F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long"))).first()
     totals = Totals(*(v or 0 for v in row))
-    table, mixer = fit_byte_model(counts.where("n > 0").select("word"))
-    model = docs.sparkSession.sparkContext.broadcast((table, mixer))
-    new_share = min(max(totals.single / totals.words, 1e-6), 0.5) if totals.words else 1.0
+    is_frequent = _is_frequent(counts)
+    frequent = counts.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    known = frequent.column("n").to_numpy()
+    others = totals.words - int(known.sum())
+    base_of = lambda n: np.log10((n + 0.5) / (totals.words + 0.5 * (totals.different + 1)))
+    # The last symbol stands for every word that is not frequent.
+    code = cm.shannon_code(np.append(known, max(others, totals.single, 1)))
+    slot_bits = min(max(totals.words.bit_length(), TEXT_SLOT_BITS[0]), TEXT_SLOT_BITS[1])
+
+    sc = docs.sparkSession.sparkContext
+    spelling = sc.broadcast(fit_byte_model(counts.where("n > 0")))
+    new_share = min(max(totals.single / others, 1e-6), 0.5) if others else 1.0
 
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _word_batches(batches):
             n = batch.column(1).to_numpy().astype(float)
-            spelled = 10 ** cm.log10_probability(_bits(batch.column(0)), *model.value)
-            seen = (1 - new_share) * n / max(totals.words, 1)
-            base = np.log10((n + 0.5) / (totals.words + 0.5 * (totals.different + 1)))
+            spelled = 10 ** cm.log10_probability(_bits(batch.column(0)), *spelling.value)
+            seen = (1 - new_share) * n / max(others, 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(base), pa.array(np.log10(np.maximum(seen + new_share * spelled, 1e-300)))],
-                ["word", "n", "base", "score"])
+                [batch.column(0), batch.column(1), pa.array(base_of(n)),
+                 pa.array(np.log10(np.maximum(seen + new_share * spelled, 1e-300)))], ["word", "n", "base", "score"])
+
+    words = counts.where(~is_frequent).select("word", "n").mapInArrow(add_scores, "word string, n long, base double, score double")
+    settled = _stored(_settle(docs, frequent.column("word"), base_of(known)), f"{folder}/texts")
+    running = sc.broadcast(fit_text_model(settled.where(F.col("_kept")[learns]), code, slot_bits))
+
+    @F.arrow_udf("double")
+    def read(symbols: pa.Array) -> pa.Array:
+        by_symbol = np.concatenate([cm.log10_probability(part, *running.value) for part in _running_bits(symbols, code, slot_bits)])
+        starts = np.cumsum(np.append(0, symbols.value_lengths().to_numpy()))[:-1]
+        return pa.array(np.add.reduceat(by_symbol, starts))
 
-    words = counts.select("word", "n").mapInArrow(add_scores, "word string, n long, base double, score double").checkpoint()
-    return _apply(docs, words, totals)
+    return _look_up(settled.withColumn("score", read("symbols")).drop("symbols"), words, totals)
 
 
-def _frequent(words: DataFrame) -> DataFrame:
-    """The most frequent words, at most ``FREQUENT_WORDS``: all above the least count that keeps to it."""
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written once, compressed, and read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _is_frequent(words: DataFrame) -> Column:
+    """Whether a word is among the most frequent, at most ``FREQUENT_WORDS``: all above the least count that keeps to it."""
     octave = F.floor(F.log2("n") * 8)
     left, least = FREQUENT_WORDS, None
     for row in words.where("n > 0").groupBy(octave.alias("octave")).count().orderBy(F.desc("octave")).collect():
@@ -162,46 +216,48 @@ def _frequent(words: DataFrame) -> DataFrame:
         if left < 0:
             break
         least = row.octave
-    return words.where((F.col("n") > 0) & (octave >= least)) if least is not None else words.limit(0)
+    return F.coalesce((F.col("n") > 0) & (octave >= least), F.lit(False)) if least is not None else F.lit(False)
 
 
-def _apply(docs: DataFrame, words: DataFrame, totals: Totals) -> DataFrame:
-    frequent = _frequent(words).select("word", "base", "score").toArrow()
-    shared, key = docs.sparkSession.sparkContext.broadcast(frequent), f"frequent-words-{uuid.uuid4()}"
-    names = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-    docs = docs.drop(*names).withColumn("_row", F.monotonically_increasing_id())
+def _settle(docs: DataFrame, frequent: pa.ChunkedArray, base: np.ndarray) -> DataFrame:
+    """Every text as ``symbols``, with the sums over its frequent words and the ``rest`` of its words."""
+    shared, key = docs.sparkSession.sparkContext.broadcast((frequent, base)), f"frequent-words-{uuid.uuid4()}"
 
-    @F.arrow_udf("struct<n_tokens: long, bytes: long, n_known: long, base: double, score: double, rest: array<string>>")
+    @F.arrow_udf("struct<n_tokens: long, bytes: long, n_known: long, base: double, symbols: array<int>, rest: array<string>>")
     def settle(column: pa.Array) -> pa.Array:
-        known = once(key, lambda: {
-            word.encode(): scores for word, *scores in zip(*(c.to_pylist() for c in shared.value.columns))})
+        numbers = once(key, lambda: {word.encode(): i for i, word in enumerate(shared.value[0].to_pylist())})
+        other, base = len(numbers), shared.value[1]
         rows = []
         for text in column:
             found = (text.as_py() or "").encode("utf-8", "replace").lower().split()
             found.append(b"")
-            scores = list(map(known.get, found))
-            rest = [word.decode() for word, score in zip(found, scores) if score is None]
-            own = [score for score in scores if score is not None]
-            base, score = (math.fsum(part) for part in zip(*own)) if own else (0.0, 0.0)
-            rows.append((len(found), sum(map(len, found)) + len(found), len(own), base, score, rest))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))
+            symbols = np.array([numbers.get(word, other) for word in found], np.int32)
+            rest = [found[i].decode() for i in np.flatnonzero(symbols == other)]
+            own = base[symbols[symbols != other]]
+            rows.append((len(found), sum(map(len, found)) + len(found), len(own), math.fsum(own), symbols, rest))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.string()))
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                          ["n_tokens", "bytes", "n_known", "base", "score", "rest"])
+                                          ["n_tokens", "bytes", "n_known", "base", "symbols", "rest"])
+
+    kept = [c for c in docs.columns if c != "text" and c not in ADDED]
+    return docs.select(F.struct(*kept).alias("_kept"), settle("text").alias("_own")).select("_kept", "_own.*")
+
 
-    kept = [c for c in docs.columns if c not in ("text", "_row")]
-    settled = docs.withColumn("_own", settle("text"))
+def _look_up(settled: DataFrame, words: DataFrame, totals: Totals) -> DataFrame:
+    """Add the scores of the ``rest`` of each text's words, which are in ``words``."""
+    settled = settled.withColumn("_row", F.monotonically_increasing_id())
     # One more row per text carries its other columns. Its word is unlike any real one, and unlike
     # those of other texts, so these rows spread evenly in the join.
     own_word = F.concat(F.lit(" "), F.col("_row").cast("string"))
-    parts = settled.select("_row", F.struct(*kept, "_own.n_tokens", "_own.bytes", "_own.n_known", "_own.base", "_own.score").alias("_all"),
-                           F.explode(F.array_append("_own.rest", own_word)).alias("word"))
+    parts = settled.select("_row", F.struct("_kept", "n_tokens", "bytes", "n_known", "base", "score").alias("_all"),
+                           F.explode(F.array_append("rest", own_word)).alias("word"))
     parts = parts.withColumn("_all", F.when(F.col("word").startswith(" "), F.col("_all")))
     looked_up = parts.join(words, "word", "left").groupBy("_row").agg(
         F.max_by("_all", F.col("_all").isNotNull()).alias("_all"),
         F.sum((F.col("n") > 0).cast("long")).alias("n"), F.sum("base").alias("base"), F.sum("score").alias("score"))
     score = F.col("_all.score") + F.coalesce("score", F.lit(0.0))
     return looked_up.select(
-        *(F.col("_all")[c].alias(c) for c in kept), "_all.n_tokens",
+        "_all._kept.*", "_all.n_tokens",
         (F.col("_all.n_known") + F.coalesce("n", F.lit(0))).alias("n_known"),
         F.lit(totals.words).cast("long").alias("train_tokens"),
         (F.col("_all.base") + F.coalesce("base", F.lit(0.0))).alias("base_score"),

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dimhistory.llm import byte_bpe, language_id, lm_scores, secrets, token_counts
+from dimhistory.llm import byte_bpe, context_mixing, language_id, lm_scores, secrets, token_counts
 
 
 @pytest.fixture(scope="module")
@@ -147,6 +147,25 @@ def test_scores_equal_plain_counts(odd_docs, odd_texts):
     assert all(r.score < 0 and r.n_known == r.n_tokens and r.train_tokens == total for r in scored)
 
 
+def test_score_depends_on_the_order_of_words(spark):
+    """The sentences are made up for the test."""
+    pairs = [("the", "cat"), ("a", "dog"), ("one", "bird"), ("my", "fish")]
+    seen = [(f"{a} {b} saw {c} {d}", True) for a, b in pairs for c, d in pairs] * 5
+    asked = [("my fish saw the cat", False), ("fish the saw my cat", False)]
+    rows = spark.createDataFrame(seen + asked, "text string, learns boolean").withColumn("id", F.col("text"))
+    scored = {r.id: r for r in lm_scores.score_texts(rows, "learns").where("NOT learns").collect()}
+    ordered, shuffled = (scored[text] for text, _ in asked)
+    assert round(ordered.base_score, 9) == round(shuffled.base_score, 9)
+    assert ordered.score > shuffled.score + 1 and ordered.score > ordered.base_score
+
+
+def test_no_code_begins_another():
+    counts = np.array([1, 50, 3, 3, 900, 1, 7])
+    lengths, codes = context_mixing.shannon_code(counts)
+    texts = [format(int(c), f"0{n}b") for n, c in zip(lengths, codes)]
+    assert not any(a != b and b.startswith(a) for a in texts for b in texts) and len(set(texts)) == len(texts)
+
+
 def test_scores_without_training_text(odd_docs):
     scored = lm_scores.score_texts(odd_docs.withColumn("learns", F.lit(False)), "learns").collect()
     assert len(scored) == odd_docs.count() and all(r.n_known == 0 and r.score < 0 for r in scored)
