@@ -31,6 +31,23 @@ def dedupe_activity(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> Dat
     return timed.withWatermark("_arrival", horizon).dropDuplicatesWithinWatermark(["activity_id"]).drop("_arrival")
 
 
+def _start(stream: DataFrame, write, checkpoint: str, trigger: dict | None):
+    """Start writing ``stream`` with ``write``, its state in at most one partition per core.
+
+    Every batch stores each partition of the state anew, which takes a fixed time however few
+    rows it has, so more partitions than cores only make batches slower. A query keeps the
+    number it first started with. The session's own setting is put back.
+    """
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, min(int(before), stream.sparkSession.sparkContext.defaultParallelism))
+    try:
+        writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        conf.set(name, before)
+
+
 def _batch_sink(path: str):
     """A foreachBatch writer that stores each batch once under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -40,9 +57,7 @@ def _batch_sink(path: str):
 
 def start_dedupe(stream: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
     """Write the de-duplicated activity stream to ``sink_path`` (one folder per batch)."""
-    writer = dedupe_activity(stream).writeStream.foreachBatch(_batch_sink(sink_path)).option(
-        "checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(dedupe_activity(stream), _batch_sink(sink_path), checkpoint, trigger)
 
 
 def read_batches(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -98,10 +113,8 @@ def start_daily_counts(stream: DataFrame, sink_path: str, checkpoint: str, trigg
     counted and added to the stored totals, so late activity updates its day.
     """
     sink = _additive_sink(sink_path, ["user_id", "day", "kind"], "activities")
-    writer = dedupe_activity(stream).writeStream.foreachBatch(
-        lambda batch, batch_id: sink(batch_daily_counts(batch), batch_id)
-    ).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(dedupe_activity(stream), lambda batch, batch_id: sink(batch_daily_counts(batch), batch_id),
+                  checkpoint, trigger)
 
 
 def enrich_with_current_version(batch: DataFrame, history: DataFrame, columns) -> DataFrame:
@@ -137,5 +150,4 @@ def start_enrichment(stream: DataFrame, history_path: str, sink_path: str, check
             history = history_store.read_history(spark, history_path)
         sink(enrich_with_current_version(batch, history, columns), batch_id)
 
-    writer = dedupe_activity(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(dedupe_activity(stream), write, checkpoint, trigger)

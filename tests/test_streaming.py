@@ -11,7 +11,7 @@ from dimhistory.operators.changes import merge
 from dimhistory.operators.versions import open_versions
 from dimhistory.sources import history_store
 from dimhistory.spec import DimensionSpec
-from dimhistory.streaming.activity import start_daily_counts
+from dimhistory.streaming.activity import start_daily_counts, start_dedupe
 from dimhistory.streaming.snapshots import SnapshotStreamApplier, start_snapshot_stream
 
 SPEC = DimensionSpec(keys=("user_id",), tracked=("v",))
@@ -106,3 +106,20 @@ def test_daily_counts_run_each_batch_once(spark, scratch_dir):
     got = history_store.read_history(spark, f"{scratch_dir}/counts").select("user_id", "day", "kind", "activities")
     assert [tuple(r) for r in got.collect()] == [("a", first.date(), "tip", 2)]
     assert passed.value == 3
+
+
+def test_state_has_no_more_partitions_than_cores(spark, scratch_dir):
+    schema = "activity_id long, received_at timestamp"
+    rows = [(1, dt.datetime(2020, 1, 5)), (2, dt.datetime(2020, 1, 6)), (1, dt.datetime(2020, 2, 5))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/arrivals")
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", cores + 5)
+    try:
+        stream = spark.readStream.schema(schema).parquet(f"{scratch_dir}/arrivals")
+        query = start_dedupe(stream, f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == cores
+    assert sorted(r.activity_id for r in spark.read.parquet(f"{scratch_dir}/sink").collect()) == [1, 2]
