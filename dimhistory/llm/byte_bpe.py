@@ -22,6 +22,7 @@ import gc
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -38,9 +39,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries kept by each worker: encoded words, states and tested token pairs.
-WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 200_000, 300_000, 100_000
-#: States for which the tables grow at a time.
-STATES_ADDED = 32_768
+WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 400_000, 300_000, 100_000
+#: States for which their table grows at a time; slots for transitions, a power of two.
+STATES_ADDED, MOVES_KEPT = 32_768, 1 << 21
+_MIX = 0x9E3779B97F4A7C15
 #: Longest word that is kept and encoded with others, in characters; texts encoded together.
 LONGEST_WORD, TEXTS_TOGETHER = 48, 256
 # Two or more characters with Unicode's White_Space property.
@@ -74,8 +76,6 @@ class Transducer:
             self._token_at[node] = rank
         self._halves = Memo(self._last_merge, len(ranks))
         self._stable = Memo(self._is_stable, PAIRS_KEPT)
-        # Transitions have a column for each byte met so far, which are few in most corpora.
-        self._column, self._seen = np.full(256, -1, np.int64), bytearray()
         self._length = np.zeros(max(self._bytes, default=0) + 1, np.int64)
         self._length[list(self._bytes)] = list(map(len, self._bytes.values()))
         self._forget()
@@ -83,27 +83,55 @@ class Transducer:
     def _forget(self) -> None:
         """Start with the first state alone: no place but the beginning, nothing read."""
         self._number: dict[tuple, int] = {}
-        self._starts: list[tuple] = []
-        self._next, self._ended = np.full((0, len(self._seen)), -1, np.int32), np.full(0, -1, np.int32)
-        self._state(((-1, 0),))
+        self._starts: list[bytes] = []
+        self._ended = np.full(STATES_ADDED, -1, np.int32)
+        self._moves, self._keys, self._next = 0, np.zeros(MOVES_KEPT, np.int64), np.zeros(MOVES_KEPT, np.int32)
+        self._state([-1, 0])
 
-    def _state(self, starts: tuple) -> int:
+    def _state(self, places: list[int]) -> int:
         """The number of a determinised state.
 
-        ``starts`` lists the places where the token being read may have begun, each as
-        ``(last, node)``: the token before it (-1: none) and the position in the prefix tree of
-        the bytes read since.
+        ``places`` lists where the token being read may have begun, each as two numbers: the
+        token before it (-1: none) and the position in the prefix tree of the bytes read since.
         """
+        starts = array("i", places).tobytes()
         if starts not in self._number:
-            self._number[starts] = len(self._starts)
+            self._number[starts] = number = len(self._starts)
             self._starts.append(starts)
-            if len(self._starts) > len(self._next):
-                self._next, self._ended = (np.concatenate([t, np.full((STATES_ADDED, *t.shape[1:]), -1, np.int32)])
-                                           for t in (self._next, self._ended))
-            if starts and starts[-1][1] == 0:
-                self._ended[self._number[starts]] = starts[-1][0]
+            if number == len(self._ended):
+                self._ended = np.concatenate([self._ended, np.full(STATES_ADDED, -1, np.int32)])
+            if places and places[-1] == 0:
+                self._ended[number] = places[-2]
         return self._number[starts]
 
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where the transitions ``keys`` stand in the hash table, or the free slots in which they belong."""
+        slots = (keys.astype(np.uint64) * np.uint64(_MIX) >> np.uint64(32)).astype(np.int64) & (len(self._keys) - 1)
+        there = self._keys[slots]
+        rest = np.flatnonzero((there != keys) & (there != 0))
+        while len(rest):
+            slots[rest] = (slots[rest] + 1) & (len(self._keys) - 1)
+            there = self._keys[slots[rest]]
+            rest = rest[(there != keys[rest]) & (there != 0)]
+        return slots
+
+    def _slot(self, key: int) -> int:
+        """The same for one transition."""
+        slot = ((key * _MIX & (1 << 64) - 1) >> 32) & (len(self._keys) - 1)
+        while self._keys[slot] not in (0, key):
+            slot = (slot + 1) & (len(self._keys) - 1)
+        return slot
+
+    def _add(self, key: int, following: int) -> None:
+        """Keep a transition; the table stays half empty."""
+        if 2 * self._moves >= len(self._keys):
+            keys, states = self._keys, self._next
+            self._moves, self._keys, self._next = 0, np.zeros(2 * len(keys), np.int64), np.zeros(2 * len(keys), np.int32)
+            for slot in np.flatnonzero(keys).tolist():
+                self._add(int(keys[slot]), int(states[slot]))
+        slot = self._slot(key)
+        self._keys[slot], self._next[slot], self._moves = key, following, self._moves + 1
+
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
         parts = [bytes([b]) for b in self._bytes[token]]
@@ -133,41 +161,36 @@ class Transducer:
             else:
                 return True
 
-    def _columns(self, data: np.ndarray) -> np.ndarray:
-        """The transition column of each byte."""
-        new = np.unique(data[self._column[data] < 0])
-        if len(new):
-            self._column[new] = np.arange(len(self._seen), len(self._seen) + len(new))
-            self._seen += new.tobytes()
-            self._next = np.hstack([self._next, np.full((len(self._next), len(new)), -1, np.int32)])
-        return self._column[data]
-
-    def _step(self, state: int, column: int) -> None:
-        """Work out where a byte leads from a state, and the token that may end there."""
-        moved, ended, byte = [], -1, self._seen[column]
-        for last, node in self._starts[state]:
+    def _step(self, key: int) -> None:
+        """Work out where a byte leads from a state, and the token that may end there.
+
+        ``key`` is one more than the state's number times 256 and the byte.
+        """
+        moved, ended, byte = [], -1, key - 1 & 255
+        places = iter(memoryview(self._starts[key - 1 >> 8]).cast("i"))
+        for last, node in zip(places, places):
             node = self._children[node].get(byte)
             if node is None:
                 continue
             if self._children[node]:
-                moved.append((last, node))
+                moved += last, node
             token = self._token_at[node]
             if ended < 0 and token >= 0 and (last < 0 or self._stable[last, token]):
                 ended = token
         if ended >= 0:
-            moved.append((ended, 0))
-        following = self._state(tuple(moved))  # may replace the tables
-        self._next[state, column] = following
+            moved += ended, 0
+        self._add(key, self._state(moved))
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece, byte by byte."""
         if len(self._starts) > STATES_KEPT:
             self._forget()
         state, ended = 0, []
-        for column in self._columns(np.frombuffer(piece, np.uint8)).tolist():
-            if self._next[state, column] < 0:
-                self._step(state, column)
-            state = self._next[state, column]
+        for byte in piece:
+            key = (state << 8 | byte) + 1
+            if not self._keys[self._slot(key)]:
+                self._step(key)
+            state = int(self._next[self._slot(key)])
             ended.append(int(self._ended[state]))
         found, at = [], len(piece)
         while at:
@@ -182,14 +205,18 @@ class Transducer:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         order = np.argsort(-lengths, kind="stable")
         begins, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
-        data, state = self._columns(np.frombuffer(b"".join(pieces), np.uint8)), np.zeros(len(pieces), np.int64)
+        data, state = np.frombuffer(b"".join(pieces), np.uint8), np.zeros(len(pieces), np.int64)
         ended = np.zeros((len(pieces), int(lengths.max(initial=0))), np.int32)
         for at in range(ended.shape[1]):
             active = int(np.searchsorted(-lengths, -at))  # pieces longer than this
-            now, read = state[:active], data[begins[:active] + at]
-            for step in np.unique((now << 8 | read)[self._next[now, read] < 0]).tolist():
-                self._step(step >> 8, step & 255)
-            state[:active] = self._next[now, read]
+            keys = (state[:active] << 8 | data[begins[:active] + at]) + 1
+            slots = self._slots(keys)
+            new = keys[self._keys[slots] == 0]
+            if len(new):
+                for key in np.unique(new).tolist():
+                    self._step(key)
+                slots = self._slots(keys)
+            state[:active] = self._next[slots]
             ended[:active, at] = self._ended[state[:active]]
         # From each end back to the token before; what is read last comes first.
         ids, taken, at, rows = np.zeros(ended.shape, "<i4"), np.zeros(len(pieces), np.int64), lengths.copy(), np.arange(len(pieces))
@@ -228,12 +255,22 @@ class WordEncoder:
     def _alone(self, span: str) -> bytes:
         return np.array([t for p in self._pieces(span) for t in self._machine.encode(p.encode())], "<i4").tobytes()
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The token ids of each piece. Words often differ only in the marks around them, so most pieces are known."""
+        different = set(pieces)
+        coded = {p: self._known[p[1:]] for p in different if p[0] == " " and p[1:] in self._known}
+        coded |= {p: self._older[p[1:]] for p in different if p not in coded and p[0] == " " and p[1:] in self._older}
+        new = [p for p in different if p not in coded]
+        coded |= zip(new, self._machine.encode_all([p.encode() for p in new]))
+        self._known |= ((p[1:], coded[p]) for p in new if p[0] == " " and len(p) > 1)
+        return [coded[p] for p in pieces]
+
     def _learn(self, words: set[str]) -> Iterable[str]:
         """Encode new words, each with a space before it. Returns those that should not be kept."""
         coded = {w: self._older[w] for w in words if w in self._older}
         plain = [w for w in words if w not in coded and w and len(w) <= LONGEST_WORD and not (w[0].isspace() or w[-1].isspace())]
         pieces = self._pieces("".join(" " + w for w in plain))
-        tokens = self._machine.encode_all([p.encode() for p in pieces])
+        tokens = self._encode_pieces(pieces)
         starts = [i for i, p in enumerate(pieces) if p[0] == " "]
         coded |= {w: tokens[a] if b == a + 1 else b"".join(tokens[a:b]) for w, a, b in zip(plain, starts, [*starts[1:], len(pieces)])}
         self._known |= coded

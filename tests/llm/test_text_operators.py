@@ -73,6 +73,27 @@ def test_secrets_follow_names_and_constants():
     assert secrets.text_spans("The token of the day: a plain sentence, nothing else.") == []
 
 
+def test_words_with_marks_around_them_are_encoded_once(ranks_path, monkeypatch):
+    with open(ranks_path, "rb") as f:
+        machine = byte_bpe.Transducer(byte_bpe.parse_ranks(f.read()))
+    read, encode_all = [], machine.encode_all
+    monkeypatch.setattr(machine, "encode_all", lambda pieces: read.extend(pieces) or encode_all(pieces))
+    words = byte_bpe.WordEncoder(machine, byte_bpe.SPLIT_PATTERN)
+    words.encode(["a river, a river. (river", "the river!"])
+    assert read.count(b" river") == 1
+
+
+def test_transitions_outgrow_their_table(ranks_path, monkeypatch):
+    with open(ranks_path, "rb") as f:
+        ranks = byte_bpe.parse_ranks(f.read())
+    pieces = [b" transitions", b" outgrow", b" their", b" first", b" table"]
+    expected = byte_bpe.Transducer(ranks).encode_all(pieces)
+    monkeypatch.setattr(byte_bpe, "MOVES_KEPT", 4)
+    small = byte_bpe.Transducer(ranks)
+    assert small.encode_all(pieces) == expected
+    assert [np.array(small.encode(p), "<i4").tobytes() for p in pieces] == expected
+
+
 @pytest.mark.parametrize("text", [
     # Invented credentials.
     'client_secret: str = "q8Zr7Lk2Pw9X"',
