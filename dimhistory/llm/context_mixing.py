@@ -108,11 +108,14 @@ def text_bits(symbols: np.ndarray, starts: np.ndarray, code: Code, slot_bits: in
     Contexts reach over the symbols before, up to the start of the text.
     """
     mix, other = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(np.append(starts, len(symbols))))
-    last, second = (np.where(place >= back, np.roll(symbols, back) + 1, 0).astype(np.uint64) for back in (1, 2))
-    contexts = [np.zeros(len(symbols), np.uint64), last * mix, (last * mix + second) * other, second * other]
+    is_first = np.zeros(len(symbols), bool)
+    is_first[starts] = True
     for at in range(0, len(symbols), TEXT_STEP):
         part = slice(at, at + TEXT_STEP)
+        place = np.arange(at, min(at + TEXT_STEP, len(symbols)))
+        last, second = (np.where(near, 0, symbols[np.maximum(place - back, 0)] + 1).astype(np.uint64)
+                        for back, near in ((1, is_first[part]), (2, is_first[part] | is_first[np.maximum(place - 1, 0)])))
+        contexts = [np.zeros(len(place), np.uint64), last * mix, (last * mix + second) * other, second * other]
         lengths = code.lengths[symbols[part]]
         firsts = np.cumsum(lengths) - lengths
         depth = (np.arange(lengths.sum()) - np.repeat(firsts, lengths)).astype(np.uint64)
@@ -121,9 +124,13 @@ def text_bits(symbols: np.ndarray, starts: np.ndarray, code: Code, slot_bits: in
         known = ((np.uint64(1) << depth) | (bits_of >> left)) * other
         slots = np.empty((TEXT_CONTEXTS, len(depth)), np.int64)
         for number, context in enumerate(contexts):
-            h = (np.repeat(context[part], lengths) ^ known) * mix
-            h = (h ^ (h >> np.uint64(32))) * other
-            slots[number] = (h >> np.uint64(64 - slot_bits)) + np.uint64(number << slot_bits)
+            h = np.repeat(context, lengths)
+            h ^= known
+            h *= mix
+            h ^= h >> np.uint64(32)
+            h *= other
+            h >>= np.uint64(64 - slot_bits)
+            np.add(h.view(np.int64), number << slot_bits, out=slots[number])
         yield Bits(((bits_of >> (left - np.uint64(1))) & np.uint64(1)).astype(np.float32), slots, firsts)
 
 
@@ -132,20 +139,37 @@ def count(batch: Bits, seen: np.ndarray) -> None:
     np.add.at(seen, (batch.slots + (batch.values > 0) * (len(seen) // 2)).ravel(), np.uint32(1))
 
 
-def _predict(batch: Bits, table: np.ndarray, weights: np.ndarray, without_self: bool):
-    zeros, ones = table[0][batch.slots], table[1][batch.slots]
-    if without_self:
-        ones = np.maximum(ones - batch.values, 0)
-        zeros = np.maximum(zeros - (1 - batch.values), 0)
-    gate = ((zeros + ones) > 0).sum(0)
+def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """What each slot predicts, in the logistic domain; exactly 0 only where nothing has been seen."""
     stretched = np.log((ones + _PRIOR) / (zeros + _PRIOR))
-    mixed = np.clip(np.einsum("cb,bc->b", stretched, weights[gate]), -8, 8)
-    return stretched, gate, mixed, 1 / (1 + np.exp(-mixed)), np.rint((mixed + 8) * 2).astype(np.int64)
+    stretched[(stretched == 0) & (zeros + ones > 0)] = 1e-30
+    return stretched
 
 
-def learn(batch: Bits, table: np.ndarray, mixer: Mixer) -> Mixer:
-    """One online step. Each bit is predicted as if the table had not seen it."""
-    stretched, gate, _, predicted, step = _predict(batch, table, mixer.weights, True)
+def predictions(table: np.ndarray) -> np.ndarray:
+    """What the slots predict, for zeros and ones seen as counted in ``table``."""
+    return _stretch(*table)
+
+
+def predictions_without_self(table: np.ndarray) -> np.ndarray:
+    """What the slots predict for a bit that they have counted themselves: first if it is a zero, then if it is a one."""
+    zeros, ones = table
+    return np.concatenate([_stretch(np.maximum(zeros - 1, 0), ones), _stretch(zeros, np.maximum(ones - 1, 0))])
+
+
+def _predict(stretched: np.ndarray, weights: np.ndarray):
+    gate = np.count_nonzero(stretched, axis=0)
+    mixed = np.zeros(len(gate))
+    for context, weight in zip(stretched, weights.T):
+        mixed += context * weight[gate]
+    np.clip(mixed, -8, 8, out=mixed)
+    return gate, 1 / (1 + np.exp(-mixed)), np.rint((mixed + 8) * 2).astype(np.int64)
+
+
+def learn(batch: Bits, without_self: np.ndarray, mixer: Mixer) -> Mixer:
+    """One online step. Each bit is predicted as if its slots had not seen it."""
+    stretched = without_self[batch.slots + (batch.values > 0) * (len(without_self) // 2)]
+    gate, predicted, step = _predict(stretched, mixer.weights)
     errors = (batch.values - predicted) * stretched
     gates = len(mixer.weights)
     change = np.stack([np.bincount(gate, e, gates) for e in errors], 1) / np.maximum(np.bincount(gate, minlength=gates), 1)[:, None]
@@ -155,8 +179,8 @@ def learn(batch: Bits, table: np.ndarray, mixer: Mixer) -> Mixer:
     return Mixer(mixer.weights + _RATE * change, mixer.ones + ones, mixer.seen + seen)
 
 
-def log10_probability(batch: Bits, table: np.ndarray, mixer: Mixer) -> np.ndarray:
+def log10_probability(batch: Bits, predictions: np.ndarray, mixer: Mixer) -> np.ndarray:
     """The log10 probability of each word, its end included, or of each symbol."""
-    _, gate, _, predicted, step = _predict(batch, table, mixer.weights, False)
+    gate, predicted, step = _predict(predictions[batch.slots], mixer.weights)
     refined = np.clip((predicted + (mixer.ones / mixer.seen)[gate, step]) / 2, 1e-5, 1 - 1e-5)
     return np.add.reduceat(np.log10(np.where(batch.values > 0, refined, 1 - refined)), batch.starts)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.llm import context_mixing as cm
 from dimhistory.llm.language_id import in_fold
-from dimhistory.llm.workers import once
+from dimhistory.llm.workers import latest
 from dimhistory.sources.tables import read_table
 from dimhistory.sources.workspace import new_dir
 
@@ -72,9 +72,9 @@ def _bits(words: pa.Array) -> cm.Bits:
 
 
 class Model(NamedTuple):
-    """Zeros and ones seen in each slot, and how their predictions are mixed."""
+    """What each slot predicts, and how the predictions are mixed."""
 
-    table: np.ndarray
+    predictions: np.ndarray
     mixer: cm.Mixer
 
 
@@ -108,7 +108,7 @@ def _fit(rows: DataFrame, bits_of: Callable[[pa.RecordBatch], Iterator[cm.Bits]]
     for row in rows.mapInArrow(tables, schema).groupBy("block").applyInArrow(add, schema).collect():
         table[row.block] = np.frombuffer(row.counts, np.float32)
     table = table.reshape(2, slots)
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+    shared = rows.sparkSession.sparkContext.broadcast(cm.predictions_without_self(table))
 
     def mixers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, steps = cm.Mixer.new(contexts), 0
@@ -131,7 +131,8 @@ def _fit(rows: DataFrame, bits_of: Callable[[pa.RecordBatch], Iterator[cm.Bits]]
     mixer = cm.Mixer.new(contexts)
     for row in sums:
         mixer[row.part].ravel()[row.at] = row.weighted / row.steps if row.part == 0 else row.total
-    return Model(table, mixer)
+    shared.unpersist()
+    return Model(cm.predictions(table), mixer)
 
 
 def fit_byte_model(words: DataFrame) -> Model:
@@ -194,7 +195,10 @@ def score_texts(docs: DataFrame, learns: str) -> DataFrame:
 
     @F.arrow_udf("double")
     def read(symbols: pa.Array) -> pa.Array:
-        by_symbol = np.concatenate([cm.log10_probability(part, *running.value) for part in _running_bits(symbols, code, slot_bits)])
+        by_symbol, at = np.empty(len(symbols.flatten())), 0
+        for part in _running_bits(symbols, code, slot_bits):
+            by_symbol[at : at + len(part.starts)] = cm.log10_probability(part, *running.value)
+            at += len(part.starts)
         starts = np.cumsum(np.append(0, symbols.value_lengths().to_numpy()))[:-1]
         return pa.array(np.add.reduceat(by_symbol, starts))
 
@@ -221,11 +225,11 @@ def _is_frequent(words: DataFrame) -> Column:
 
 def _settle(docs: DataFrame, frequent: pa.ChunkedArray, base: np.ndarray) -> DataFrame:
     """Every text as ``symbols``, with the sums over its frequent words and the ``rest`` of its words."""
-    shared, key = docs.sparkSession.sparkContext.broadcast((frequent, base)), f"frequent-words-{uuid.uuid4()}"
+    shared, key = docs.sparkSession.sparkContext.broadcast((frequent, base)), str(uuid.uuid4())
 
     @F.arrow_udf("struct<n_tokens: long, bytes: long, n_known: long, base: double, symbols: array<int>, rest: array<string>>")
     def settle(column: pa.Array) -> pa.Array:
-        numbers = once(key, lambda: {word.encode(): i for i, word in enumerate(shared.value[0].to_pylist())})
+        numbers = latest("frequent-words", key, lambda: {word.encode(): i for i, word in enumerate(shared.value[0].to_pylist())})
         other, base = len(numbers), shared.value[1]
         rows = []
         for text in column:

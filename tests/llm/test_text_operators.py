@@ -6,6 +6,7 @@ import json
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -158,6 +159,17 @@ def test_languages_of_odd_texts(odd_docs):
         assert 0 <= row.language.score <= 1
 
 
+def test_bits_of_running_texts_need_little_memory():
+    symbols, starts = np.arange(2_000_000, dtype=np.int32) % 5, np.arange(0, 2_000_000, 1000)
+    code = context_mixing.shannon_code(np.ones(5, np.int64))
+    tracemalloc.start()
+    try:
+        parts = sum(len(part.starts) for part in context_mixing.text_bits(symbols, starts, code, 12))
+        assert parts == len(symbols) and tracemalloc.get_traced_memory()[1] < 16_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_scores_equal_plain_counts(odd_docs, odd_texts):
     scored = lm_scores.score_texts(odd_docs.withColumn("learns", F.lit(True)), "learns").collect()
     words = lambda text: (text or "").encode().lower().split() + [b""]
