@@ -21,12 +21,13 @@ import codecs
 import gc
 import hashlib
 import os
-import re
+import sys
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,13 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries kept by each worker: encoded words, states and tested token pairs.
+#: Entries kept by each worker: encoded pieces, states and tested token pairs.
 WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 400_000, 300_000, 100_000
 #: States for which their table grows at a time; slots for transitions, a power of two.
 STATES_ADDED, MOVES_KEPT = 32_768, 1 << 21
 _MIX = 0x9E3779B97F4A7C15
-#: Longest word that is kept and encoded with others, in characters; texts encoded together.
-LONGEST_WORD, TEXTS_TOGETHER = 48, 256
-# Two or more characters with Unicode's White_Space property.
-_RUNS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}").finditer
+#: Longest piece that is kept and encoded with others, in bytes; pieces encoded together, and bytes of the texts.
+LONGEST_WORD, WORDS_TOGETHER, BYTES_TOGETHER = 192, 8192, 1 << 22
 NO_MERGE = 1 << 60
 DECODE_CHUNK = 4096
 
@@ -231,75 +230,124 @@ class Transducer:
             coded[piece] = whole[row * width - 4 * number : row * width]
         return coded
 
-    def token_bytes(self) -> dict[int, bytes]:
-        return self._bytes
-
 
 def _transducer(content: bytes) -> Transducer:
     return once(f"transducer-{hashlib.sha256(content).hexdigest()}", lambda: Transducer(parse_ranks(content)))
 
 
+def _kinds() -> np.ndarray:
+    """The kind of every character: 0 white space, 1 letter, 2 number, 3 anything else."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.full(len(every), 3, np.uint8)
+    for kind, runs in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
+        for run in regex.finditer(runs, every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def split_texts(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """All matches of ``SPLIT_PATTERN`` in the texts, and where those of each text begin and the last ones end.
+
+    A match is a run of characters of one kind, but white space gives its last character to what
+    follows: a space joins it, anything else stands alone. An apostrophe may take letters after it.
+    """
+    whole = "".join(texts)
+    size, data = len(whole), whole.encode()
+    chars = np.frombuffer((whole + "\0\0").encode("utf-32-le"), np.uint32)
+    kinds = once("character-kinds", _kinds)[chars]
+    starts = np.cumsum([0, *map(len, texts)])
+    is_first = np.zeros(len(chars), bool)
+    is_first[starts] = True
+    begins = is_first.copy()
+    begins[1:size] |= kinds[1:size] != kinds[: size - 1] if size else False
+    after = np.flatnonzero(begins[1:size] & ~is_first[1:size] & (kinds[: max(size - 1, 0)] == 0)) + 1
+    begins[after - 1] = True
+    begins[after[chars[after - 1] == ord(" ")]] = False
+
+    marks = np.flatnonzero(chars[:size] == ord("'"))
+    marks = marks[begins[marks] & ~is_first[marks + 1]]
+    second, third = chars[marks + 1], np.where(is_first[marks + 2], 0, chars[marks + 2])
+    short = np.isin(second, [ord(c) for c in "stmd"])
+    long = np.logical_or.reduce([(second == ord(a)) & (third == ord(b)) for a, b in ("re", "ve", "ll")])
+    begins[marks[short | long] + 1] = False
+    begins[marks[short] + 2] = begins[marks[long] + 3] = True
+
+    at = np.flatnonzero(begins[: size + 1])
+    offsets = at
+    if len(data) > size:
+        widths = 1 + (chars >= 0x80).view(np.uint8) + (chars >= 0x800) + (chars >= 0x10000)
+        offsets = (np.cumsum(widths) - widths)[at]
+    pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1,
+                                   [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+    return pieces, np.searchsorted(at, starts)
+
+
 class WordEncoder:
-    """Encodes whole texts by their words, most of which have been met before.
+    """Encodes whole texts by their pieces, most of which have been met before.
 
-    A single space between two other characters always begins a new piece, so a word with the
-    space before it can be encoded on its own. New words of many texts are encoded together.
-    Longer runs of white space split differently at their end and are encoded by themselves.
+    Each different piece of many texts is looked up once. New ones are encoded together, and
+    those that many groups of texts had are kept.
     """
 
     def __init__(self, machine: Transducer, pattern: str):
-        self._machine, self._pieces = machine, regex.compile(pattern).findall
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _alone(self, span: str) -> bytes:
-        return np.array([t for p in self._pieces(span) for t in self._machine.encode(p.encode())], "<i4").tobytes()
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The token ids of each piece. Words often differ only in the marks around them, so most pieces are known."""
-        different = set(pieces)
-        coded = {p: self._known[p[1:]] for p in different if p[0] == " " and p[1:] in self._known}
-        coded |= {p: self._older[p[1:]] for p in different if p not in coded and p[0] == " " and p[1:] in self._older}
-        new = [p for p in different if p not in coded]
-        coded |= zip(new, self._machine.encode_all([p.encode() for p in new]))
-        self._known |= ((p[1:], coded[p]) for p in new if p[0] == " " and len(p) > 1)
-        return [coded[p] for p in pieces]
-
-    def _learn(self, words: set[str]) -> Iterable[str]:
-        """Encode new words, each with a space before it. Returns those that should not be kept."""
-        coded = {w: self._older[w] for w in words if w in self._older}
-        plain = [w for w in words if w not in coded and w and len(w) <= LONGEST_WORD and not (w[0].isspace() or w[-1].isspace())]
-        pieces = self._pieces("".join(" " + w for w in plain))
-        tokens = self._encode_pieces(pieces)
-        starts = [i for i, p in enumerate(pieces) if p[0] == " "]
-        coded |= {w: tokens[a] if b == a + 1 else b"".join(tokens[a:b]) for w, a, b in zip(plain, starts, [*starts[1:], len(pieces)])}
-        self._known |= coded
-        alone = {w: self._alone(" " + w) for w in words if w not in coded}
-        self._known |= alone
-        return alone
+        self._machine, self._pattern = machine, pattern
+        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        self._met = np.zeros(0, np.int32)
+
+    def _split(self, texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+        if self._pattern == SPLIT_PATTERN:
+            return split_texts(texts)
+        found = [regex.findall(self._pattern, text) for text in texts]
+        return pa.array([p.encode() for pieces in found for p in pieces], pa.binary()), np.cumsum([0, *map(len, found)])
+
+    def _encode_new(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """The token ids of different pieces, those of similar length together."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        order, coded = np.argsort(lengths, kind="stable"), []
+        few = int(np.count_nonzero(lengths <= LONGEST_WORD))
+        for at in range(0, few, WORDS_TOGETHER):
+            coded += self._machine.encode_all(pieces.take(pa.array(order[at : min(at + WORDS_TOGETHER, few)])).to_pylist())
+        coded += (np.array(self._machine.encode(pieces[i].as_py()), "<i4").tobytes() for i in order[few:].tolist())
+        return pa.array(coded, pa.binary()).take(pa.array(np.argsort(order)))
+
+    def _keep(self, pieces: pa.BinaryArray, ids: pa.BinaryArray) -> None:
+        """Keep new pieces, unless they are long. When there are too many, those met most often stay."""
+        short = pc.less_equal(pc.binary_length(pieces), LONGEST_WORD)
+        self._known = pa.concat_arrays([self._known, pieces.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        self._met = np.append(self._met, np.ones(len(self._known) - len(self._met), np.int32))
+        if len(self._known) > WORDS_KEPT:
+            often = np.argsort(-self._met, kind="stable")[: WORDS_KEPT // 2]
+            self._known, self._ids = self._known.take(pa.array(often)), self._ids.take(pa.array(often))
+            self._met = self._met[often] // 2
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian 32-bit integers."""
-        if len(self._known) > WORDS_KEPT:
-            self._known, self._older = {}, self._known
-        spans: list[list[bytes | list[str]]] = []
-        for text in texts:
-            parts, start = [], 0
-            for run in [*_RUNS(text), None]:
-                first, *words = text[start : run.start() if run else len(text)].split(" ")
-                parts += [self._alone(first), words]
-                if run:  # its last character belongs to what follows, if anything does
-                    start = run.end() - (run.end() < len(text))
-                    parts.append(self._alone(text[run.start() : start]))
-            spans.append(parts)
-        known = self._known
-        new = {w for parts in spans for part in parts if isinstance(part, list) for w in part if w not in known}
-        passing = self._learn(new) if new else ()
-        coded = [b"".join(part if isinstance(part, bytes) else b"".join(map(known.__getitem__, part)) for part in parts)
-                 for parts in spans]
-        for word in passing:
-            del known[word]
-        return coded
+        pieces, starts = self._split(texts)
+        coded = pieces.dictionary_encode()
+        found = pc.index_in(coded.dictionary, self._known)
+        is_new = found.is_null().to_numpy(zero_copy_only=False)
+        place = found.fill_null(0).to_numpy().copy()
+        self._met[place[~is_new]] += 1
+        place[is_new] = len(self._known) + np.arange(np.count_nonzero(is_new))
+        new = coded.dictionary.filter(pa.array(is_new))
+        new_ids = self._encode_new(new)
+        ids = pa.concat_arrays([self._ids, new_ids]).take(pa.array(place)).take(coded.indices)
+        self._keep(new, new_ids)
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[starts].tolist() if len(ids) else [0] * len(starts)
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+
+
+def _groups(column: pa.Array) -> Iterator[pa.Array]:
+    """The texts of a column in order, about ``BYTES_TOGETHER`` at a time; a longer text is alone or the last."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(column):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + BYTES_TOGETHER, "right")))
+        yield column[at:end]
+        at = end
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids",
@@ -311,15 +359,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str
     """
     with open(ranks_path, "rb") as f:
         content = f.read()
+    digest = hashlib.sha256(content).hexdigest()
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        words = once(f"words-{hashlib.sha256(content).hexdigest()}-{pattern}", lambda: WordEncoder(_transducer(content), pattern))
+        words = once(f"words-{digest}-{pattern}", lambda: WordEncoder(_transducer(content), pattern))
         gc.disable()  # the tables hold many objects that live on, and scanning them again and again is slow
         try:
-            coded = []
-            for at in range(0, len(column), TEXTS_TOGETHER):
-                coded += words.encode([value or "" for value in column[at : at + TEXTS_TOGETHER].to_pylist()])
+            coded = [ids for group in _groups(column) for ids in words.encode([text or "" for text in group.to_pylist()])]
             return list_array((np.frombuffer(ids, "<i4") for ids in coded), pa.int32())
         finally:
             gc.enable()
@@ -327,6 +374,22 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str
     return docs.withColumn(into, encode(F.col(text)))
 
 
+def _token_table(ranks: dict[bytes, int]) -> pa.BinaryArray:
+    """The bytes of each token at its id; NULL where there is none."""
+    table: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return pa.array(table, pa.binary())
+
+
+def _joined(table: pa.BinaryArray, ids: pa.Array) -> bytes:
+    """The bytes of all ``ids`` in a row."""
+    found = table.take(ids)
+    if found.null_count:
+        raise KeyError("an id that is not in the vocabulary")
+    return found.buffers()[2].to_pybytes()
+
+
 def decode_tokens(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the text of the token ids in column ``ids``.
 
@@ -337,19 +400,18 @@ def decode_tokens(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", in
     """
     with open(ranks_path, "rb") as f:
         content = f.read()
+    digest = hashlib.sha256(content).hexdigest()
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        token_bytes = _transducer(content).token_bytes()
+        tokens = once(f"tokens-{digest}", lambda: _token_table(parse_ranks(content)))
 
-        def text(row: np.ndarray) -> str:
+        def text(row: pa.Array) -> str:
             stream = codecs.getincrementaldecoder("utf-8")("replace")
-            return "".join(stream.decode(b"".join(map(token_bytes.__getitem__, row[at : at + DECODE_CHUNK].tolist())),
-                                         final=at + DECODE_CHUNK >= len(row))
+            return "".join(stream.decode(_joined(tokens, row[at : at + DECODE_CHUNK]), final=at + DECODE_CHUNK >= len(row))
                            for at in range(0, len(row), DECODE_CHUNK))
 
-        return pa.array([text(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else "" for row in column],
-                        pa.string())
+        return pa.array([text(row.values) if row.is_valid else "" for row in column], pa.string())
 
     return tokens.withColumn(into, decode(F.col(ids)))
 

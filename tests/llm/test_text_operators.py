@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +51,16 @@ def test_words_encoded_together_equal_whole_texts(ranks_path, odd_texts, monkeyp
             assert np.frombuffer(ids, "<i4").tolist() == library.encode_ordinary(text), repr(text)
 
 
+def test_texts_split_together_as_the_pattern_splits_each():
+    rng = random.Random(7)
+    parts = [" ", " ", "\n", "\t", "\xa0", "\u3000", "'", "'", "s", "re", "ve", "l", "ll", "a", "Bee", "7", "é", ".", "中", "\x1f", "²", "🙂"]
+    for _ in range(1000):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(rng.randint(0, 6))]
+        pieces, starts = byte_bpe.split_texts(texts)
+        found = [piece.decode() for piece in pieces.to_pylist()]
+        assert [found[a:b] for a, b in zip(starts, starts[1:])] == [regex.findall(byte_bpe.SPLIT_PATTERN, t) for t in texts]
+
+
 def test_encoding_round_trip(odd_docs, odd_texts, ranks_path):
     coded = byte_bpe.decode_tokens(byte_bpe.encode_texts(odd_docs, ranks_path), ranks_path)
     assert Counter(r.decoded for r in coded.collect()) == Counter(t or "" for t in odd_texts)
