@@ -32,7 +32,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.llm.workers import Memo, list_array, once
+from dimhistory.llm.workers import Memo, list_array, once, release_unused
 from dimhistory.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -40,12 +40,12 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries kept by each worker: encoded pieces, states and tested token pairs.
-WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 400_000, 300_000, 100_000
+WORDS_KEPT, STATES_KEPT, PAIRS_KEPT = 200_000, 300_000, 50_000
 #: States for which their table grows at a time; slots for transitions, a power of two.
 STATES_ADDED, MOVES_KEPT = 32_768, 1 << 21
 _MIX = 0x9E3779B97F4A7C15
 #: Longest piece that is kept and encoded with others, in bytes; pieces encoded together, and bytes of the texts.
-LONGEST_WORD, WORDS_TOGETHER, BYTES_TOGETHER = 192, 8192, 1 << 22
+LONGEST_WORD, WORDS_TOGETHER, BYTES_TOGETHER = 192, 4096, 1 << 20
 NO_MERGE = 1 << 60
 DECODE_CHUNK = 4096
 
@@ -276,7 +276,7 @@ def split_texts(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
     offsets = at
     if len(data) > size:
         widths = 1 + (chars >= 0x80).view(np.uint8) + (chars >= 0x800) + (chars >= 0x10000)
-        offsets = (np.cumsum(widths) - widths)[at]
+        offsets = (np.cumsum(widths, dtype=np.int32) - widths)[at]
     pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1,
                                    [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
     return pieces, np.searchsorted(at, starts)
@@ -370,6 +370,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str
             return list_array((np.frombuffer(ids, "<i4") for ids in coded), pa.int32())
         finally:
             gc.enable()
+            release_unused()
 
     return docs.withColumn(into, encode(F.col(text)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -16,10 +18,19 @@ _BUILT: dict[str, object] = {}
 def once(key: str, build: Callable[[], object]) -> object:
     """The object built for ``key`` in this process; workers are reused between tasks."""
     if key not in _BUILT:
+        release_unused()
         _BUILT[key] = build()
     return _BUILT[key]
 
 
+def release_unused() -> None:
+    """Give the memory of finished batches back to the system; otherwise a worker keeps what its largest ones took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:  # glibc has it
+        trim(0)
+
+
 def latest(kind: str, key: str, build: Callable[[], object]) -> object:
     """Like ``once``, but only the last object of a kind is kept, for those that belong to a single job."""
     if _BUILT.get(kind, (None,))[0] != key:
