@@ -26,6 +26,7 @@ TEXT_CONTEXTS = 4
 TEXT_STEP = 1 << 13
 STEPS = 33
 _PRIOR, _RATE = 0.4, 0.3
+_MIX, _OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class Mixer(NamedTuple):
@@ -80,7 +81,7 @@ def bits(words: list[bytes]) -> Bits:
         h = (h ^ (h >> np.uint32(13))) * np.uint32(0x27D4EB2F)
         slots[number] = (h >> np.uint32(32 - SLOT_BITS)) + np.uint32(number << SLOT_BITS)
     values = ((data[:, None] >> (np.uint32(7) - shifts)) & np.uint32(1)).ravel()
-    return Bits(values.astype(np.float32), slots.reshape(CONTEXTS, -1), starts * 8)
+    return Bits(values.astype(np.int64), slots.reshape(CONTEXTS, -1), starts * 8)
 
 
 class Code(NamedTuple):
@@ -107,7 +108,6 @@ def text_bits(symbols: np.ndarray, starts: np.ndarray, code: Code, slot_bits: in
 
     Contexts reach over the symbols before, up to the start of the text.
     """
-    mix, other = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
     is_first = np.zeros(len(symbols), bool)
     is_first[starts] = True
     for at in range(0, len(symbols), TEXT_STEP):
@@ -115,28 +115,36 @@ def text_bits(symbols: np.ndarray, starts: np.ndarray, code: Code, slot_bits: in
         place = np.arange(at, min(at + TEXT_STEP, len(symbols)))
         last, second = (np.where(near, 0, symbols[np.maximum(place - back, 0)] + 1).astype(np.uint64)
                         for back, near in ((1, is_first[part]), (2, is_first[part] | is_first[np.maximum(place - 1, 0)])))
-        contexts = [np.zeros(len(place), np.uint64), last * mix, (last * mix + second) * other, second * other]
+        contexts = [np.zeros(len(place), np.uint64), last * _MIX, (last * _MIX + second) * _OTHER, second * _OTHER]
         lengths = code.lengths[symbols[part]]
-        firsts = np.cumsum(lengths) - lengths
-        depth = (np.arange(lengths.sum()) - np.repeat(firsts, lengths)).astype(np.uint64)
-        left = np.repeat(lengths, lengths).astype(np.uint64) - depth
-        bits_of = np.repeat(code.codes[symbols[part]], lengths)
-        known = ((np.uint64(1) << depth) | (bits_of >> left)) * other
-        slots = np.empty((TEXT_CONTEXTS, len(depth)), np.int64)
+        ends = np.cumsum(lengths)
+        # A one before each code marks where it begins, so a shift gives all bits known so far.
+        marked = np.repeat(code.codes[symbols[part]] | (np.uint64(1) << lengths.astype(np.uint64)), lengths)
+        left = (np.repeat(ends, lengths) - np.arange(ends[-1])).view(np.uint64)
+        known = (marked >> left) * _OTHER
+        slots, high = np.empty((TEXT_CONTEXTS, len(known)), np.int64), np.empty_like(known)
         for number, context in enumerate(contexts):
-            h = np.repeat(context, lengths)
-            h ^= known
-            h *= mix
-            h ^= h >> np.uint64(32)
-            h *= other
+            h = slots[number].view(np.uint64)
+            np.bitwise_xor(np.repeat(context, lengths), known, out=h)
+            h *= _MIX
+            h ^= np.right_shift(h, np.uint64(32), out=high)
+            h *= _OTHER
             h >>= np.uint64(64 - slot_bits)
-            np.add(h.view(np.int64), number << slot_bits, out=slots[number])
-        yield Bits(((bits_of >> (left - np.uint64(1))) & np.uint64(1)).astype(np.float32), slots, firsts)
+            h += np.uint64(number << slot_bits)
+        left -= np.uint64(1)
+        marked >>= left
+        marked &= np.uint64(1)
+        yield Bits(marked.view(np.int64), slots, ends - lengths)
+
+
+def _cells(batch: Bits, table: np.ndarray) -> np.ndarray:
+    """Where ``table`` has the slots of each bit: in its first half for a zero, in its second for a one."""
+    return batch.slots + batch.values * (len(table) // 2)
 
 
 def count(batch: Bits, seen: np.ndarray) -> None:
     """Add the zeros and ones in each slot to ``seen``, whose second half counts the ones."""
-    np.add.at(seen, (batch.slots + (batch.values > 0) * (len(seen) // 2)).ravel(), np.uint32(1))
+    np.add.at(seen, _cells(batch, seen).ravel(), np.uint32(1))
 
 
 def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -158,29 +166,37 @@ def predictions_without_self(table: np.ndarray) -> np.ndarray:
 
 
 def _predict(stretched: np.ndarray, weights: np.ndarray):
-    gate = np.count_nonzero(stretched, axis=0)
+    """The gate of each bit, the chance of a one, and the cell of the mixer that refines it."""
+    gate = np.zeros(stretched.shape[1], np.uint8)
+    for context in stretched:
+        gate += context != 0
+    gate = gate.astype(np.int64)
     mixed = np.zeros(len(gate))
-    for context, weight in zip(stretched, weights.T):
-        mixed += context * weight[gate]
+    for context, weight in zip(stretched, weights.T.copy()):
+        chosen = weight[gate]
+        chosen *= context
+        mixed += chosen
     np.clip(mixed, -8, 8, out=mixed)
-    return gate, 1 / (1 + np.exp(-mixed)), np.rint((mixed + 8) * 2).astype(np.int64)
+    cell = np.rint((mixed + 8) * 2).astype(np.int64)
+    cell += gate * STEPS
+    return gate, 1 / (1 + np.exp(-mixed)), cell
 
 
 def learn(batch: Bits, without_self: np.ndarray, mixer: Mixer) -> Mixer:
     """One online step. Each bit is predicted as if its slots had not seen it."""
-    stretched = without_self[batch.slots + (batch.values > 0) * (len(without_self) // 2)]
-    gate, predicted, step = _predict(stretched, mixer.weights)
-    errors = (batch.values - predicted) * stretched
-    gates = len(mixer.weights)
-    change = np.stack([np.bincount(gate, e, gates) for e in errors], 1) / np.maximum(np.bincount(gate, minlength=gates), 1)[:, None]
-    cell = gate * STEPS + step
+    stretched = without_self.take(_cells(batch, without_self))
+    gate, predicted, cell = _predict(stretched, mixer.weights)
+    errors, gates = batch.values - predicted, len(mixer.weights)
     ones = np.bincount(cell, batch.values, gates * STEPS).reshape(gates, STEPS)
     seen = np.bincount(cell, minlength=gates * STEPS).reshape(gates, STEPS)
+    change = np.stack([np.bincount(gate, errors * s, gates) for s in stretched], 1) / np.maximum(seen.sum(1), 1)[:, None]
     return Mixer(mixer.weights + _RATE * change, mixer.ones + ones, mixer.seen + seen)
 
 
 def log10_probability(batch: Bits, predictions: np.ndarray, mixer: Mixer) -> np.ndarray:
     """The log10 probability of each word, its end included, or of each symbol."""
-    gate, predicted, step = _predict(predictions[batch.slots], mixer.weights)
-    refined = np.clip((predicted + (mixer.ones / mixer.seen)[gate, step]) / 2, 1e-5, 1 - 1e-5)
-    return np.add.reduceat(np.log10(np.where(batch.values > 0, refined, 1 - refined)), batch.starts)
+    _, refined, cell = _predict(predictions.take(batch.slots), mixer.weights)
+    refined += (mixer.ones / mixer.seen).take(cell)
+    refined /= 2
+    np.clip(refined, 1e-5, 1 - 1e-5, out=refined)
+    return np.add.reduceat(np.log10(np.abs(1 - batch.values - refined)), batch.starts)

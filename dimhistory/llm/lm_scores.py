@@ -15,23 +15,24 @@ are looked up by a join. The slots for contexts grow with the corpus up to a bou
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.llm import context_mixing as cm
 from dimhistory.llm.language_id import in_fold
-from dimhistory.llm.workers import latest
 from dimhistory.sources.tables import read_table
 from dimhistory.sources.workspace import new_dir
 
 #: Most words that every executor holds.
 FREQUENT_WORDS = 200_000
+#: Texts split into words at a time.
+TEXT_BATCH = 4096
 #: Words scored at a time, and words in one step of counting or learning.
 WORD_BATCH, LEARNING_STEP = 4096, 512
 #: Least and most bits that number the slots of a context in running text.
@@ -42,7 +43,6 @@ BLOCK = 1 << 13
 END = ""
 #: Columns that scoring adds.
 ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class Totals(NamedTuple):
@@ -53,20 +53,33 @@ class Totals(NamedTuple):
     single: int
 
 
-def count_words(docs: DataFrame, learns: str) -> DataFrame:
-    """All words of ``text`` with ``n``, how often they occur in rows where column ``learns`` is true."""
-    lower = F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER)
-    words = F.array_append(F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), END), F.lit(END))
-    return docs.select(F.explode(words).alias("word"), learns).groupBy("word").agg(
-        F.sum(F.col(learns).cast("long")).alias("n"))
-
-
-def _word_batches(batches: Iterator[pa.RecordBatch], size: int = WORD_BATCH) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), size):
             yield batch.slice(at, size)
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The lower-cased words of every text, and its end; only A to Z are lower-cased."""
+    # The space that is added to every text leaves an empty word behind it: the end.
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts, "")), " ", "")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+
+
+def count_words(docs: DataFrame, learns: str) -> DataFrame:
+    """All words of ``text`` with ``n``, how often they occur in rows where column ``learns`` is true."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, TEXT_BATCH):
+            found = _split(batch.column(0))
+            words = found.flatten().dictionary_encode()
+            learned = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), found.value_lengths().to_numpy())
+            n = np.bincount(words.indices.to_numpy(), learned, len(words.dictionary)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(n)], ["word", "n"])
+
+    learning = F.coalesce(F.col(learns), F.lit(False))
+    return docs.select("text", learning).mapInArrow(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def _bits(words: pa.Array) -> cm.Bits:
     return cm.bits([w.encode("utf-8", "replace") for w in words.to_pylist()])
 
@@ -137,7 +150,7 @@ def _fit(rows: DataFrame, bits_of: Callable[[pa.RecordBatch], Iterator[cm.Bits]]
 
 def fit_byte_model(words: DataFrame) -> Model:
     """Learn how words are spelled from all different ones in column ``word``."""
-    return _fit(words.select("word"), lambda batch: (_bits(part.column(0)) for part in _word_batches([batch], LEARNING_STEP)),
+    return _fit(words.select("word"), lambda batch: (_bits(part.column(0)) for part in _slices([batch], LEARNING_STEP)),
                 cm.CONTEXTS, cm.SLOTS)
 
 
@@ -181,7 +194,7 @@ def score_texts(docs: DataFrame, learns: str) -> DataFrame:
     new_share = min(max(totals.single / others, 1e-6), 0.5) if others else 1.0
 
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _word_batches(batches):
+        for batch in _slices(batches, WORD_BATCH):
             n = batch.column(1).to_numpy().astype(float)
             spelled = 10 ** cm.log10_probability(_bits(batch.column(0)), *spelling.value)
             seen = (1 - new_share) * n / max(others, 1)
@@ -225,23 +238,27 @@ def _is_frequent(words: DataFrame) -> Column:
 
 def _settle(docs: DataFrame, frequent: pa.ChunkedArray, base: np.ndarray) -> DataFrame:
     """Every text as ``symbols``, with the sums over its frequent words and the ``rest`` of its words."""
-    shared, key = docs.sparkSession.sparkContext.broadcast((frequent, base)), str(uuid.uuid4())
+    # The last number stands for all other words.
+    shared = docs.sparkSession.sparkContext.broadcast((frequent.combine_chunks(), np.append(base, 0.0)))
+
+    def settled(texts: pa.Array) -> pa.StructArray:
+        numbered, base = shared.value
+        found = _split(texts)
+        words, lengths = found.flatten(), found.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        symbols = pc.fill_null(pc.index_in(words, numbered), len(numbered)).to_numpy()
+        known = symbols < len(numbered)
+        n_known = np.add.reduceat(known, starts, dtype=np.int64)
+        size = np.add.reduceat(pc.binary_length(words).to_numpy(), starts, dtype=np.int64) + lengths
+        lists = lambda values, lengths: pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+        return pa.StructArray.from_arrays(
+            [pa.array(lengths, pa.int64()), pa.array(size), pa.array(n_known), pa.array(np.add.reduceat(base[symbols], starts)),
+             lists(pa.array(symbols), lengths), lists(words.filter(pa.array(~known)), lengths - n_known)],
+            ["n_tokens", "bytes", "n_known", "base", "symbols", "rest"])
 
     @F.arrow_udf("struct<n_tokens: long, bytes: long, n_known: long, base: double, symbols: array<int>, rest: array<string>>")
     def settle(column: pa.Array) -> pa.Array:
-        numbers = latest("frequent-words", key, lambda: {word.encode(): i for i, word in enumerate(shared.value[0].to_pylist())})
-        other, base = len(numbers), shared.value[1]
-        rows = []
-        for text in column:
-            found = (text.as_py() or "").encode("utf-8", "replace").lower().split()
-            found.append(b"")
-            symbols = np.array([numbers.get(word, other) for word in found], np.int32)
-            rest = [found[i].decode() for i in np.flatnonzero(symbols == other)]
-            own = base[symbols[symbols != other]]
-            rows.append((len(found), sum(map(len, found)) + len(found), len(own), math.fsum(own), symbols, rest))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.string()))
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                          ["n_tokens", "bytes", "n_known", "base", "symbols", "rest"])
+        return pa.concat_arrays([settled(column.slice(at, TEXT_BATCH)) for at in range(0, len(column), TEXT_BATCH)])
 
     kept = [c for c in docs.columns if c != "text" and c not in ADDED]
     return docs.select(F.struct(*kept).alias("_kept"), settle("text").alias("_own")).select("_kept", "_own.*")

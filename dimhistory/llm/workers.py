@@ -31,14 +31,6 @@ def release_unused() -> None:
         trim(0)
 
 
-def latest(kind: str, key: str, build: Callable[[], object]) -> object:
-    """Like ``once``, but only the last object of a kind is kept, for those that belong to a single job."""
-    if _BUILT.get(kind, (None,))[0] != key:
-        _BUILT.pop(kind, None)
-        _BUILT[kind] = key, build()
-    return _BUILT[kind][1]
-
-
 class Memo(dict):
     """A function's results by argument, at most twice ``limit`` of them, so memory stays bounded.
 

@@ -191,6 +191,15 @@ def test_scores_equal_plain_counts(odd_docs, odd_texts):
     assert all(r.score < 0 and r.n_known == r.n_tokens and r.train_tokens == total for r in scored)
 
 
+def test_words_are_counted_before_they_leave_their_batch(spark, capsys):
+    """The texts are made up for the test."""
+    texts = [("  The\x0bcat\x1c THE\r\n", True), ("the É é\x85", False), (None, True), ("", None)]
+    counted = lm_scores.count_words(spark.createDataFrame(texts, "text string, learns boolean"), "learns")
+    assert dict(map(tuple, counted.collect())) == {"the": 2, "cat\x1c": 1, "É": 0, "é\x85": 0, "": 2}
+    counted.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_score_depends_on_the_order_of_words(spark):
     """The sentences are made up for the test."""
     pairs = [("the", "cat"), ("a", "dog"), ("one", "bird"), ("my", "fish")]
